@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators.currency import exchange_rates
+from tidemart.plans import audits, history, pipeline
 from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
@@ -165,3 +166,91 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals against successful payments."""
     g = gold_frames(spark, data_dir)
     return reports.payment_reconciliation(g["fact_orders"], g["fact_payments"])
+
+
+# --- audits -----------------------------------------------------------------
+
+def key_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL keys, repeated keys, exact copies and reloaded content per raw feed."""
+    return audits.key_duplicate_audit(read_raw_tables(spark, data_dir))
+
+
+def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that brought content an earlier load already had, per feed and load time."""
+    return audits.repeated_load_audit(read_raw_tables(spark, data_dir))
+
+
+def orphan_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing parent keys behind orphaned silver rows."""
+    return audits.orphan_parent_keys(silver_frames(spark, data_dir))
+
+
+def unknown_currency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver amounts in currencies without a USD rate."""
+    return audits.unknown_currency_audit(silver_frames(spark, data_dir), exchange_rates(spark))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per feed and days between business date and load date."""
+    return audits.late_arrival_report(read_raw_tables(spark, data_dir))
+
+
+def shipment_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with more than one clean shipment."""
+    return audits.shipment_repeat_audit(silver_frames(spark, data_dir)["shipments"])
+
+
+def gold_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows the gold facts leave out, with reasons; stored as the quarantine table."""
+    return _store(spark, data_dir).replace("audit", "gold_rejects", audits.gold_rejects(silver_frames(spark, data_dir)))
+
+
+def customer_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails shared by several customer ids."""
+    return audits.customer_email_duplicates(silver_frames(spark, data_dir)["customers"])
+
+
+# --- histories --------------------------------------------------------------
+
+def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 2 history of customer profiles, stored as a history table."""
+    raw = read_raw_tables(spark, data_dir)["customers"]
+    return _store(spark, data_dir).replace("gold", "customer_history", history.customer_history_scd2(raw))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and currency periods of each product, stored as a history table."""
+    raw = read_raw_tables(spark, data_dir)["products"]
+    return _store(spark, data_dir).replace("gold", "product_price_history", history.product_price_history(raw))
+
+
+def quality_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append this run's silver quality figures to the metrics table; return the appended row."""
+    return quality_plan.append_quality_metrics(silver_frames(spark, data_dir), _store(spark, data_dir))
+
+
+# --- refresh pipeline -------------------------------------------------------
+
+def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store the seven silver tables; row count per table."""
+    return pipeline.silver_refresh(spark, read_raw_tables(spark, data_dir), _store(spark, data_dir))
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the gold tables from silver tables built from the raw feeds; row count per table."""
+    store = _store(spark, data_dir)
+    pipeline.silver_refresh(spark, read_raw_tables(spark, data_dir), store)
+    return pipeline.gold_refresh(store)
+
+
+def mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the seven mart views over freshly built gold tables; rows per view."""
+    store = _store(spark, data_dir)
+    pipeline.silver_refresh(spark, read_raw_tables(spark, data_dir), store)
+    pipeline.gold_refresh(store)
+    return pipeline.mart_publish(store)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feeds to silver, gold and marts in one run; rows per output."""
+    return pipeline.full_refresh(spark, read_raw_tables(spark, data_dir), _store(spark, data_dir))

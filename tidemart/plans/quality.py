@@ -148,3 +148,26 @@ def quality_figures(silver: dict[str, DataFrame]) -> DataFrame:
     integ = integrity_report(silver).select("total_orphaned", F.col("status").alias("integrity_status"))
     issues = issue_counts(silver).select("missing_delivery_dates")
     return score.crossJoin(integ).crossJoin(issues).crossJoin(business_metrics(silver))
+
+
+def append_quality_metrics(silver: dict[str, DataFrame], store, run_ts=None) -> DataFrame:
+    """Append one row of this run's quality figures to the stored metrics table and return it.
+
+    Earlier rows stay unchanged, so the table holds one row per run.
+    """
+    import datetime
+
+    ts = run_ts or datetime.datetime.now(datetime.timezone.utc)
+    row = quality_figures(silver).select(
+        F.lit(ts).cast("timestamp").alias("run_ts"),
+        "total_records",
+        "total_issues",
+        "quality_score",
+        "total_orphaned",
+        "integrity_status",
+        "missing_delivery_dates",
+        "payment_success_rate",
+        "avg_delivery_days",
+    )
+    stored = store.append("audit", "quality_metrics", row)
+    return stored.where(F.col("run_ts") == F.lit(ts).cast("timestamp"))

@@ -1,9 +1,10 @@
 """Where the warehouse keeps its tables.
 
-Layers are stored as Parquet folders under one root on shared storage.  By default
-the root lives inside the folder the cluster names in ``spark.checkpoint.dir``, so
-every executor can read what another wrote and lineage can be cut by writing a
-table and reading it back.
+Layers are stored as Parquet folders under one root on shared storage and
+registered as catalog tables, so a view defined over them reads the current files
+after every refresh.  By default the root lives inside the folder the cluster
+names in ``spark.checkpoint.dir``: every executor can read what another wrote,
+and lineage is cut by writing a table and reading it back.
 """
 
 from __future__ import annotations
@@ -25,21 +26,32 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class TableStore:
-    """Parquet tables grouped by layer under ``root``; views are session temp views."""
+    """Parquet tables grouped by layer under ``root``, registered in database ``database``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str = "tidemart"):
         self.spark = spark
         self.root = root
+        self.database = database
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str = "warehouse") -> "TableStore":
         """A store in the shared folder, separate for each raw source folder."""
-        digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-        return cls(spark, os.path.join(shared_root(spark), "tidemart", name, digest))
+        digest = hashlib.sha1(f"{name}:{os.path.abspath(source_dir)}".encode()).hexdigest()[:12]
+        return cls(spark, os.path.join(shared_root(spark), "tidemart", name, digest), f"tidemart_{digest}")
 
     def path(self, layer: str, table: str) -> str:
         return os.path.join(self.root, layer, table)
 
+    def table_name(self, layer: str, table: str) -> str:
+        return f"{self.database}.{layer}_{table}"
+
+    def _register(self, layer: str, table: str) -> str:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{os.path.join(self.root, '_catalog')}'")
+        name = self.table_name(layer, table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{self.path(layer, table)}'")
+        self.spark.catalog.refreshTable(name)
+        return name
+
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Overwrite a stored table with ``df`` and return the stored table."""
         w = df.write.mode("overwrite")
@@ -49,20 +61,25 @@ class TableStore:
         return self.read(layer, table)
 
     def append(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Add ``df``'s rows to a stored table, creating it if needed."""
         df.write.mode("append").parquet(self.path(layer, table))
         return self.read(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        """The stored table as it is now (its file listing is refreshed)."""
+        if self.spark.catalog.tableExists(self.table_name(layer, table)):
+            self.spark.catalog.refreshTable(self.table_name(layer, table))
+            return self.spark.table(self.table_name(layer, table))
+        self._register(layer, table)
+        return self.spark.table(self.table_name(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm_path = self.path(layer, table)
+        """True when the table has been written completely at least once."""
         sc = self.spark.sparkContext
-        hpath = sc._jvm.org.apache.hadoop.fs.Path(jvm_path)
-        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-        return fs.exists(hpath) and fs.exists(sc._jvm.org.apache.hadoop.fs.Path(jvm_path + "/_SUCCESS"))
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(layer, table), "_SUCCESS"))
+        return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath)
 
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:
-        """Name a query without storing it; it is computed each time it is read."""
+        """Name a query without storing it; it is computed from the stored tables each time it is read."""
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
