@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators.currency import exchange_rates
-from tidemart.plans import audits, history, pipeline
+from tidemart.plans import audits, estimates, history, pipeline
 from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
@@ -254,3 +254,25 @@ def mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feeds to silver, gold and marts in one run; rows per output."""
     return pipeline.full_refresh(spark, read_raw_tables(spark, data_dir), _store(spark, data_dir))
+
+
+# --- estimates --------------------------------------------------------------
+
+def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per order day."""
+    return estimates.approx_daily_unique_customers(gold_frames(spark, data_dir)["fact_orders"])
+
+
+def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile delivery days per carrier."""
+    return estimates.approx_delivery_percentiles(gold_frames(spark, data_dir)["fact_shipments"])
+
+
+def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on a large share of valid order lines."""
+    return estimates.approx_heavy_products(gold_frames(spark, data_dir)["fact_order_items"])
+
+
+def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category revenue estimated from a 1% sample of order lines."""
+    return estimates.sampled_revenue_estimate(gold_frames(spark, data_dir)["fact_order_items"])

@@ -1,0 +1,58 @@
+"""Bounded-memory summaries computed in one pass over partitioned data."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Functions of this module run inside Python workers; ship them by value so the
+# executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _misra_gries_merge(counts: dict, incoming: pd.Series, capacity: int) -> dict:
+    """Add ``incoming`` counts to a Misra-Gries summary and prune it back to ``capacity`` counters.
+
+    Pruning subtracts the (capacity+1)-th largest count from every counter and drops
+    those that fall to zero, which keeps each estimate within n/(capacity+1) below
+    the true count (mergeable summaries, Agarwal et al., 2012).
+    """
+    for key, c in incoming.items():
+        counts[key] = counts.get(key, 0) + int(c)
+    if len(counts) > capacity:
+        cut = sorted(counts.values(), reverse=True)[capacity]
+        counts = {k: v - cut for k, v in counts.items() if v > cut}
+    return counts
+
+
+def frequent_items(df: DataFrame, col: str, capacity: int) -> DataFrame:
+    """Candidate heavy values of ``col`` with lower-bound counts, plus the exact row total.
+
+    Each task keeps at most ``capacity`` counters over its partition and emits them
+    with its row count; the summaries are then added per value.  Any value making
+    up more than 1/(capacity+1) of the rows survives with an estimate that is low
+    by at most n/(capacity+1).  Returns (value, est, n) with n the total row count.
+    """
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            vc = pdf[col].value_counts(dropna=True)
+            counts = _misra_gries_merge(counts, vc, capacity)
+        out = pd.DataFrame({"value": list(counts.keys()), "est": list(counts.values())}, dtype=object)
+        out["est"] = out["est"].astype("int64")
+        out["rows"] = 0
+        total = pd.DataFrame({"value": [None], "est": [0], "rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True).astype({"est": "int64", "rows": "int64"})
+
+    partial = df.select(col).mapInPandas(summarise, "value string, est long, rows long")
+    merged = partial.groupBy("value").agg(F.sum("est").alias("est"), F.sum("rows").alias("_rows"))
+    total = merged.agg(F.sum("_rows").alias("n"))
+    return merged.where(F.col("value").isNotNull() & (F.col("est") > 0)).select("value", "est").crossJoin(total)
