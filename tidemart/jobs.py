@@ -11,26 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators.currency import exchange_rates
-from tidemart.plans import audits, estimates, history, pipeline
+from tidemart.plans import audits, customers, estimates, history, models, pipeline
 from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
 from tidemart.plans import reports
-from tidemart.plans.silver import build_silver
-from tidemart.sources.raw import read_raw_tables
+from tidemart.plans.silver import SILVER_BUILDERS, build_silver
+from tidemart.sources.raw import LazyTables, read_raw_tables
 from tidemart.sources.store import TableStore
 
 
 def silver_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return build_silver(read_raw_tables(spark, data_dir))
+    """Silver tables over the raw feeds of ``data_dir``, each planned when first used."""
+    raw = read_raw_tables(spark, data_dir)
+    return LazyTables(lambda name: SILVER_BUILDERS[name](raw, None))
 
 
 def gold_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return gold_plan.build_gold(silver_frames(spark, data_dir), exchange_rates(spark))
+    """Gold tables planned on first use over lazily planned silver tables."""
+    silver = silver_frames(spark, data_dir)
+    rates = exchange_rates(spark)
+    return LazyTables(lambda name: gold_plan.GOLD_BUILDERS[name](silver, rates, None))
 
 
 def mart_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return mart_plan.build_marts(gold_frames(spark, data_dir))
+    """Mart queries planned on first use over lazily planned gold tables."""
+    gold = gold_frames(spark, data_dir)
+    return LazyTables(lambda name: mart_plan.MART_BUILDERS[name](gold))
 
 
 def _store(spark: SparkSession, data_dir: str) -> TableStore:
@@ -103,8 +110,10 @@ def on_time_delivery(spark: SparkSession, data_dir: str, sla_days: int = 5) -> D
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the silver and gold tables and three marts."""
     silver = silver_frames(spark, data_dir)
-    gold = gold_plan.build_gold(silver, exchange_rates(spark))
-    return quality_plan.row_counts(silver, gold, mart_plan.build_marts(gold))
+    rates = exchange_rates(spark)
+    gold = LazyTables(lambda name: gold_plan.GOLD_BUILDERS[name](silver, rates, None))
+    marts = LazyTables(lambda name: mart_plan.MART_BUILDERS[name](gold))
+    return quality_plan.row_counts(silver, gold, marts)
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,3 +285,37 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category revenue estimated from a 1% sample of order lines."""
     return estimates.sampled_revenue_estimate(gold_frames(spark, data_dir)["fact_order_items"])
+
+
+# --- customer analytics and models -------------------------------------------
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer."""
+    return customers.rfm_scores(mart_frames(spark, data_dir)["customer_lifetime_value"])
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means customer segments on recency, frequency and monetary value."""
+    return customers.rfm_kmeans_segments(mart_frames(spark, data_dir)["customer_lifetime_value"])
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by shared emails and phones."""
+    return customers.customer_identity_clusters(silver_frames(spark, data_dir)["customers"])
+
+
+def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic model of payment failure; the fitted model is stored with the warehouse."""
+    path = _store(spark, data_dir).path("models", "payment_failure")
+    return models.payment_failure_model(gold_frames(spark, data_dir)["fact_payments"], path)
+
+
+def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares model of delivery days; the fitted model is stored with the warehouse."""
+    path = _store(spark, data_dir).path("models", "delivery_days")
+    return models.delivery_days_model(gold_frames(spark, data_dir)["fact_shipments"], path)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per category forecast for the next four weeks."""
+    return models.category_demand_forecast(gold_frames(spark, data_dir)["fact_order_items"])

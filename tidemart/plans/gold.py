@@ -312,6 +312,19 @@ def fact_shipments(shipments: DataFrame, orders: DataFrame, rates: DataFrame, lo
     )
 
 
+GOLD_BUILDERS = {
+    "dim_date": lambda s, rates, ts: dim_date(s["orders"]),
+    "dim_customer": lambda s, rates, ts: dim_customer(s["customers"], ts),
+    "dim_product": lambda s, rates, ts: dim_product(s["products"], ts),
+    "fact_orders": lambda s, rates, ts: fact_orders(
+        s["orders"], s["order_items"], s["products"], s["payments"], s["shipments"], rates
+    ),
+    "fact_order_items": lambda s, rates, ts: fact_order_items(s["order_items"], s["orders"], s["products"], rates, ts),
+    "fact_payments": lambda s, rates, ts: fact_payments(s["payments"], s["orders"], rates, ts),
+    "fact_shipments": lambda s, rates, ts: fact_shipments(s["shipments"], s["orders"], rates, ts),
+}
+
+
 def build_gold(silver: dict[str, DataFrame], rates: DataFrame, load_ts=None) -> dict[str, DataFrame]:
     """The seven gold tables from the silver tables (lazy plans)."""
     s = silver

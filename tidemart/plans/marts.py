@@ -246,6 +246,17 @@ MARTS = (
 )
 
 
+MART_BUILDERS = {
+    "daily_revenue": lambda g: daily_revenue(g["fact_orders"], g["dim_date"]),
+    "monthly_revenue": lambda g: monthly_revenue(g["fact_orders"], g["dim_date"]),
+    "customer_lifetime_value": lambda g: customer_lifetime_value(g["dim_customer"], g["fact_orders"]),
+    "product_performance": lambda g: product_performance(g["dim_product"], g["fact_order_items"]),
+    "category_performance": lambda g: category_performance(g["fact_order_items"]),
+    "payment_analysis": lambda g: payment_analysis(g["fact_payments"]),
+    "shipment_performance": lambda g: shipment_performance(g["fact_shipments"]),
+}
+
+
 def build_marts(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven reporting marts as lazy DataFrames over the gold tables."""
     g = gold

@@ -3,7 +3,9 @@
 Each cleaner drops NULL keys, keeps the latest version of every key, parses and
 normalises the business columns and adds flags.  Flags read the raw values, so a
 bad value is both nulled in its column and visible in its flag.  Orphan flags are
-computed against the already cleaned parent table.
+computed against the parent's keys: the cleaned parent table, or any frame with
+the same key column (such as the raw parent feed, whose non-NULL keys are exactly
+the cleaned parent's keys).
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ OPEN_SHIPMENT_STATUSES = ("IN_TRANSIT", "CANCELLED", "PENDING")
 
 def _audit(df: DataFrame, source_table: str, load_ts) -> DataFrame:
     ts = F.current_timestamp() if load_ts is None else F.lit(load_ts).cast("timestamp")
-    return df.withColumn("silver_load_timestamp", ts).withColumn("source_table", F.lit(source_table))
+    return df.withColumns({"silver_load_timestamp": ts, "source_table": F.lit(source_table)})
 
 
 def _latest_by_business_time(raw: DataFrame, key: str, time_col: str) -> DataFrame:
@@ -171,16 +173,29 @@ def clean_shipments(raw: DataFrame, orders: DataFrame, load_ts=None) -> DataFram
     return _audit(s, SHIPMENTS.source_table, load_ts)
 
 
+SILVER_BUILDERS = {
+    "customers": lambda raw, ts: clean_customers(raw["customers"], ts),
+    "products": lambda raw, ts: clean_products(raw["products"], ts),
+    "orders": lambda raw, ts: clean_orders(raw["orders"], raw["customers"], ts),
+    "order_items": lambda raw, ts: clean_order_items(raw["order_items"], raw["orders"], raw["products"], ts),
+    "payments": lambda raw, ts: clean_payments(raw["payments"], raw["orders"], ts),
+    "shipments": lambda raw, ts: clean_shipments(raw["shipments"], raw["orders"], ts),
+}
+
+
 def build_silver(raw: dict[str, DataFrame], load_ts=None) -> dict[str, DataFrame]:
-    """All six silver tables from the raw feeds, parents first (lazy plans)."""
-    customers = clean_customers(raw["customers"], load_ts)
-    products = clean_products(raw["products"], load_ts)
-    orders = clean_orders(raw["orders"], customers, load_ts)
+    """All six silver tables from the raw feeds (lazy plans).
+
+    A clean parent holds exactly one row for every non-NULL raw key, so the orphan
+    flags are computed against the distinct raw keys: an aggregate with partial
+    aggregation instead of the parent's deduplication window, and children do not
+    wait for their parents' cleansing.
+    """
     return {
-        "customers": customers,
-        "products": products,
-        "orders": orders,
-        "order_items": clean_order_items(raw["order_items"], orders, products, load_ts),
-        "payments": clean_payments(raw["payments"], orders, load_ts),
-        "shipments": clean_shipments(raw["shipments"], orders, load_ts),
+        "customers": clean_customers(raw["customers"], load_ts),
+        "products": clean_products(raw["products"], load_ts),
+        "orders": clean_orders(raw["orders"], raw["customers"], load_ts),
+        "order_items": clean_order_items(raw["order_items"], raw["orders"], raw["products"], load_ts),
+        "payments": clean_payments(raw["payments"], raw["orders"], load_ts),
+        "shipments": clean_shipments(raw["shipments"], raw["orders"], load_ts),
     }

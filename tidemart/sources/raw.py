@@ -10,10 +10,32 @@ from tidemart.sources.schemas import FEEDS
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Read one raw feed stored as ``raw_<feed>.parquet`` under ``data_dir``."""
-    return spark.read.parquet(os.path.join(data_dir, FEEDS[feed].table + ".parquet"))
+    """Read one raw feed stored as ``raw_<feed>.parquet`` under ``data_dir``.
+
+    The feed's layout is known, so it is given to the reader instead of being
+    inferred from file footers.
+    """
+    return spark.read.schema(FEEDS[feed].raw_schema).parquet(os.path.join(data_dir, FEEDS[feed].table + ".parquet"))
+
+
+class LazyTables(dict):
+    """A mapping that builds each table the first time it is asked for."""
+
+    def __init__(self, build):
+        super().__init__()
+        self._build = build
+
+    def __missing__(self, name: str) -> DataFrame:
+        value = self._build(name)
+        self[name] = value
+        return value
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All six raw feeds, keyed by feed name (customers, products, ...)."""
-    return {name: read_raw(spark, data_dir, name) for name in FEEDS}
+    """The six raw feeds, keyed by feed name (customers, products, ...), read on first use."""
+    def build(name: str) -> DataFrame:
+        if name not in FEEDS:
+            raise KeyError(name)
+        return read_raw(spark, data_dir, name)
+
+    return LazyTables(build)
