@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators.currency import exchange_rates
-from tidemart.plans import audits, customers, estimates, history, models, pipeline
+from pyspark.sql import functions as F
+
+from tidemart.plans import audits, customers, estimates, history, incremental, models, pipeline
 from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
@@ -319,3 +321,37 @@ def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per category forecast for the next four weeks."""
     return models.category_demand_forecast(gold_frames(spark, data_dir)["fact_order_items"])
+
+
+# --- incremental maintenance --------------------------------------------------
+
+def _load_cutoffs(spark: SparkSession, raw: DataFrame, runs: int) -> list:
+    """Load times splitting the feed's loads into ``runs`` consecutive runs (a few values)."""
+    probs = [i / runs for i in range(1, runs)]
+    return list(raw.agg(F.percentile_approx("ingestion_ts", probs, 10000)).first()[0]) + [None]
+
+
+def incremental_orders_merge(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Merge raw order loads into stored silver orders in several incremental runs."""
+    raw = read_raw_tables(spark, data_dir)
+    store = TableStore.for_source(spark, data_dir, "incremental_orders")
+    result = None
+    for until in _load_cutoffs(spark, raw["orders"], runs):
+        result = incremental.orders_merge(spark, raw["orders"], raw["customers"], store, until)
+    return result
+
+
+def incremental_silver_refresh(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Refresh the six silver tables from new loads only, over several runs; row counts per table."""
+    raw = read_raw_tables(spark, data_dir)
+    store = TableStore.for_source(spark, data_dir, "incremental_silver")
+    tables = None
+    for until in _load_cutoffs(spark, raw["orders"], runs):
+        tables = incremental.incremental_silver_refresh(spark, raw, store, until)
+    return quality_plan.table_counts(tables)
+
+
+def fact_order_items_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the line fact partitioned by order month, rewriting changed months only."""
+    fact = gold_frames(spark, data_dir)["fact_order_items"]
+    return incremental.write_fact_by_month(fact, _store(spark, data_dir))

@@ -79,6 +79,12 @@ class TableStore:
         jpath = sc._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(layer, table), "_SUCCESS"))
         return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath)
 
+    def folder_exists(self, layer: str, table: str) -> bool:
+        """True when the table's folder exists (it may have been written in parts)."""
+        sc = self.spark.sparkContext
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
+        return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath)
+
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:
         """Name a query without storing it; it is computed from the stored tables each time it is read."""
         df.createOrReplaceTempView(name)
