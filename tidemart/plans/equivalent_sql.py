@@ -449,6 +449,149 @@ FROM (SELECT o.order_id, o.customer_id, o.order_total_usd, CAST(coalesce(p.paid,
                                       WHERE is_payment_successful GROUP BY order_id) p ON p.order_id = o.order_id)""",
 )
 
+
+
+def _feed_sql(template) -> str:
+    from tidemart.sources.schemas import FEEDS
+
+    return "\nUNION ALL\n".join(template(f) for f in FEEDS.values())
+
+
+def _key_audit(feed) -> str:
+    cols = ", ".join(feed.columns)
+    k = feed.key
+    return f"""SELECT '{feed.table}' AS feed, count(*) AS total_rows, count(*) FILTER (WHERE {k} IS NULL) AS null_keys,
+       count(DISTINCT {k}) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {k} FROM {feed.table} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) AS repeated_keys,
+       count({k}) - count(DISTINCT {k}) AS extra_key_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {feed.table})) AS exact_copies,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {feed.table})) AS content_copies
+FROM {feed.table}"""
+
+
+KEY_DUPLICATE_AUDIT_SQL = _feed_sql(_key_audit)
+
+
+def _load_audit(feed) -> str:
+    cols = ", ".join(feed.columns)
+    k = feed.key
+    return f"""SELECT '{feed.table}' AS feed, l.ingestion_ts, l.rows_loaded, l.already_loaded, coalesce(nk.new_keys, 0) AS new_keys
+FROM (SELECT ingestion_ts, count(*) AS rows_loaded, count(*) FILTER (WHERE ingestion_ts > first_seen) AS already_loaded
+      FROM (SELECT ingestion_ts, min(ingestion_ts) OVER (PARTITION BY {cols}) AS first_seen FROM {feed.table})
+      GROUP BY ingestion_ts) l
+LEFT JOIN (SELECT m AS ingestion_ts, count(*) AS new_keys
+           FROM (SELECT {k}, min(ingestion_ts) AS m FROM {feed.table} WHERE {k} IS NOT NULL GROUP BY {k}) GROUP BY m) nk
+ON nk.ingestion_ts = l.ingestion_ts"""
+
+
+REPEATED_LOAD_AUDIT_SQL = _feed_sql(_load_audit)
+
+ORPHAN_PARENT_KEYS_SQL = _with(
+    SILVER_CTES,
+    """SELECT 'orders' AS child_table, 'customers' AS parent_table, customer_id AS missing_key, count(*) AS child_rows
+FROM s_orders WHERE is_customer_orphaned GROUP BY customer_id
+UNION ALL SELECT 'order_items', 'orders', order_id, count(*) FROM s_order_items WHERE is_order_orphaned GROUP BY order_id
+UNION ALL SELECT 'order_items', 'products', product_id, count(*) FROM s_order_items WHERE is_product_orphaned GROUP BY product_id
+UNION ALL SELECT 'payments', 'orders', order_id, count(*) FROM s_payments WHERE is_order_orphaned GROUP BY order_id
+UNION ALL SELECT 'shipments', 'orders', order_id, count(*) FROM s_shipments WHERE is_order_orphaned GROUP BY order_id""",
+)
+
+UNKNOWN_CURRENCY_AUDIT_SQL = _with(
+    SILVER_CTES,
+    """SELECT 'products' AS table_name, currency, count(*) AS row_count, CAST(sum(price) AS DECIMAL(20,2)) AS amount_original
+FROM s_products WHERE currency IS NULL OR currency NOT IN (SELECT currency FROM rates) GROUP BY currency
+UNION ALL SELECT 'orders', currency, count(*), CAST(sum(order_total) AS DECIMAL(20,2))
+FROM s_orders WHERE currency IS NULL OR currency NOT IN (SELECT currency FROM rates) GROUP BY currency
+UNION ALL SELECT 'payments', currency, count(*), CAST(sum(amount) AS DECIMAL(20,2))
+FROM s_payments WHERE currency IS NULL OR currency NOT IN (SELECT currency FROM rates) GROUP BY currency""",
+)
+
+
+def _lag(feed) -> str:
+    if feed.business_time is None:
+        return ""
+    t = _ts(feed.business_time)
+    return f"""SELECT '{feed.table}' AS feed,
+       CAST(date_diff('day', CAST({t} AS DATE), CAST(timezone('UTC', ingestion_ts) AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS row_count
+FROM {feed.table} WHERE {t} IS NOT NULL GROUP BY 2"""
+
+
+LATE_ARRIVAL_REPORT_SQL = "\nUNION ALL\n".join(
+    part for part in _feed_sql(_lag).split("\nUNION ALL\n") if part.strip()
+)
+
+SHIPMENT_REPEAT_AUDIT_SQL = _with(
+    SILVER_CTES,
+    """SELECT order_id, count(*) AS shipment_count, count(DISTINCT shipment_status) AS distinct_statuses
+FROM s_shipments WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1""",
+)
+
+GOLD_REJECTS_SQL = _with(
+    SILVER_CTES,
+    """SELECT 'fact_orders' AS fact_name, order_id AS row_key, ['customer_orphaned'] AS reasons FROM s_orders WHERE is_customer_orphaned
+UNION ALL SELECT 'fact_order_items', order_item_id, list_sort(list_filter([
+    CASE WHEN is_order_orphaned THEN 'order_orphaned' END, CASE WHEN is_product_orphaned THEN 'product_orphaned' END,
+    CASE WHEN is_quantity_invalid THEN 'quantity_invalid' END, CASE WHEN is_price_invalid THEN 'price_invalid' END], lambda x: x IS NOT NULL))
+  FROM s_order_items WHERE is_order_orphaned OR is_product_orphaned OR is_quantity_invalid OR is_price_invalid
+UNION ALL SELECT 'fact_payments', payment_id, list_sort(list_filter([
+    CASE WHEN is_order_orphaned THEN 'order_orphaned' END, CASE WHEN is_amount_invalid THEN 'amount_invalid' END], lambda x: x IS NOT NULL))
+  FROM s_payments WHERE is_order_orphaned OR is_amount_invalid
+UNION ALL SELECT 'fact_shipments', shipment_id, ['order_orphaned'] FROM s_shipments WHERE is_order_orphaned""",
+)
+
+CUSTOMER_EMAIL_DUPLICATES_SQL = _with(
+    SILVER_CTES,
+    """SELECT email, count(DISTINCT customer_id) AS customer_count, list_sort(list(DISTINCT customer_id)) AS customer_ids
+FROM s_customers WHERE NOT is_email_missing GROUP BY email HAVING count(DISTINCT customer_id) >= 2""",
+)
+
+
+def _versions(table: str, key: str, tracked_sql: str, tracked: list[str], number: str) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in tracked)
+    same = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in tracked)
+    cols = ", ".join(tracked)
+    return f"""WITH t AS (SELECT {key}, ingestion_ts, {tracked_sql} FROM {table} WHERE {key} IS NOT NULL),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}, ingestion_ts ORDER BY {order}) AS pick FROM t) WHERE pick = 1),
+c AS (SELECT *, row_number() OVER w AS k, {same} AS same FROM p WINDOW w AS (PARTITION BY {key} ORDER BY ingestion_ts)),
+v AS (SELECT * FROM c WHERE k = 1 OR NOT same)
+SELECT {key}, CAST(row_number() OVER w AS INTEGER) AS {number}, {cols}, ingestion_ts AS valid_from,
+       lead(ingestion_ts) OVER w AS valid_to, lead(ingestion_ts) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY {key} ORDER BY ingestion_ts)"""
+
+
+CUSTOMER_HISTORY_SCD2_SQL = _versions(
+    "raw_customers",
+    "customer_id",
+    """trim(first_name || ' ' || last_name) AS full_name, lower(trim(email)) AS email, trim(phone) AS phone,
+       upper(trim(country)) AS country,
+       CASE WHEN upper(is_active) = 'TRUE' THEN true WHEN upper(is_active) = 'FALSE' THEN false END AS is_active""",
+    ["full_name", "email", "phone", "country", "is_active"],
+    "version",
+)
+
+PRODUCT_PRICE_HISTORY_SQL = _versions(
+    "raw_products",
+    "product_id",
+    f"""CASE WHEN {_money('price')} >= 0 THEN {_money('price')} END AS price, upper(trim(currency)) AS currency""",
+    ["price", "currency"],
+    "period",
+)
+
+RFM_SCORES_SQL = _with(
+    MART_CTES + ",",
+    """d AS (SELECT customer_id,
+               CAST(date_diff('day', CAST(last_order_date AS DATE),
+                    (SELECT max(CAST(last_order_date AS DATE)) FROM m_customer_lifetime_value)) AS INTEGER) AS recency_days,
+               total_orders AS frequency, CAST(coalesce(lifetime_revenue_usd, 0) AS DECIMAL(38,6)) AS monetary
+        FROM m_customer_lifetime_value WHERE last_order_date IS NOT NULL),
+s AS (SELECT *, CAST(1 + (5 * (rank() OVER (ORDER BY recency_days DESC) - 1)) // count(*) OVER () AS INTEGER) AS r_score,
+             CAST(1 + (5 * (rank() OVER (ORDER BY frequency ASC) - 1)) // count(*) OVER () AS INTEGER) AS f_score,
+             CAST(1 + (5 * (rank() OVER (ORDER BY monetary ASC) - 1)) // count(*) OVER () AS INTEGER) AS m_score FROM d)
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm FROM s""",
+)
+
 # Every statement above, keyed by the job it restates.
 BY_QUERY: dict[str, str] = {
     name[: -len("_SQL")].lower(): value

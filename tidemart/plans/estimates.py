@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.sketches import frequent_items
 
-# Relative standard deviation of the HyperLogLog++ distinct counts; 1% keeps a 5%
-# error bound at five standard deviations.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^14 registers give a relative standard
+# error near 0.8%, so a 5% bound holds at about six standard errors.  Small days
+# stay in the sketch's exact list and set modes.
+HLL_LG_K = 14
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_daily_unique_customers(fact_orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Orders and estimated distinct customers per order day (HyperLogLog++ sketches)."""
+def approx_daily_unique_customers(fact_orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Orders and estimated distinct customers per order day, from mergeable HLL sketches.
+
+    Each task builds one sketch per day and the sketches are merged after the
+    shuffle, so memory per day is fixed (2^lg_k registers) whatever the volume.
+    """
     return (
         fact_orders.where(F.col("order_date_key").isNotNull())
         .groupBy("order_date_key")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("approx_customers"),
         )
     )
 
