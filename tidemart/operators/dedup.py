@@ -12,13 +12,17 @@ def keep_latest(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFram
     """One row per ``key``: the first row under ``order_by`` (give descending orders).
 
     The remaining columns are appended to the order, descending with NULLs last,
-    so the survivor is the same under any partitioning or row order.  Spark turns
-    ``row_number() == 1`` into a ``WindowGroupLimit`` on both sides of the shuffle,
-    so repeated keys are thinned before they are exchanged.
+    so the survivor is the same under any partitioning or row order.
+
+    Rows are hash-partitioned on the key first, so each row is sorted once, on the
+    reduce side, in parallel.  Repeated keys are a few percent of a feed, so
+    thinning them before the shuffle (a map-side sort of every row) would cost more
+    than it saves; the output stays partitioned by the key for later joins on it.
     """
     tie_break = [F.col(c).desc_nulls_last() for c in df.columns if c != key]
     w = Window.partitionBy(key).orderBy(*order_by, *tie_break)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    ranked = df.repartition(key).withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def drop_null_key(df: DataFrame, key: str) -> DataFrame:

@@ -74,7 +74,7 @@ def payment_failure_model(fact_payments: DataFrame, model_path: str | None = Non
     names.append("log_amount")
     train = VectorAssembler(inputCols=cols, outputCol="features").transform(data)
     lr = LogisticRegression(
-        regParam=2 * l2, elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=500, tol=1e-12
+        regParam=2 * l2, elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10
     )
     model = lr.fit(train)
     if model_path:
