@@ -14,7 +14,8 @@ def keep_latest(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFram
     The remaining columns are appended to the order, descending with NULLs last,
     so the survivor is the same under any partitioning or row order.  Spark turns
     ``row_number() == 1`` into a ``WindowGroupLimit`` on both sides of the shuffle,
-    so repeated keys are thinned before they are exchanged.
+    so repeated keys are thinned before they are exchanged: a key re-sent millions
+    of times sends at most one row per map task to its reducer.
     """
     tie_break = [F.col(c).desc_nulls_last() for c in df.columns if c != key]
     w = Window.partitionBy(key).orderBy(*order_by, *tie_break)
