@@ -284,9 +284,17 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_heavy_products(gold_frames(spark, data_dir)["fact_order_items"])
 
 
-def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category revenue estimated from a 1% sample of order lines."""
-    return estimates.sampled_revenue_estimate(gold_frames(spark, data_dir)["fact_order_items"])
+def sampled_revenue_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
+    """Category revenue estimated from a 1% sample of order lines.
+
+    Each valid clean line becomes exactly one fact line, so the clean lines are
+    sampled before the fact's joins: the same independent per-line sample, with the
+    joins and currency lookups done for the kept lines only.
+    """
+    silver = silver_frames(spark, data_dir)
+    kept = silver["order_items"].sample(withReplacement=False, fraction=fraction)
+    fact = gold_plan.fact_order_items(kept, silver["orders"], silver["products"], exchange_rates(spark))
+    return estimates.revenue_from_sample(fact, fraction)
 
 
 # --- customer analytics and models -------------------------------------------

@@ -66,15 +66,19 @@ def approx_heavy_products(
     )
 
 
-def sampled_revenue_estimate(fact_order_items: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
-    """USD revenue per category estimated from a Bernoulli sample of lines (each kept independently)."""
-    s = fact_order_items.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return s.groupBy("product_category").agg(
+def revenue_from_sample(sampled_lines: DataFrame, fraction: float) -> DataFrame:
+    """Category revenue scaled up from fact lines kept with probability ``fraction``."""
+    return sampled_lines.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("sampled_lines"),
         (F.sum("revenue_usd").cast("double") / F.lit(fraction)).alias("est_revenue_usd"),
     )
 
 
+def sampled_revenue_estimate(fact_order_items: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+    """USD revenue per category estimated from a Bernoulli sample of lines (each kept independently)."""
+    return revenue_from_sample(fact_order_items.sample(withReplacement=False, fraction=fraction, seed=seed), fraction)
+
+
 def sample_error_bound(lines: int, fraction: float) -> float:
     """Rough relative standard error of a Bernoulli-sample total over ``lines`` lines."""
     return math.sqrt((1 - fraction) / (fraction * max(lines, 1)))
