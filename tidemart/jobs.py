@@ -9,16 +9,15 @@ and return the stored table; marts are published as views computed on read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tidemart.operators.currency import exchange_rates
 from pyspark.sql import functions as F
 
+from tidemart.operators.currency import exchange_rates
 from tidemart.plans import audits, customers, estimates, history, incremental, models, pipeline
 from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
 from tidemart.plans import reports
-from tidemart.plans.silver import SILVER_BUILDERS, build_silver
+from tidemart.plans.silver import SILVER_BUILDERS
 from tidemart.sources.raw import LazyTables, read_raw_tables
 from tidemart.sources.store import TableStore
 
