@@ -67,13 +67,23 @@ def gold_refresh(store: TableStore, load_ts=None) -> DataFrame:
     silver = read_silver(store)
     built = gold_plan.build_gold(silver, silver["exchange_rates"], ts)
     out = {name: store.replace("gold", name, built[name]) for name in quality_plan.GOLD_TABLES}
+    store.refresh_views()
     return _counts(out)
 
 
 def publish_marts(store: TableStore) -> dict[str, DataFrame]:
-    """Publish the seven mart views over the stored gold tables (computed on read)."""
-    marts = mart_plan.build_marts(read_gold(store))
-    return {name: store.publish_view(name, marts[name]) for name in mart_plan.MARTS}
+    """Publish the seven mart views over the stored gold tables (computed on read).
+
+    The views are registered with the store, so every later gold refresh defines
+    them again over the new gold files.
+    """
+    views = {}
+    for name in mart_plan.MARTS:
+        def build(name=name):
+            return mart_plan.MART_BUILDERS[name](read_gold(store))
+
+        views[name] = store.publish_view(name, build)
+    return views
 
 
 def mart_publish(store: TableStore) -> DataFrame:

@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# View definitions per store root: name -> function building the view's DataFrame.
+_PUBLISHED: dict[str, dict[str, Callable[[], DataFrame]]] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir`` setting."""
@@ -85,7 +89,20 @@ class TableStore:
         jpath = sc._jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
         return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath)
 
-    def publish_view(self, name: str, df: DataFrame) -> DataFrame:
-        """Name a query without storing it; it is computed from the stored tables each time it is read."""
-        df.createOrReplaceTempView(name)
+    def publish_view(self, name: str, view: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        """Name a query without storing it; it is computed from the stored tables each time it is read.
+
+        ``view`` may be a function building the query from the store.  Such views are
+        defined again by ``refresh_views`` after a refresh rewrites their tables, so
+        readers see the new files without publishing anything themselves.
+        """
+        if callable(view):
+            _PUBLISHED.setdefault(self.root, {})[name] = view
+            view = view()
+        view.createOrReplaceTempView(name)
         return self.spark.table(name)
+
+    def refresh_views(self) -> None:
+        """Define every function-built view of this store again over the current tables."""
+        for name, build in _PUBLISHED.get(self.root, {}).items():
+            build().createOrReplaceTempView(name)
