@@ -9,12 +9,17 @@ and lineage is cut by writing a table and reading it back.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folder layout version of stores under the shared root.
+STORE_LAYOUT = "v2"
+
 # View definitions per store root: name -> function building the view's DataFrame.
 _PUBLISHED: dict[str, dict[str, Callable[[], DataFrame]]] = {}
 
@@ -30,7 +35,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class TableStore:
-    """Parquet tables grouped by layer under ``root``, registered in database ``database``."""
+    """Parquet tables grouped by layer under ``root``, registered in database ``database``.
+
+    ``replace`` writes each new content of a table to its own version folder and then
+    points the catalog table at it, so a DataFrame read before a refresh keeps
+    reading the snapshot it started with while new readers see the new one.
+    ``append`` tables (raw loads, metrics history) grow in one folder instead.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "tidemart"):
         self.spark = spark
@@ -41,53 +52,79 @@ class TableStore:
     def for_source(cls, spark: SparkSession, source_dir: str, name: str = "warehouse") -> "TableStore":
         """A store in the shared folder, separate for each raw source folder."""
         digest = hashlib.sha1(f"{name}:{os.path.abspath(source_dir)}".encode()).hexdigest()[:12]
-        return cls(spark, os.path.join(shared_root(spark), "tidemart", name, digest), f"tidemart_{digest}")
+        return cls(spark, os.path.join(shared_root(spark), "tidemart", STORE_LAYOUT, name, digest), f"tidemart_{digest}")
 
     def path(self, layer: str, table: str) -> str:
+        """The table's folder (version folders of replaced tables live inside it)."""
         return os.path.join(self.root, layer, table)
 
     def table_name(self, layer: str, table: str) -> str:
         return f"{self.database}.{layer}_{table}"
 
-    def _register(self, layer: str, table: str) -> str:
+    def _fs(self, path: str):
+        sc = self.spark.sparkContext
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath, jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def _has_success(self, path: str) -> bool:
+        jpath, fs = self._fs(os.path.join(path, "_SUCCESS"))
+        return fs.exists(jpath)
+
+    def _latest_version(self, layer: str, table: str) -> str | None:
+        base, fs = self._fs(self.path(layer, table))
+        if not fs.exists(base):
+            return None
+        names = sorted(
+            st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory() and st.getPath().getName().startswith("v")
+        )
+        complete = [n for n in names if self._has_success(os.path.join(self.path(layer, table), n))]
+        return os.path.join(self.path(layer, table), complete[-1]) if complete else None
+
+    def _point(self, layer: str, table: str, location: str) -> str:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{os.path.join(self.root, '_catalog')}'")
         name = self.table_name(layer, table)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{self.path(layer, table)}'")
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
         self.spark.catalog.refreshTable(name)
         return name
 
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Overwrite a stored table with ``df`` and return the stored table."""
-        w = df.write.mode("overwrite")
+        """Write ``df`` as the table's new version and return the stored rows."""
+        stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        location = os.path.join(self.path(layer, table), f"v{stamp}_{uuid.uuid4().hex[:8]}")
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.path(layer, table))
-        return self.read(layer, table)
+        w.parquet(location)
+        return self.spark.table(self._point(layer, table, location))
 
     def append(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Add ``df``'s rows to a stored table, creating it if needed."""
+        """Add ``df``'s rows to an append-only table, creating it if needed."""
         df.write.mode("append").parquet(self.path(layer, table))
-        return self.read(layer, table)
+        return self.spark.read.parquet(self.path(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The stored table as it is now (its file listing is refreshed)."""
-        if self.spark.catalog.tableExists(self.table_name(layer, table)):
-            self.spark.catalog.refreshTable(self.table_name(layer, table))
-            return self.spark.table(self.table_name(layer, table))
-        self._register(layer, table)
-        return self.spark.table(self.table_name(layer, table))
+        """The table as it is now: the current version, or every appended row."""
+        if self._has_success(self.path(layer, table)):
+            return self.spark.read.parquet(self.path(layer, table))
+        name = self.table_name(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            latest = self._latest_version(layer, table)
+            if latest is None:
+                raise FileNotFoundError(f"no stored table {layer}/{table} under {self.root}")
+            self._point(layer, table, latest)
+        return self.spark.table(name)
 
     def exists(self, layer: str, table: str) -> bool:
         """True when the table has been written completely at least once."""
-        sc = self.spark.sparkContext
-        jpath = sc._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(layer, table), "_SUCCESS"))
-        return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath)
+        return self._has_success(self.path(layer, table)) or self._latest_version(layer, table) is not None
 
     def folder_exists(self, layer: str, table: str) -> bool:
         """True when the table's folder exists (it may have been written in parts)."""
-        sc = self.spark.sparkContext
-        jpath = sc._jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath)
+        jpath, fs = self._fs(self.path(layer, table))
+        return fs.exists(jpath)
 
     def publish_view(self, name: str, view: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """Name a query without storing it; it is computed from the stored tables each time it is read.
