@@ -362,3 +362,15 @@ def fact_order_items_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the line fact partitioned by order month, rewriting changed months only."""
     fact = gold_frames(spark, data_dir)["fact_order_items"]
     return incremental.write_fact_by_month(fact, _store(spark, data_dir))
+
+
+# --- further reports ----------------------------------------------------------
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of each order's status across its re-sends, with the load time of each."""
+    return history.order_status_transitions(read_raw_tables(spark, data_dir)["orders"])
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly customer cohorts and the share of each that orders again in later months."""
+    return mart_plan.customer_cohort_retention(gold_frames(spark, data_dir)["fact_orders"])

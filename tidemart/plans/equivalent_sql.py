@@ -592,6 +592,34 @@ SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score
        CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm FROM s""",
 )
 
+
+ORDER_STATUS_TRANSITIONS_SQL = """WITH t AS (SELECT order_id, ingestion_ts, upper(trim(order_status)) AS order_status
+           FROM raw_orders WHERE order_id IS NOT NULL),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, ingestion_ts ORDER BY order_status DESC NULLS LAST) AS pick
+                     FROM t) WHERE pick = 1),
+c AS (SELECT *, row_number() OVER w AS k, lag(order_status) OVER w AS prev,
+             order_status IS NOT DISTINCT FROM lag(order_status) OVER w AS same
+      FROM p WINDOW w AS (PARTITION BY order_id ORDER BY ingestion_ts)),
+v AS (SELECT * FROM c WHERE k = 1 OR NOT same),
+x AS (SELECT order_id, lag(order_status) OVER w AS from_status, order_status AS to_status, ingestion_ts AS changed_at,
+             row_number() OVER w AS version
+      FROM v WINDOW w AS (PARTITION BY order_id ORDER BY ingestion_ts))
+SELECT order_id, from_status, to_status, changed_at FROM x WHERE version > 1"""
+
+CUSTOMER_COHORT_RETENTION_SQL = _with(
+    GOLD_CTES + ",",
+    f"""m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date_key) AS DATE) AS order_month
+      FROM g_fact_orders WHERE order_date_key IS NOT NULL AND customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(order_month) AS cohort_month FROM m GROUP BY customer_id),
+a AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, m.order_month) AS INTEGER) AS months_since,
+             count(*) AS active_customers
+      FROM m JOIN f USING (customer_id) GROUP BY 1, 2),
+s AS (SELECT cohort_month, count(*) AS cohort_customers FROM f GROUP BY cohort_month)
+SELECT a.cohort_month, a.months_since, s.cohort_customers, a.active_customers,
+       {_pct('a.active_customers', 's.cohort_customers')} AS retention_rate
+FROM a JOIN s USING (cohort_month)""",
+)
+
 # Every statement above, keyed by the job it restates.
 BY_QUERY: dict[str, str] = {
     name[: -len("_SQL")].lower(): value

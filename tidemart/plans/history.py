@@ -73,3 +73,28 @@ def product_price_history(raw_products: DataFrame) -> DataFrame:
         code("currency").alias("currency"),
     )
     return change_versions(t, "product_id", ["price", "currency"], "period")
+
+
+def order_status_transitions(raw_orders: DataFrame) -> DataFrame:
+    """Each change of an order's normalised status across its loads, with the load time.
+
+    Loads are taken in ingestion_ts order with one row standing for each load (as
+    in the histories); a transition is a load whose status differs from the
+    previous load's (NULL equal to NULL).  The first load of an order is not a
+    transition.  Returns order_id, from_status, to_status, changed_at.
+    """
+    t = raw_orders.where(F.col("order_id").isNotNull()).select(
+        "order_id", "ingestion_ts", code("order_status").alias("order_status")
+    )
+    versions = change_versions(t, "order_id", ["order_status"], "_version")
+    by_version = Window.partitionBy("order_id").orderBy("_version")
+    return (
+        versions.withColumn("from_status", F.lag("order_status").over(by_version))
+        .where(F.col("_version") > 1)
+        .select(
+            "order_id",
+            "from_status",
+            F.col("order_status").alias("to_status"),
+            F.col("valid_from").alias("changed_at"),
+        )
+    )

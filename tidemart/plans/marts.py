@@ -269,3 +269,33 @@ def build_marts(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "payment_analysis": payment_analysis(g["fact_payments"]),
         "shipment_performance": shipment_performance(g["fact_shipments"]),
     }
+
+
+def customer_cohort_retention(fact_orders: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first dated order, and how many order again.
+
+    One row per cohort month and months since it (0 = the cohort month itself):
+    cohort_customers, active_customers (customers of the cohort with an order in that
+    month) and retention_rate = round(100 x active / cohort, 2).  Orders are first
+    reduced to distinct (customer, month) pairs, so a customer with many orders in a
+    month counts once and no customer's orders are gathered in one task.
+    """
+    months = (
+        fact_orders.where(F.col("order_date_key").isNotNull() & F.col("customer_id").isNotNull())
+        .select("customer_id", F.trunc("order_date_key", "month").alias("order_month"))
+        .distinct()
+    )
+    first = months.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    active = (
+        months.join(first, "customer_id")
+        .groupBy("cohort_month", F.months_between("order_month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "cohort_customers",
+        "active_customers",
+        percent(F.col("active_customers"), F.col("cohort_customers")).cast("decimal(10,2)").alias("retention_rate"),
+    )
