@@ -374,3 +374,8 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly customer cohorts and the share of each that orders again in later months."""
     return mart_plan.customer_cohort_retention(gold_frames(spark, data_dir)["fact_orders"])
+
+
+def payment_attempt_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts and failures before each order's first successful payment."""
+    return reports.payment_attempt_sequences(silver_frames(spark, data_dir)["payments"])

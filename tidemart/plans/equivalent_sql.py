@@ -620,6 +620,20 @@ SELECT a.cohort_month, a.months_since, s.cohort_customers, a.active_customers,
 FROM a JOIN s USING (cohort_month)""",
 )
 
+PAYMENT_ATTEMPT_SEQUENCES_SQL = _with(
+    SILVER_CTES + ",",
+    """d AS (SELECT * FROM s_payments WHERE order_id IS NOT NULL AND payment_date IS NOT NULL),
+s AS (SELECT order_id, min(payment_date) AS first_success_at,
+             arg_min_null(payment_method, (payment_date, payment_id)) AS success_method
+      FROM d WHERE is_payment_successful GROUP BY order_id)
+SELECT d.order_id, min(d.payment_date) AS first_attempt_at, s.first_success_at,
+       count(*) FILTER (WHERE d.payment_date < s.first_success_at) AS attempts_before_success,
+       count(*) FILTER (WHERE d.payment_date < s.first_success_at AND d.payment_status = 'FAILED') AS failed_before_success,
+       CAST((epoch_us(s.first_success_at) - epoch_us(min(d.payment_date))) // 60000000 AS BIGINT) AS minutes_to_success,
+       s.success_method
+FROM d JOIN s USING (order_id) GROUP BY d.order_id, s.first_success_at, s.success_method""",
+)
+
 # Every statement above, keyed by the job it restates.
 BY_QUERY: dict[str, str] = {
     name[: -len("_SQL")].lower(): value

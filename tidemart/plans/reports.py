@@ -95,3 +95,44 @@ def payment_reconciliation(fact_orders: DataFrame, fact_payments: DataFrame) ->
         .when(F.col("difference_usd") < 0, F.lit("UNDERPAID"))
         .otherwise(F.lit("OVERPAID")),
     )
+
+
+def payment_attempt_sequences(payments: DataFrame) -> DataFrame:
+    """Per order with a dated successful payment: what happened before the first success.
+
+    Over the order's silver payments (exact order_id, orphans included): the first
+    attempt and first success times, attempts and failed attempts dated before the
+    first success, minutes from first attempt to first success, and the method of
+    the first success (ties on time go to the smallest payment_id).  Two aggregates
+    keyed by order_id, joined on the same key.
+    """
+    dated = payments.where(F.col("order_id").isNotNull() & F.col("payment_date").isNotNull())
+    success = (
+        dated.where(F.col("is_payment_successful"))
+        .groupBy("order_id")
+        .agg(
+            F.min("payment_date").alias("first_success_at"),
+            F.min_by("payment_method", F.struct("payment_date", "payment_id")).alias("success_method"),
+        )
+    )
+    before = F.col("payment_date") < F.col("first_success_at")
+    return (
+        dated.join(success, "order_id")
+        .groupBy("order_id", "first_success_at", "success_method")
+        .agg(
+            F.min("payment_date").alias("first_attempt_at"),
+            F.count_if(before).alias("attempts_before_success"),
+            F.count_if(before & F.coalesce(F.col("payment_status") == "FAILED", F.lit(False))).alias("failed_before_success"),
+        )
+        .select(
+            "order_id",
+            "first_attempt_at",
+            "first_success_at",
+            "attempts_before_success",
+            "failed_before_success",
+            F.timestamp_diff("MINUTE", F.col("first_attempt_at"), F.col("first_success_at")).cast("bigint").alias(
+                "minutes_to_success"
+            ),
+            "success_method",
+        )
+    )
