@@ -76,3 +76,18 @@ def is_invalid(c: Column, minimum: int = 0, inclusive: bool = True) -> Column:
     """True when the value is NULL or out of range; never NULL."""
     ok = c >= minimum if inclusive else c > minimum
     return F.coalesce(~ok, F.lit(True))
+
+
+def line_total(quantity: Column, price: Column, type_name: str = "decimal(21,2)") -> Column:
+    """quantity x price when the quantity is above 0 and the price at least 0, else NULL."""
+    return F.when((quantity > 0) & (price >= 0), quantity * price).cast(type_name)
+
+
+def status_flag(status: Column, values: tuple[str, ...]) -> Column:
+    """True when a normalised status is one of ``values``; NULL gives false."""
+    return F.coalesce(status.isin(*values), F.lit(False))
+
+
+def mask_by_status(value: Column, status: Column, values: tuple[str, ...]) -> Column:
+    """The value, or NULL when the status is one of ``values``."""
+    return F.when(~status_flag(status, values), value)

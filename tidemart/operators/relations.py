@@ -52,3 +52,11 @@ def has_parent(child: DataFrame, parent: DataFrame, foreign_key: str, parent_key
     """Child rows whose foreign key names a parent (a semi join)."""
     keys = parent.select(F.col(parent_key).alias(foreign_key))
     return child.join(keys, foreign_key, "left_semi")
+
+
+def quality_gate(df: DataFrame, flags: list[str]) -> DataFrame:
+    """Rows whose named boolean flags are all false."""
+    ok = None
+    for f in flags:
+        ok = ~F.col(f) if ok is None else ok & ~F.col(f)
+    return df.where(ok)

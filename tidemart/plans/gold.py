@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.dates import day_abbrev, day_of_week_sunday0, elapsed_days, month_abbrev
 from tidemart.operators.calendar import date_spine
 from tidemart.operators.currency import with_rate
+from tidemart.operators.relations import quality_gate
 
 WEEKEND_DAYS = (0, 6)
 
@@ -192,11 +193,8 @@ def fact_order_items(
     items: DataFrame, orders: DataFrame, products: DataFrame, rates: DataFrame, load_ts=None
 ) -> DataFrame:
     """Valid lines of known orders and products, priced in USD at the product's rate."""
-    valid = items.where(
-        ~F.col("is_order_orphaned")
-        & ~F.col("is_product_orphaned")
-        & ~F.col("is_quantity_invalid")
-        & ~F.col("is_price_invalid")
+    valid = quality_gate(
+        items, ["is_order_orphaned", "is_product_orphaned", "is_quantity_invalid", "is_price_invalid"]
     ).select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "line_total")
     o = orders.select("order_id", "customer_id", "order_date", "order_date_key", "order_status")
     p = with_rate(
@@ -241,7 +239,7 @@ def fact_order_items(
 def fact_payments(payments: DataFrame, orders: DataFrame, rates: DataFrame, load_ts=None) -> DataFrame:
     """Valid payments of known orders, of any status, with the gap to the whole order total."""
     p = with_rate(
-        payments.where(~F.col("is_order_orphaned") & ~F.col("is_amount_invalid")),
+        quality_gate(payments, ["is_order_orphaned", "is_amount_invalid"]),
         rates,
         "currency",
         "_ry",
@@ -276,7 +274,7 @@ def fact_payments(payments: DataFrame, orders: DataFrame, rates: DataFrame, load
 
 def fact_shipments(shipments: DataFrame, orders: DataFrame, rates: DataFrame, load_ts=None) -> DataFrame:
     """Shipments of known orders with date keys, timings in days and the order total in USD."""
-    s = shipments.where(~F.col("is_order_orphaned"))
+    s = quality_gate(shipments, ["is_order_orphaned"])
     o = with_rate(
         orders.select(
             "order_id",

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.parsing import (
     is_invalid,
+    line_total,
+    mask_by_status,
     null_below,
     parse_flag,
     parse_money,
     parse_quantity,
     parse_timestamp,
+    status_flag,
 )
 from tidemart.functions.text import code, default_if_blank, full_name, is_missing, lower_trim
 from tidemart.functions.dates import elapsed_days
@@ -105,15 +108,13 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame, lo
     """Silver order lines: one row per order_item_id (latest load wins)."""
     i = keep_latest(drop_null_key(raw, "order_item_id"), "order_item_id", [F.col("ingestion_ts").desc_nulls_last()])
     i = i.withColumn("_qty", parse_quantity("quantity")).withColumn("_price", parse_money("unit_price"))
-    qty_ok = F.col("_qty") > 0
-    price_ok = F.col("_price") >= 0
     i = i.select(
         "order_item_id",
         "order_id",
         "product_id",
         null_below(F.col("_qty"), 0, inclusive=False).alias("quantity"),
         null_below(F.col("_price")).alias("unit_price"),
-        F.when(qty_ok & price_ok, F.col("_qty") * F.col("_price")).cast("decimal(21,2)").alias("line_total"),
+        line_total(F.col("_qty"), F.col("_price")).alias("line_total"),
         is_invalid(F.col("_qty"), 0, inclusive=False).alias("is_quantity_invalid"),
         is_invalid(F.col("_price")).alias("is_price_invalid"),
     )
@@ -133,7 +134,7 @@ def clean_payments(raw: DataFrame, orders: DataFrame, load_ts=None) -> DataFrame
         null_below(F.col("_amount")).alias("amount"),
         code("currency").alias("currency"),
         code("payment_status").alias("payment_status"),
-        F.coalesce(code("payment_status") == "SUCCESS", F.lit(False)).alias("is_payment_successful"),
+        status_flag(code("payment_status"), ("SUCCESS",)).alias("is_payment_successful"),
         is_invalid(F.col("_amount")).alias("is_amount_invalid"),
     )
     p = flag_orphans(p, orders, "order_id", "order_id", "is_order_orphaned", salt_by="payment_id")
@@ -152,15 +153,15 @@ def clean_shipments(raw: DataFrame, orders: DataFrame, load_ts=None) -> DataFram
         code("shipment_status").alias("shipment_status"),
     )
     status = F.col("shipment_status")
-    is_open = F.coalesce(status.isin(*OPEN_SHIPMENT_STATUSES), F.lit(False))
-    is_delivered_status = F.coalesce(status == "DELIVERED", F.lit(False))
+    is_open = status_flag(status, OPEN_SHIPMENT_STATUSES)
+    is_delivered_status = status_flag(status, ("DELIVERED",))
     deliv = F.col("_deliv")
     ship = F.col("_ship")
     s = s.select(
         "shipment_id",
         "order_id",
         ship.alias("shipment_date"),
-        F.when(~is_open, deliv).alias("delivery_date"),
+        mask_by_status(deliv, status, OPEN_SHIPMENT_STATUSES).alias("delivery_date"),
         "carrier",
         "shipment_status",
         F.when(is_delivered_status, elapsed_days(ship, deliv)).alias("delivery_days"),

@@ -89,5 +89,17 @@ def bronze_load(spark: SparkSession, folder: str, store: TableStore, feeds: list
     return spark.createDataFrame(results, schema)
 
 
+def ensure_raw_tables(spark: SparkSession, store: TableStore, feeds: list[str] | None = None) -> list[str]:
+    """Create an empty raw table, with the feed's columns and ingestion_ts, for every feed
+    that has none yet; existing tables are left as they are.  Returns the feeds created."""
+    created = []
+    for name in feeds or list(FEEDS):
+        feed = FEEDS[name]
+        if not store.exists("bronze", feed.table):
+            store.append("bronze", feed.table, spark.createDataFrame([], feed.raw_schema))
+            created.append(name)
+    return created
+
+
 def _stored_rows(store: TableStore, feed: Feed) -> int:
     return store.read("bronze", feed.table).count() if store.exists("bronze", feed.table) else 0
