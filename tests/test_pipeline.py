@@ -42,3 +42,18 @@ def test_full_refresh_is_idempotent_and_views_follow_gold(spark, data_root):
     day = [r for r in daily_once if r[0] == victim.order_date_key][0]
     now = [r for r in _content(spark.table("daily_revenue")) if r[0] == victim.order_date_key]
     assert (now[0][6] if now else 0) == day[6] - 1
+
+
+def test_ensure_raw_tables_creates_only_missing_tables(spark):
+    from tidemart.sources.csv_ingest import ensure_raw_tables
+    from tidemart.sources.schemas import FEEDS
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tidemart-raw-"), "tidemart_raw_test")
+    assert sorted(ensure_raw_tables(spark, store)) == sorted(FEEDS)
+    orders = FEEDS["orders"]
+    assert store.read("bronze", orders.table).schema == orders.raw_schema
+    # Made-up order row, loaded before the second call.
+    row = spark.createDataFrame([("OR1", "CU1", "2024-01-01 00:00:00", "PENDING", "1.00", "USD", None)], orders.raw_schema)
+    store.append("bronze", orders.table, row)
+    assert ensure_raw_tables(spark, store) == []
+    assert store.read("bronze", orders.table).count() == 1
