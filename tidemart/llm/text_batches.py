@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = np.asarray(batch.column(column).cast(pa.binary()).fill_null(b"").value_lengths(), dtype=np.int64)
+        lengths = pc.binary_length(batch.column(column).cast(pa.binary())).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(lengths)
         start = 0
         while start < batch.num_rows:
