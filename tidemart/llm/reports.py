@@ -6,10 +6,15 @@ go with it, and returns one DataFrame over every row of its table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import pieces
+from tidemart.llm import pieces, toxicity
+
+
+def _fold(parts: int) -> Column:
+    """Which of so many parts a document falls into, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +26,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learnt from labels outside the held-out fifth of ids."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), _fold(5) != 0)
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
