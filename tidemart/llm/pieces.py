@@ -170,9 +170,9 @@ def encode_decode(docs: DataFrame, model_file: str | None = None, id_col: str =
     Each task opens `model_file` itself, so it must lie on every machine; by default it is looked up in TOKENIZER_DIR.
     """
 
-    def work(batch: pa.RecordBatch) -> dict[str, object]:
+    def work(texts: list[str]) -> dict[str, object]:
         model = load(model_path(model_file))
-        ids = model.encode(batch.column("text").to_pylist())
+        ids = model.encode(texts)
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         return {"ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))), "decoded": [model.decode(x) for x in ids]}
 

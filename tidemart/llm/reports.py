@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import pieces, toxicity
+from tidemart.llm import personal_data, pieces, toxicity
 
 
 def _fold(parts: int) -> Column:
@@ -32,6 +32,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, learnt from labels outside the held-out fifth of ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), _fold(5) != 0)
-    return toxicity.score(docs, model).select(
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: plain finds counted by kind and digested, and all finds with disguised ones."""
+    found = personal_data.personal_data(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(F.array_position(kinds, s.kind), s.start, s.end, s.kind.alias("kind"))))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    plain = F.col("plain_spans")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.concat(plain, "disguised_spans")).alias("spans"),
+    )

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Text handled at once by one Python worker; its arrays take a small multiple of this.
 SLICE_BYTES = 2 << 20
@@ -16,12 +17,7 @@ SLICE_BYTES = 2 << 20
 SPACES = b" \t\n\x0b\x0c\r"
 
 
-def pick(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Id and text alone, under fixed names, with null texts as empty ones."""
-    return docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-
-
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: int = 0, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` bytes of text; a longer text is a batch by itself."""
     for batch in batches:
         if not batch.num_rows:
@@ -36,21 +32,32 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             start = stop
 
 
-def map_texts(
-    docs: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object]], schema: str, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Apply `work` to small batches (id, text) and return id_col plus the columns it gives, as `schema` types them."""
-    source = pick(docs, id_col, text_col)
-    out = source.select("id").schema
-    for field in source.sparkSession.createDataFrame([], schema).schema:
-        out = out.add(field)
+Work = Callable[[list[str]], dict[str, object]]
+
+
+def add_columns(docs: DataFrame, work: Work, schema: str, text_col: str = "text") -> DataFrame:
+    """All columns of `docs` and those that `work` gives for a list of texts, as `schema` types them.
+
+    A null text counts as an empty one. A column of docs that has the name of a new one is replaced.
+    """
+    added = docs.sparkSession.createDataFrame([], schema).schema
+    kept = [i for i, name in enumerate(docs.columns) if name not in added.names]
+    out = StructType([*(docs.schema[i] for i in kept), *added])
+    place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            columns = work(batch)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values())], ["id", *columns])
+        for batch in slices(batches, place):
+            columns = work([t or "" for t in batch.column(place).to_pylist()])
+            new = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *new], out.names)
+
+    return docs.mapInArrow(run, out)
+
 
-    return source.mapInArrow(run, out).withColumnRenamed("id", id_col)
+def map_texts(docs: DataFrame, work: Work, schema: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """id_col and the columns that `work` gives for a list of texts, one row for each row of `docs`."""
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    return add_columns(rows, work, schema).drop("text").withColumnRenamed("id", id_col)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

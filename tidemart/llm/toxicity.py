@@ -17,12 +17,11 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.text_batches import map_texts
+from tidemart.llm.text_batches import add_columns
 
 #: A window: whole words, about 40 bytes.
 WINDOW = re.compile(rb"\S.{0,39}\S*", re.DOTALL)
@@ -157,10 +156,9 @@ def fit(
     return train([(r.text, r.label) for r in sorted(rows, key=lambda r: (str(r.id), r.text))])
 
 
-def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id_col and `score` (0 to 1) of every row, over its whole text; a null or empty text scores as one without savings."""
+def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """All columns of docs and the probability (0 to 1) that each whole text is toxic.
 
-    def work(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"score": scores(batch.column("text").to_pylist(), model)}
-
-    return map_texts(docs, work, "score double", id_col, text_col)
+    A null or empty text scores as one on which no dictionary saves anything. A column named `score_col` is replaced.
+    """
+    return add_columns(docs, lambda texts: {score_col: scores(texts, model)}, f"`{score_col}` double", text_col)
