@@ -47,9 +47,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     plain = F.col("plain_spans")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long")
     return found.select(
         "doc_id",
-        *(F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.concat(plain, "disguised_spans")).alias("spans"),
     )
