@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import leaks, personal_data, pieces, toxicity
+from tidemart.llm import jaccard, leaks, personal_data, pieces, toxicity
 
 
 def _fold(parts: int) -> Column:
@@ -67,3 +67,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents belong together because they share most of their five-word shingles."""
+    return jaccard.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumnRenamed("component", "component_id")
