@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import jaccard, leaks, personal_data, pieces, toxicity
+from tidemart.llm import jaccard, leaks, pages, personal_data, pieces, toxicity
 
 
 def _fold(parts: int) -> Column:
@@ -72,3 +72,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents belong together because they share most of their five-word shingles."""
     return jaccard.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumnRenamed("component", "component_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
