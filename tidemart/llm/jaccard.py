@@ -36,6 +36,7 @@ COMMON_SHARE = 1000
 BLOCK = 3000
 #: Members of a large region that all its blocks hold.
 SHARED = 200
+ID_CODES = 1 << 20
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -185,7 +186,12 @@ def _links(members: DataFrame, texts: DataFrame, keys: list[str]) -> DataFrame:
         a, b = (pa.array([x[i] for x in found], pa.int64()) for i in (0, 1))
         return pa.table({"a": ids.take(a), "b": ids.take(b)})
 
-    return members.join(texts, "id").groupBy(*keys).applyInArrow(run, f"a {kind}, b {kind}")
+    members = members.checkpoint()
+    # Texts without a member stay where they are: at most ID_CODES numbers say which to send.
+    code = F.pmod(F.xxhash64("id"), F.lit(ID_CODES))
+    wanted = members.select(code.alias("code")).distinct()
+    sent = texts.join(F.broadcast(wanted), code == F.col("code"), "left_semi")
+    return members.join(sent, "id").groupBy(*keys).applyInArrow(run, f"a {kind}, b {kind}")
 
 
 def _block(parts: Column, salt: str = "") -> Column:
@@ -202,12 +208,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marks = _marks(texts, _common(texts)).checkpoint()
     usable = marks.where("id is not null and size > 0")
     # One document stands for all with the same set.
-    classes = usable.groupBy("one", "two", "size").agg(F.min(F.struct("id", "first", "parities")).alias("doc"))
-    chosen = classes.select("doc.*", "size")
-    shared = chosen.select("id", F.explode("first").alias("shingle"))
+    classes = usable.groupBy("one", "two", "size").agg(F.min("id").alias("node"))
+    shared = usable.select("id", F.explode("first").alias("shingle"))
     pivots = shared.groupBy("shingle").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last").drop("last")
-    regions = shared.join(pivots, "shingle").select("pivot", "id").distinct().checkpoint()
-    parts = regions.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    regions = shared.join(pivots, "shingle").select("pivot", "id").distinct().join(classes.select(F.col("node").alias("id")), "id", "left_semi").checkpoint()
+    parts = regions.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("members")).where("members > 1").drop("members")
     regions = regions.join(parts, "pivot")
 
     def possible(group: pa.Table) -> pa.Table:
@@ -215,7 +220,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return group.select(["pivot", "id"]).filter(pa.array(keep))
 
     kind = regions.select("pivot", "id").schema
-    few = regions.where("parts = 1").join(chosen.select("id", "size", "parities"), "id").groupBy("pivot").applyInArrow(possible, kind)
+    few = regions.where("parts = 1").join(usable.select("id", "size", "parities"), "id").groupBy("pivot").applyInArrow(possible, kind)
     large = regions.where("parts > 1")
     anchors = large.withColumn("order", _block(F.col("parts") * BLOCK, "shared")).where(F.col("order") < SHARED)
     blocks = large.select("pivot", "id", _block(F.col("parts")).alias("block")).unionAll(
@@ -233,7 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         asked = large.join(rounds, "pivot").select("pivot", "id", every("rounds").alias("round"), _block(F.col("parts")).alias("block"), F.lit(False).alias("asking"))
         more = _links(askers.unionAll(asked), texts, ["pivot", "round", "block"])
         groups = connected_components(links.unionAll(more), "a", "b")
-    named = classes.select("one", "two", "size", F.col("doc.id").alias("node")).join(groups, "node", "left")
+    named = classes.join(groups, "node", "left")
     named = named.select("one", "two", "size", F.coalesce("component", "node").alias("component"))
     found = marks.select("id", "one", "two", "size").join(named, ["one", "two", "size"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
