@@ -44,7 +44,8 @@ def _windows(items: DataFrame, item_col: str, text_col: str) -> DataFrame:
 
 def _shingles(texts: DataFrame, words: str, sizes: list[int], *kept: str) -> DataFrame:
     """The kept columns, `place` and `shingle` of every shingle of the given sizes."""
-    places = texts.where(F.size(words) > 0).select(*kept, words, F.explode(F.sequence(F.lit(0), F.size(words) - 1)).alias("place"))
+    # An outer explode lets no filter be inferred from it, in which the text would be split once more.
+    places = texts.select(*dict.fromkeys([*kept, words]), F.explode_outer(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - 1))).alias("place"))
     codes = [_shingle(F.col(words), F.col("place"), size) for size in sizes]
     code = codes[0] if len(codes) == 1 else F.explode(F.array(*codes))
     return places.select(*dict.fromkeys([*kept, "place"]), code.alias("shingle")).where("shingle is not null")

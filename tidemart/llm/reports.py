@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemart.llm import jaccard, leaks, pages, personal_data, pieces, toxicity
 
 
-def _fold(parts: int) -> Column:
+def label_fold(parts: int) -> Column:
     """Which of so many parts a document falls into, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
@@ -31,9 +31,9 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, learnt from labels outside the held-out fifth of ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), _fold(5) != 0)
+    model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), label_fold(5) != 0)
     return toxicity.score(docs.select("doc_id", "text"), model).select(
-        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", F.coalesce(label_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
