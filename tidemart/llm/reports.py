@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import jaccard, leaks, neighbours, pages, personal_data, pieces, toxicity
+from tidemart.llm import jaccard, leaks, neighbours, pages, personal_data, pieces, quality, toxicity
 
 
 def label_fold(parts: int) -> Column:
@@ -84,3 +84,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings to every twentieth one."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document's text is, learnt from labels outside the held-out quarter of ids."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    forest = quality.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), label_fold(4) != 2)
+    return quality.score(docs, forest).select(
+        "doc_id", F.coalesce(label_fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
