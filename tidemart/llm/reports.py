@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import jaccard, leaks, neighbours, pages, personal_data, pieces, quality, toxicity
+from tidemart.llm import jaccard, language_model, leaks, neighbours, pages, personal_data, pieces, quality, toxicity
 
 
 def label_fold(parts: int) -> Column:
@@ -93,3 +93,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(docs, forest).select(
         "doc_id", F.coalesce(label_fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's text is to a language model of the documents outside the held-out seventh of ids."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    held_out = F.coalesce(label_fold(7) == 2, F.lit(False))
+    found = language_model.score(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
