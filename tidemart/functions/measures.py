@@ -35,12 +35,14 @@ def percent_of_rows(cond: Column | str) -> Column:
 def ratio_percent(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """round(100 * numerator / denominator, places) for decimal sums; NULL on 0 or NULL.
 
-    Both sums are narrowed to decimal(28,6) first so the quotient keeps ten places
-    and its rounding is exact.
+    Division of wide decimals keeps only six places, so the quotient is made whole with
+    its last wanted place as unit and rounded once, halves away from zero.
     """
-    num = numerator.cast("decimal(28,6)") * F.lit(100)
-    den = F.nullif(denominator.cast("decimal(28,6)"), F.lit(0))
-    return F.round(num / den, places)
+    scaled = F.abs(numerator.cast("decimal(28,6)")) * F.lit(2 * 10 ** (places + 2))
+    den = F.nullif(F.abs(denominator.cast("decimal(28,6)")), F.lit(0).cast("decimal(28,6)"))
+    units = F.call_function("div", scaled + den, den * F.lit(2)).cast("decimal(19,0)")
+    signed = F.when((numerator < 0) != (denominator < 0), -units).otherwise(units)
+    return F.round(signed / F.lit(10**places), places)
 
 
 def mean(c: Column | str) -> Column:
@@ -52,8 +54,3 @@ def mean(c: Column | str) -> Column:
 def sum_of(c: Column | str, type_name: str) -> Column:
     """Sum cast to a fixed result type; NULL when every value is NULL."""
     return F.sum(col_of(c)).cast(type_name)
-
-
-def round_half_up_double(value: Column, places: int) -> Column:
-    """Round a decimal expression half away from zero and return it as a double."""
-    return F.round(value, places).cast("double")

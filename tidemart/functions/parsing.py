@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tidemart.functions.columns import col_of
 
 # Money: optional minus, digits, optionally a point with one or two digits.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Quantity: a whole number, optionally written with a zero fraction such as "2.0".
-QUANTITY_PATTERN = r"^-?[0-9]+(\.0+)?$"
+QUANTITY_PATTERN = r"^-?[0-9]+(\.0+)?\z"
 # Business times: 'yyyy-MM-dd HH:mm:ss' and nothing else.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 MONEY_TYPE = "decimal(10,2)"
 

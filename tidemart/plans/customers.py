@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.components import connected_components
 from tidemart.operators.ranking import count_strictly_worse
 
 
@@ -89,31 +90,19 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return email.unionByName(phone).distinct()
 
 
-def customer_identity_clusters(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """Connected groups of customers linked by a shared email or phone.
 
-    Customers and their email and phone tokens form a bipartite graph; the smallest
-    customer id of each group is propagated along customer-token edges until no
-    label changes.  No pair of customers is ever materialised, so an email shared by
-    a huge number of customers costs one aggregate row, not a quadratic fan-out.
-    Labels are checkpointed each round to keep the plan short.
+    Each token links its customers to the smallest of them, so an email shared by a huge
+    number of customers costs one link per customer, and the groups are the connected
+    components of those links, however long a chain is.
     """
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    links = identity_links(customers).checkpoint()
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        token_min = links.join(labels, "customer_id").groupBy("token").agg(F.min("label").alias("_tl"))
-        offered = links.join(token_min, "token").groupBy("customer_id").agg(F.min("_tl").alias("_offer"))
-        nxt = labels.join(offered, "customer_id", "left").select(
-            "customer_id",
-            F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    tokens = identity_links(customers)
+    first = tokens.groupBy("token").agg(F.min("customer_id").alias("_first"))
+    groups = connected_components(tokens.join(first, "token").select("customer_id", "_first"), "customer_id", "_first")
+    labels = ids.join(groups, ids.customer_id == groups.node, "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id")
+    )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

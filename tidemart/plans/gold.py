@@ -230,7 +230,7 @@ def fact_order_items(
         (price * q * rp).cast("decimal(27,6)").alias("list_total_usd"),
         per_unit.cast("decimal(17,6)").alias("discount_per_unit_usd"),
         (per_unit * q).cast("decimal(28,6)").alias("total_discount_usd"),
-        pct.cast("decimal(10,2)").alias("discount_percentage"),
+        pct.try_cast("decimal(10,2)").alias("discount_percentage"),
         "order_status",
         _gold_ts(load_ts).alias("gold_load_timestamp"),
     )

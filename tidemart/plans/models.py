@@ -133,7 +133,7 @@ def weekly_category_units(fact_order_items: DataFrame) -> DataFrame:
 
 
 def category_demand_forecast(fact_order_items: DataFrame, horizon: int = 4, alpha: float = 0.5, beta: float = 0.2) -> DataFrame:
-    """Forecast units per category for the ``horizon`` weeks after the last week with sales.
+    """Forecast units per category for the ``horizon`` weeks after the last whole week with sales.
 
     Each category's weekly series (weeks without sales count as 0) is smoothed with
     Holt's linear method; the forecast for h weeks ahead is level + h x trend,
@@ -142,7 +142,10 @@ def category_demand_forecast(fact_order_items: DataFrame, horizon: int = 4, alph
     """
     import pandas as pd
 
-    weekly = weekly_category_units(fact_order_items).checkpoint()
+    # The last week counts only if the orders reach its Sunday.
+    last_day = fact_order_items.agg(F.max("order_date_key").alias("_last_day"))
+    whole_weeks = F.date_add("week_start", 6) <= F.col("_last_day")
+    weekly = weekly_category_units(fact_order_items).crossJoin(F.broadcast(last_day)).where(whole_weeks).drop("_last_day").checkpoint()
     last_week = weekly.agg(F.max("week_start").alias("_last"))
     series = weekly.crossJoin(last_week)
 

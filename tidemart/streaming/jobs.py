@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,29 +33,66 @@ def _state(store: TableStore, name: str, schema: T.StructType) -> VersionedState
     return VersionedState(store.spark, os.path.join(store.root, "stream_state", name), schema)
 
 
-def _already_done(state: VersionedState, batch_id: int) -> bool:
+def _stream_id(batch: DataFrame) -> str:
+    """Names the stream that a batch belongs to; it stays through restarts and changes with a new checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _already_done(state: VersionedState, batch: DataFrame, batch_id: int) -> bool:
     last = state.last_commit()
-    return last is not None and last["batch_id"] is not None and last["batch_id"] >= batch_id
+    return last is not None and last["stream"] == _stream_id(batch) and last["batch_id"] >= batch_id
 
 
-def _latest_rows_sink(state: VersionedState, feed_name: str):
-    """foreachBatch function merging a batch of raw rows into the feed's latest-row state."""
+def _merge_latest(state: VersionedState, feed_name: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch of raw rows into the feed's latest-row state and advance the latest load time, over all rows seen."""
     key = FEEDS[feed_name].key
+    last = state.last_commit()
+    seen = [batch.agg(F.max("ingestion_ts")).first()[0], last and last["high_water"]]
+    high = max((t for t in seen if t is not None), default=None)
+    merged = upsert_latest(state.current(), batch.where(F.col(key).isNotNull()), key, winner_order(feed_name))
+    state.commit(merged, high, batch_id, _stream_id(batch))
+
+
+def _latest_rows_sink(state: VersionedState, feed_name: str):
+    """foreachBatch function that keeps the feed's latest rows."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(state, batch_id):
-            return
-        rows = batch.where(F.col(key).isNotNull())
-        high = rows.agg(F.max("ingestion_ts")).first()[0]
-        last = state.last_commit()
-        if high is None:
-            high = None if last is None else last["high_water"]
-        merged = upsert_latest(state.current(), rows, key, winner_order(feed_name))
-        state.commit(merged, high_water=high, batch_id=batch_id)
+        if not _already_done(state, batch, batch_id):
+            _merge_latest(state, feed_name, batch, batch_id)
 
     return sink
 
 
+def _keep_totals(
+    stream: DataFrame, checkpoint: str, feed_name: str, latest: VersionedState, totals: VersionedState, period: Column,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Totals per period over the latest row of each key, kept current from a stream.
+
+    A batch re-ranks only the keys it touches; the periods that those leave or enter are
+    summed again from the latest rows, all others are carried over. The latest rows are
+    committed before the totals, so a batch repeated after a stop in between compares
+    with the version before its own. ``period`` gives the first column of ``totals``.
+    """
+    key, name = FEEDS[feed_name].key, totals.schema[0].name
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if _already_done(totals, batch, batch_id):
+            return
+        if not _already_done(latest, batch, batch_id):
+            _merge_latest(latest, feed_name, batch, batch_id)
+        before, after = latest.previous(), latest.current()
+        keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
+        rows = before.join(keys, key, "left_semi").unionByName(after.join(keys, key, "left_semi"))
+        touched = rows.select(period.alias(name)).where(F.col(name).isNotNull()).distinct()
+        fresh = summarise(after.withColumn(name, period).join(touched, name, "left_semi"))
+        kept = totals.current().join(touched, name, "left_anti")
+        totals.commit(kept.unionByName(fresh), batch_id=batch_id, stream=_stream_id(batch))
+
+    run_available(stream.writeStream.foreachBatch(sink), checkpoint)
+    return totals.current()
+
+
 def stream_orders_to_silver(
     stream: DataFrame, customers: DataFrame, store: TableStore, checkpoint: str
 ) -> DataFrame:
@@ -73,57 +111,25 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def _daily_totals(orders_latest: DataFrame, rates: DataFrame) -> DataFrame:
-    """Day totals over latest raw order rows, read with the silver order rules."""
-    clean = orders_latest.select(
-        F.to_date(parse_timestamp("order_date")).alias("order_date_key"),
-        null_below(parse_money("total_amount")).alias("order_total"),
-        F.col("currency"),
-    )
-    dated = with_rate(clean.where(F.col("order_date_key").isNotNull()), rates, "currency", "_rate")
-    return dated.groupBy("order_date_key").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("order_total") * F.col("_rate")).cast("decimal(38,6)").alias("order_total_usd"),
-    )
+def _order_totals(period: str, rates: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Orders and USD totals per ``period`` over latest raw order rows, read with the silver order rules."""
 
+    def summarise(orders: DataFrame) -> DataFrame:
+        clean = orders.select(period, null_below(parse_money("total_amount")).alias("order_total"), "currency")
+        return with_rate(clean, rates, "currency", "_rate").groupBy(period).agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(F.col("order_total") * F.col("_rate")).cast("decimal(38,6)").alias("order_total_usd"),
+        )
 
-def stream_daily_order_totals(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    """Per-day order counts and USD totals, each order on its latest version's day.
+    return summarise
 
-    A batch re-ranks only the orders it touches; the days those orders leave or
-    enter are recomputed from the latest rows, every other day is carried over.
-    """
-    spark = stream.sparkSession
-    rates = exchange_rates(spark)
-    orders = _state(store, "daily_orders_latest", FEEDS["orders"].raw_schema)
-    totals = _state(store, "daily_order_totals", DAILY_SCHEMA)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(totals, batch_id):
-            return
-        rows = batch.where(F.col("order_id").isNotNull())
-        before = orders.current()
-        if not _already_done(orders, batch_id):
-            high = rows.agg(F.max("ingestion_ts")).first()[0]
-            orders.commit(upsert_latest(before, rows, "order_id", winner_order("orders")), high, batch_id)
-        after = orders.current()
-        keys = rows.select("order_id").distinct()
-        day = F.to_date(parse_timestamp("order_date")).alias("order_date_key")
-        touched = (
-            before.join(keys, "order_id", "left_semi").select(day)
-            .unionByName(after.join(keys, "order_id", "left_semi").select(day))
-            .where(F.col("order_date_key").isNotNull())
-            .distinct()
-        )
-        affected_orders = after.withColumn("_day", F.to_date(parse_timestamp("order_date"))).join(
-            touched.withColumnRenamed("order_date_key", "_day"), "_day", "left_semi"
-        ).drop("_day")
-        fresh = _daily_totals(affected_orders, rates)
-        kept = totals.current().join(touched, "order_date_key", "left_anti")
-        totals.commit(kept.unionByName(fresh), batch_id=batch_id)
-
-    run_available(stream.writeStream.foreachBatch(sink), checkpoint)
-    return totals.current()
+def stream_daily_order_totals(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
+    """Per-day order counts and USD totals, each order on its latest version's day."""
+    latest = _state(store, "daily_orders_latest", FEEDS["orders"].raw_schema)
+    totals = _state(store, "daily_order_totals", DAILY_SCHEMA)
+    day = F.to_date(parse_timestamp("order_date"))
+    return _keep_totals(stream, checkpoint, "orders", latest, totals, day, _order_totals("order_date_key", exchange_rates(stream.sparkSession)))
 
 
 HOURLY_SCHEMA = T.StructType(
@@ -138,45 +144,19 @@ HOURLY_SCHEMA = T.StructType(
 
 def stream_payment_outcomes_hourly(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Attempts, successes and failures per payment hour, each payment counted in its latest version."""
-    payments = _state(store, "hourly_payments_latest", FEEDS["payments"].raw_schema)
+    latest = _state(store, "hourly_payments_latest", FEEDS["payments"].raw_schema)
     hourly = _state(store, "payment_outcomes_hourly", HOURLY_SCHEMA)
-    hour_of = F.date_trunc("hour", parse_timestamp("payment_date")).cast("timestamp_ntz")
+    hour = F.date_trunc("hour", parse_timestamp("payment_date")).cast("timestamp_ntz")
 
-    def summarise(latest: DataFrame) -> DataFrame:
+    def summarise(payments: DataFrame) -> DataFrame:
         status = F.upper(F.trim(F.col("payment_status")))
-        return (
-            latest.withColumn("payment_hour", hour_of)
-            .where(F.col("payment_hour").isNotNull())
-            .groupBy("payment_hour")
-            .agg(
-                F.count(F.lit(1)).alias("attempts"),
-                F.count_if(F.coalesce(status == "SUCCESS", F.lit(False))).alias("successful"),
-                F.count_if(F.coalesce(status == "FAILED", F.lit(False))).alias("failed"),
-            )
+        return payments.groupBy("payment_hour").agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(F.coalesce(status == "SUCCESS", F.lit(False))).alias("successful"),
+            F.count_if(F.coalesce(status == "FAILED", F.lit(False))).alias("failed"),
         )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(hourly, batch_id):
-            return
-        rows = batch.where(F.col("payment_id").isNotNull())
-        before = payments.current()
-        if not _already_done(payments, batch_id):
-            high = rows.agg(F.max("ingestion_ts")).first()[0]
-            payments.commit(upsert_latest(before, rows, "payment_id", winner_order("payments")), high, batch_id)
-        after = payments.current()
-        keys = rows.select("payment_id").distinct()
-        touched = (
-            before.join(keys, "payment_id", "left_semi").select(hour_of.alias("payment_hour"))
-            .unionByName(after.join(keys, "payment_id", "left_semi").select(hour_of.alias("payment_hour")))
-            .where(F.col("payment_hour").isNotNull())
-            .distinct()
-        )
-        affected = after.withColumn("_h", hour_of).join(touched.withColumnRenamed("payment_hour", "_h"), "_h", "left_semi").drop("_h")
-        kept = hourly.current().join(touched, "payment_hour", "left_anti")
-        hourly.commit(kept.unionByName(summarise(affected)), batch_id=batch_id)
-
-    run_available(stream.writeStream.foreachBatch(sink), checkpoint)
-    return hourly.current()
+    return _keep_totals(stream, checkpoint, "payments", latest, hourly, hour, summarise)
 
 
 OPEN_STATUSES = ("IN_TRANSIT", "PENDING")
@@ -244,34 +224,26 @@ def monitor_rows(feed_name: str, stream: DataFrame) -> DataFrame:
 def stream_ingest_monitor(streams: dict[str, DataFrame], store: TableStore, checkpoint: str) -> DataFrame:
     """Rows, NULL keys and late rows per feed and UTC load hour, kept current from the streams.
 
-    Each feed runs as its own query with its own watermark on the load time, so a
-    feed whose loads lag behind another's never has its rows judged late by the
-    other feed's progress.  Finished hours leave the aggregation state; each
-    micro-batch upserts the hours it changed into the feed's monitor table.
+    Each micro-batch is counted by load hour and added to the hours stored so far, so a
+    load counts however late or out of order it arrives.
     """
+    keys = ["feed", "load_hour"]
     parts = []
     for name, s in streams.items():
-        agg = (
-            monitor_rows(name, s)
-            .withWatermark("ingestion_ts", "2 hours")
-            .groupBy("feed", F.window("ingestion_ts", "1 hour").alias("_w"))
-            .agg(
-                F.count(F.lit(1)).alias("rows_loaded"),
-                F.count_if(F.col("_null_key")).alias("null_keys"),
-                F.count_if(F.col("_late")).alias("late_rows"),
-            )
-            .select("feed", F.col("_w.start").alias("load_hour"), "rows_loaded", "null_keys", "late_rows")
-        )
         table = _state(store, f"ingest_monitor_{name}", MONITOR_SCHEMA)
 
         def sink(batch: DataFrame, batch_id: int, table=table) -> None:
-            if _already_done(table, batch_id):
+            if _already_done(table, batch, batch_id):
                 return
-            keys = ["feed", "load_hour"]
-            kept = table.current().join(batch.select(*keys), keys, "left_anti")
-            table.commit(kept.unionByName(batch), batch_id=batch_id)
+            counted = batch.groupBy("feed", F.timestamp_seconds(F.floor(F.unix_timestamp("ingestion_ts") / 3600) * 3600).alias("load_hour")).agg(
+                F.count(F.lit(1)).alias("rows_loaded"),
+                F.count_if(F.col("_null_key")).alias("null_keys"),
+                F.count_if(F.col("_late")).alias("late_rows"),
+            )
+            both = table.current().unionByName(counted).groupBy(*keys)
+            table.commit(both.agg(*(F.sum(c).alias(c) for c in ("rows_loaded", "null_keys", "late_rows"))), batch_id=batch_id, stream=_stream_id(batch))
 
-        run_available(agg.writeStream.outputMode("update").foreachBatch(sink), os.path.join(checkpoint, name))
+        run_available(monitor_rows(name, s).writeStream.foreachBatch(sink), os.path.join(checkpoint, name))
         parts.append(table.current())
     out = parts[0]
     for p in parts[1:]:
@@ -279,37 +251,16 @@ def stream_ingest_monitor(streams: dict[str, DataFrame], store: TableStore, chec
     return out
 
 
-def stream_order_event_windows(stream: DataFrame, sink_path: str, checkpoint: str, lateness: str = "1 day") -> DataFrame:
-    """Orders and USD order totals per hour of order time; rows later than ``lateness`` are dropped.
-
-    The watermark trails the latest order time seen by ``lateness``; an hour is
-    written once the watermark passes its end, and rows for hours already written
-    are ignored.  Output goes to a Parquet file sink, exactly once via the checkpoint.
-    """
-    spark = stream.sparkSession
-    rates = exchange_rates(spark)
-    rows = stream.where(F.col("order_id").isNotNull()).select(
-        parse_timestamp("order_date").cast("timestamp").alias("order_time"),
-        parse_money("total_amount").alias("_total"),
-        F.upper(F.trim(F.col("currency"))).alias("_ccy"),
-    ).where(F.col("order_time").isNotNull())
-    priced = rows.join(
-        F.broadcast(rates.select(F.col("currency").alias("_ccy"), F.col("usd_conversion_rate").alias("_rate"))), "_ccy", "left"
-    )
-    agg = (
-        priced.withWatermark("order_time", lateness)
-        .groupBy(F.window("order_time", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum(F.when(F.col("_total") >= 0, F.col("_total") * F.col("_rate"))).cast("decimal(38,6)").alias("order_total_usd"),
-        )
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "order_total_usd")
-    )
-    run_available(agg.writeStream.outputMode("append").format("parquet").option("path", sink_path), checkpoint)
-    return spark.read.parquet(sink_path)
+WINDOW_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()), *DAILY_SCHEMA[1:]])
 
 
-INGEST_LOG_SCHEMA = "feed string, batch_id long, files long, rows long"
+def stream_order_event_windows(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
+    """Orders and USD order totals per hour of order time, each order once, in its latest version, however late it comes."""
+    latest = _state(store, "window_orders_latest", FEEDS["orders"].raw_schema)
+    totals = _state(store, "order_event_windows", WINDOW_SCHEMA)
+    hour = F.date_trunc("hour", parse_timestamp("order_date")).cast("timestamp_ntz")
+    found = _keep_totals(stream, checkpoint, "orders", latest, totals, hour, _order_totals("window_start", exchange_rates(stream.sparkSession)))
+    return found.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "orders", "order_total_usd")
 
 
 def stream_csv_to_bronze(spark: SparkSession, folder: str, store: TableStore, checkpoint_root: str) -> DataFrame:
@@ -317,7 +268,7 @@ def stream_csv_to_bronze(spark: SparkSession, folder: str, store: TableStore, ch
 
     One file stream per feed (routed by file name) tracks the files it has read in
     its checkpoint.  A batch's rows are written to the feed's table under the
-    batch id, so a batch replayed after a restart overwrites its own rows instead
+    stream's and the batch's id, so a batch replayed after a restart overwrites its own rows instead
     of adding them again.  Returns files and rows ingested per feed.
     """
     for name, feed in FEEDS.items():
@@ -325,6 +276,7 @@ def stream_csv_to_bronze(spark: SparkSession, folder: str, store: TableStore, ch
             spark.readStream.schema(feed.file_schema)
             .options(**csv_reader_options())
             .option("pathGlobFilter", feed_glob(feed))
+            .option("maxFileAge", "36500d")  # a file counts however old its modification time is
             .csv(folder)
             .withColumn("_file", F.input_file_name())
         )
@@ -333,12 +285,12 @@ def stream_csv_to_bronze(spark: SparkSession, folder: str, store: TableStore, ch
 
         def sink(batch: DataFrame, batch_id: int, feed=feed, table_path=table_path, log_path=log_path) -> None:
             load_ts = datetime.datetime.now(datetime.timezone.utc)
-            rows = stamp_load(batch, load_ts).withColumn("load_batch", F.lit(batch_id).cast("long")).cache()
+            rows = stamp_load(batch, load_ts).withColumn("load_batch", F.lit(f"{_stream_id(batch)}-{batch_id}")).cache()
             rows.drop("_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "load_batch"
             ).parquet(table_path)
             stats = rows.agg(F.count_distinct("_file").alias("files"), F.count(F.lit(1)).alias("rows")).select(
-                F.lit(feed.name).alias("feed"), F.lit(batch_id).cast("long").alias("batch_id"), "files", "rows"
+                F.lit(feed.name).alias("feed"), F.lit(f"{_stream_id(batch)}-{batch_id}").alias("batch_id"), "files", "rows"
             )
             stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path)
             rows.unpersist()
