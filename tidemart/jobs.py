@@ -152,6 +152,17 @@ def product_discounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_discounting(mart_frames(spark, data_dir)["product_performance"], exchange_rates(spark))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return reports.products_bought_together(gold_frames(spark, data_dir)["fact_order_items"])
+
+
+def sales_by_price_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each product in each period of its list price."""
+    prices = history.product_price_history(read_raw_tables(spark, data_dir)["products"])
+    return reports.sales_by_price_period(prices, gold_frames(spark, data_dir)["fact_order_items"])
+
+
 def orders_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact orders per original currency."""
     return reports.orders_by_currency(gold_frames(spark, data_dir)["fact_orders"])

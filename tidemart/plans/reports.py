@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.functions.dates import utc_wall_clock
 from tidemart.functions.measures import count_true, percent
 from tidemart.operators.currency import with_rate
 
@@ -136,3 +137,53 @@ def payment_attempt_sequences(payments: DataFrame) -> DataFrame:
             "success_method",
         )
     )
+
+
+def products_bought_together(fact_order_items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance would have it (lift).
+
+    A product counts once per order. Pairs are made within an order only, so the work
+    follows the sizes of orders and not how often a product sells.
+    """
+    bought = fact_order_items.select("order_id", "product_id").distinct()
+    orders = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    total = bought.agg(F.count_distinct("order_id").alias("_total"))
+    other = bought.withColumnRenamed("product_id", "product_b")
+    together = (
+        bought.withColumnRenamed("product_id", "product_a").join(other, "order_id").where("product_a < product_b")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    a, b = orders.toDF("product_a", "orders_a"), orders.toDF("product_b", "orders_b")
+    lift = F.col("orders_together").cast("double") * F.col("_total") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.join(a, "product_a").join(b, "product_b").crossJoin(F.broadcast(total)).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
+    )
+
+
+def sales_by_price_period(price_history: DataFrame, fact_order_items: DataFrame) -> DataFrame:
+    """Lines, units, revenue and discount of each product in each period of its list price.
+
+    A line belongs to the period in force when it was ordered, or to the first one if it
+    was ordered before; lines without an order time are left out, periods without lines stay.
+    """
+    periods = price_history.select(
+        "product_id", "period", "price", utc_wall_clock("valid_from").alias("_from"), utc_wall_clock("valid_to").alias("_to")
+    )
+    lines = fact_order_items.where(F.col("order_date").isNotNull()).select(
+        "product_id", "order_date", "quantity", "actual_price_original", "revenue_usd"
+    )
+    within = ((F.col("period") == 1) | (F.col("_from") <= F.col("order_date"))) & (F.col("_to").isNull() | (F.col("order_date") < F.col("_to")))
+    listed = F.sum(F.col("price") * F.col("quantity")).cast("double")
+    saved = F.sum((F.col("price") - F.col("actual_price_original")) * F.col("quantity")).cast("double")
+    sold = lines.join(periods, "product_id").where(within).groupBy("product_id", "period").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.sum("quantity").cast("bigint").alias("units_sold"),
+        F.sum("revenue_usd").cast("decimal(38,6)").alias("revenue_usd"),
+        (saved * 100 / F.nullif(listed, F.lit(0.0))).alias("discount_percentage"),
+    )
+    return price_history.join(sold, ["product_id", "period"], "left").select(
+        "product_id", "period", "price", "currency", "valid_from", "valid_to",
+        F.coalesce("order_lines", F.lit(0)).cast("bigint").alias("order_lines"),
+        F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
+        "revenue_usd", "discount_percentage",
+    )
