@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.operators.sketches import frequent_items
 
 # log2 of the HLL sketch's register count: 2^14 registers give a relative standard
 # error near 0.8%, so a 5% bound holds at about six standard errors.  Small days
@@ -50,19 +49,19 @@ def approx_delivery_percentiles(fact_shipments: DataFrame, accuracy: int = QUANT
 
 
 def approx_heavy_products(
-    fact_order_items: DataFrame, min_share: float = 0.01, exclude_below: float = 0.005, capacity: int = 1000
+    fact_order_items: DataFrame, min_share: float = 0.01, exclude_below: float = 0.005, capacity: int = 10_000
 ) -> DataFrame:
     """Products on at least ``min_share`` of the lines, with estimated line counts.
 
-    One pass of per-task Misra-Gries summaries with ``capacity`` counters: estimates
-    are low by at most n/(capacity+1), so every product at ``min_share`` or above
-    clears the reporting cut halfway between the two shares and none below
-    ``exclude_below`` reaches it.
+    One frequent-items sketch of ``capacity`` counters is filled per task and merged.  Its
+    error is a few times n/capacity, so every product at ``min_share`` or above clears the
+    reporting cut halfway between the two shares and none below ``exclude_below`` reaches it.
     """
     cut = (min_share + exclude_below) / 2
-    c = frequent_items(fact_order_items, "product_id", capacity)
-    return c.where(F.col("est") >= F.col("n") * F.lit(cut)).select(
-        F.col("value").alias("product_id"), F.col("est").cast("double").alias("est_lines")
+    most = int(1 / exclude_below)  # no more products can have that share
+    found = fact_order_items.agg(F.expr(f"approx_top_k(product_id, {most}, {capacity})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select(F.inline("top"), "n").where(F.col("count") >= F.col("n") * F.lit(cut)).select(
+        F.col("item").alias("product_id"), F.col("count").cast("double").alias("est_lines")
     )
 
 

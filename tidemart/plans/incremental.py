@@ -112,6 +112,10 @@ def changed_partitions(new: DataFrame, stored: DataFrame | None, part_col: str)
     return [r[0] for r in diff.select(F.coalesce(s_new[part_col], s_old[part_col])).collect()]
 
 
+#: A month's lines are dealt to so many tasks, each of which writes a file.
+FILES_PER_MONTH = 8
+
+
 def write_fact_by_month(fact_order_items: DataFrame, store: TableStore) -> DataFrame:
     """Store the line fact partitioned by order month, rewriting only months that changed.
 
@@ -121,8 +125,8 @@ def write_fact_by_month(fact_order_items: DataFrame, store: TableStore) -> DataF
     """
     fact = fact_order_items.drop("gold_load_timestamp").withColumn("order_month", F.trunc("order_date_key", "month"))
     path = store.path("gold", "fact_order_items_by_month")
-    exists = store.exists("gold", "fact_order_items_by_month")
-    stored = store.spark.read.parquet(path) if exists else None
+    exists = store.folder_exists("gold", "fact_order_items_by_month")
+    stored = store.spark.read.schema(fact.schema).parquet(path) if exists else None
     months = changed_partitions(fact, stored, "order_month")
     if months:
         has_null = any(m is None for m in months)
@@ -132,13 +136,18 @@ def write_fact_by_month(fact_order_items: DataFrame, store: TableStore) -> DataF
             cond = cond | F.col("order_month").isNull()
         (
             fact.where(cond)
-            .repartition("order_month")
+            .repartition("order_month", F.pmod(F.xxhash64("order_item_id"), F.lit(FILES_PER_MONTH)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("order_month")
             .parquet(path)
         )
-    result = store.spark.read.parquet(path)
+        # A month without rows writes nothing above, so its old files are overwritten by an empty one.
+        left = {r.order_month for r in fact.where(cond).select("order_month").distinct().collect()}
+        for month in set(months) - left:
+            folder = os.path.join(path, f"order_month={month or '__HIVE_DEFAULT_PARTITION__'}")
+            fact.drop("order_month").limit(0).write.mode("overwrite").parquet(folder)
+    result = store.spark.read.schema(fact.schema).parquet(path)
     return result.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("revenue_usd").cast("decimal(38,6)").alias("revenue_usd")
     )
