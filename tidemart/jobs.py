@@ -346,7 +346,7 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_cutoffs(spark: SparkSession, raw: DataFrame, runs: int) -> list:
     """Load times splitting the feed's loads into ``runs`` consecutive runs (a few values)."""
     probs = [i / runs for i in range(1, runs)]
-    return list(raw.agg(F.percentile_approx("ingestion_ts", probs, 10000)).first()[0]) + [None]
+    return [*(raw.agg(F.percentile_approx("ingestion_ts", probs, 10000)).first()[0] or []), None]
 
 
 def incremental_orders_merge(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:

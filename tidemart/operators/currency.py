@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 RATE_TYPE = "decimal(5,4)"
 
-# USD value of one unit of each currency, as published by the finance team.
+# USD value of one unit of each currency, fixed for all dates.
 USD_RATES: tuple[tuple[str, str], ...] = (
     ("USD", "1.0000"),
     ("EUR", "1.0850"),

@@ -48,12 +48,6 @@ def flag_orphans(
     return joined.withColumn(flag, F.col(marker).isNull()).drop(marker, salt, salt + "_p")
 
 
-def has_parent(child: DataFrame, parent: DataFrame, foreign_key: str, parent_key: str) -> DataFrame:
-    """Child rows whose foreign key names a parent (a semi join)."""
-    keys = parent.select(F.col(parent_key).alias(foreign_key))
-    return child.join(keys, foreign_key, "left_semi")
-
-
 def quality_gate(df: DataFrame, flags: list[str]) -> DataFrame:
     """Rows whose named boolean flags are all false."""
     ok = None

@@ -14,10 +14,12 @@ import datetime
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemart.operators.dedup import keep_latest
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -83,13 +85,6 @@ class VersionedState:
         return self.spark.read.schema(self.schema).parquet(path)
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first under ``order`` (descending orders, ties broken by every column)."""
-    tie = [F.col(c).desc_nulls_last() for c in df.columns if c != key]
-    w = Window.partitionBy(key).orderBy(*order, *tie)
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-
-
 def upsert_latest(current: DataFrame, incoming: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Merge ``incoming`` rows into ``current`` so each key keeps its winning row.
 
@@ -99,4 +94,4 @@ def upsert_latest(current: DataFrame, incoming: DataFrame, key: str, order: Sequ
     changed_keys = incoming.select(key).distinct()
     untouched = current.join(changed_keys, key, "left_anti")
     contenders = current.join(changed_keys, key, "left_semi").unionByName(incoming)
-    return untouched.unionByName(latest_per_key(contenders, key, order))
+    return untouched.unionByName(keep_latest(contenders, key, order))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,8 +75,3 @@ def revenue_from_sample(sampled_lines: DataFrame, fraction: float) -> DataFrame:
 def sampled_revenue_estimate(fact_order_items: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """USD revenue per category estimated from a Bernoulli sample of lines (each kept independently)."""
     return revenue_from_sample(fact_order_items.sample(withReplacement=False, fraction=fraction, seed=seed), fraction)
-
-
-def sample_error_bound(lines: int, fraction: float) -> float:
-    """Rough relative standard error of a Bernoulli-sample total over ``lines`` lines."""
-    return math.sqrt((1 - fraction) / (fraction * max(lines, 1)))
