@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -168,26 +170,34 @@ def test_nearest_equal_brute_force(spark, monkeypatch):
     assert len(got) == 100 and hits >= 95
 
 
-def test_language_model_sums_to_one_and_learns():
+def naive_scores(texts, learned):
+    """Scores by a model whose counts are kept in one place; a learned token doesn't count for itself."""
+    split = [[*(t or "").lower().split(), None] for t in texts]
+    times = Counter(tuple(s[i : i + n]) for s, x in zip(split, learned) if x for n in (1, 2, 3) for i in range(len(s) - n + 1))
+    total, distinct = sum(v for k, v in times.items() if len(k) == 1), sum(len(k) == 1 for k in times)
+
+    def chance(words, own):
+        if len(words) == 1:
+            return (times[words] + 1) / (total + distinct + 1)
+        prior = (language_model.PAIR_PRIOR, language_model.TRIPLE_PRIOR)[len(words) - 2]
+        return (times[words] - own + prior * chance(words[1:], own)) / (times[words[:-1]] - own + prior)
+
+    scores = [sum(math.log10(chance(tuple(s[max(0, i - 2) : i + 1]), x)) for i in range(len(s))) for s, x in zip(split, learned)]
+    return scores, chance, {k[0] for k in times if len(k) == 1}
+
+
+@pytest.mark.parametrize("held", [1_000_000, 50])
+def test_language_model_keeps_every_ngram(documents, monkeypatch, held):
+    monkeypatch.setattr(language_model, "HELD_TOKENS", held)
     rng = random.Random(6)
-    texts = pa.array([" ".join(itertools.chain.from_iterable((w, w + "x") for w in rng.choices(WORDS[:6], k=20))) for _ in range(80)])
-    found, lengths = language_model.tokens(texts)
-    words, counts = np.unique(found.view(np.int64), return_counts=True)
-    places = np.searchsorted(words, found.view(np.int64))
-    one, two = language_model._contexts(places, lengths)
-    pairs, pair_times = np.unique((one * len(words) + places)[one >= 0], return_counts=True)
-    pairs, pair_times = pairs[pair_times > 5], pair_times[pair_times > 5]
-    state = language_model._find(pairs, two * len(words) + one)
-    full = (two >= 0) & (state >= 0)
-    triples, triple_times = np.unique((state * len(words) + places)[full], return_counts=True)
-    total = len(found)
-    model = language_model.build(words, counts, pairs, pair_times, triples, triple_times, total, len(words))
-    own = (counts + 1) / (total + len(words) + 1)
-    for a, b in ((0, 1), (3, 2), (5, 5)):
-        chance = [10 ** model.gain(np.array([a, b, w]), np.array([3]))[2] * own[w] for w in range(len(words))]
-        unknown = 10 ** model.gain(np.array([a, b, -1]), np.array([3]))[2] / (total + len(words) + 1)
-        assert sum(chance) + unknown == pytest.approx(1, abs=1e-6)
-    assert model.gain(places, lengths).sum() > 0
+    texts = [None, "", "ka", *(" ".join(itertools.chain.from_iterable((w, w + "x") for w in rng.choices(WORDS, k=20))) for _ in range(80)), "rare pair seen", "rare pair seen"]
+    learned = [i % 7 != 2 for i in range(len(texts) - 1)] + [False]
+    expected, chance, words = naive_scores(texts, learned)
+    rows = language_model.score(documents(texts), F.col("doc_id").isin([i for i, x in enumerate(learned) if x])).orderBy("doc_id").collect()
+    assert [r.score for r in rows] == pytest.approx(expected)
+    assert rows[-1].score > rows[-1].base_score and sum(r.score - r.base_score for r in rows) > 0
+    for context in (("kan", "kanx"), ("kanx", "los"), ("rare", "pair"), ("new", "words")):
+        assert sum(chance((*context, w), 0) for w in [*words, "unknown"]) == pytest.approx(1)
 
 
 def test_classifiers_on_held_out_rows():

@@ -1,217 +1,183 @@
-"""Scores texts with a trigram language model held as a weighted backoff automaton.
-
-Words and n-grams that make up at least a fixed share of all training tokens are states and
-arcs of the automaton, so its size is bounded whatever the corpus: no more than one over
-the share can be that frequent. Where a state has no arc for the next word, its failure arc
-leads to the shorter context and costs a weight that keeps probabilities summing to one;
-the empty context gives every word its smoothed frequency. Rare words, which the automaton
-does not hold, get theirs from the table of all counts by a join.
+"""Scores texts with a trigram language model of the whole corpus.
+
+Every word, pair and triple of the training texts counts, however rare it is. No machine
+holds all counts: each batch of texts sends its distinct n-grams to the parts that own
+them, by ranges of their codes; a part adds up the counts of all batches and sends each
+batch those of its n-grams; the batch then scores its texts. A batch names an n-gram
+once, so a frequent one is no more work for its part than a rare one.
+
+The chance of a word after its context is that of the shorter context, moved towards what
+followed the context in the training texts, the more the oftener the context was seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.text_batches import slices, word_hashes
+from tidemart.llm.text_batches import mix, slices, word_hashes
 
-#: Share of all training tokens from which a word, or an n-gram, belongs to the automaton.
-WORD_SHARE = 5e-7
-NGRAM_SHARE = 1e-6
-DISCOUNT = 0.5
-#: Tokens that a task counts before it sends its sums.
-HELD_TOKENS = 4_000_000
+#: So many sightings of a context weigh as much as all that the shorter context tells.
+PAIR_PRIOR = 100.0
+TRIPLE_PRIOR = 20.0
+#: Tokens that are counted and scored together.
+HELD_TOKENS = 2_000_000
+#: Tokens of the corpus for each part of the counts, and the least number of parts as a power of two.
+PART_TOKENS = 1_000_000
+LEAST_PART_BITS = 6
 #: Stands for the end of a text.
-END = np.uint64(0x0123456789ABCDEF)
+END = np.uint64(0x23456789ABCDEF)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+#: Codes keep 56 bits: of several billion n-grams, one in ten million or so shares its code with another.
+_SPARE = np.uint64(8)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all texts' words, an end after each text, and the number of tokens of each."""
     words, counts = word_hashes(texts)
-    return np.insert(words, np.cumsum(counts), END), counts + 1
+    return np.insert(words >> _SPARE, np.cumsum(counts), END), counts + 1
 
 
-def _sums(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], least: float) -> DataFrame:
-    """(code, times) of what `keys` makes of the tokens; sums below the share `least` of what a task holds are left out."""
+def ngrams(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """56-bit codes of the words, of the pairs and of the triples that end at each token; 0 where the text begins too late for one."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+    pairs = np.where(place >= 1, mix(np.roll(words, 1) * _STEP + words), np.uint64(0))
+    triples = np.where(place >= 2, mix(np.roll(pairs, 1) * _STEP + words), np.uint64(0))
+    return words, pairs >> _SPARE, triples >> _SPARE
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def send() -> pa.RecordBatch:
-            codes, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times > least * size
-            return pa.RecordBatch.from_arrays([pa.array(codes[often].astype(np.int64)), pa.array(times[often].astype(np.int64))], ["code", "times"])
-
-        for batch in slices(batches):
-            found, counts = tokens(batch.column(0))
-            held.append(keys(found, counts))
-            size += len(found)
-            if size >= HELD_TOKENS:
-                yield send()
-                held, size = [], 0
-        if held:
-            yield send()
-
-    return texts.mapInArrow(run, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value lies in sorted keys; -1 for those that aren't there."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def _contexts(places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the words one and two before each token, -1 before the start of its text."""
-    starts = np.cumsum(counts) - counts
-    one = np.concatenate([[-1], places[:-1]])
-    one[starts] = -1
-    two = np.concatenate([[-1], one[:-1]])
-    two[starts] = -1
-    return one, two
-
-
-@dataclass(frozen=True)
-class Automaton:
-    """Arcs and failure weights as log10 of what they change against a word's own frequency."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    pairs: np.ndarray
-    pair_gain: np.ndarray
-    word_failure: np.ndarray
-    triples: np.ndarray
-    triple_gain: np.ndarray
-    pair_failure: np.ndarray
-
-    def gain(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each token, what its context adds to the log10 of its own frequency; states are followed from left to right."""
-        one, two = _contexts(places, counts)
-        size = len(self.words)
-        state = np.where((one >= 0) & (two >= 0), _find(self.pairs, two * size + one), -1)
-        arc = np.where((state >= 0) & (places >= 0), _find(self.triples, state * size + places), -1)
-        short = np.where((one >= 0) & (places >= 0), _find(self.pairs, one * size + places), -1)
-        total = np.where(short >= 0, self._at(self.pair_gain, short), np.where(one >= 0, self._at(self.word_failure, one), 0.0))
-        return np.where(arc >= 0, self._at(self.triple_gain, arc), total + np.where(state >= 0, self._at(self.pair_failure, state), 0.0))
-
-    @staticmethod
-    def _at(values: np.ndarray, where: np.ndarray) -> np.ndarray:
-        return values[where] if len(values) else np.zeros(len(where))
-
-
-def _weights(context: np.ndarray, times: np.ndarray, seen: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of the arcs, and of each context the factor for words without one.
-
-    `context` says from which of the contexts, seen so often, each arc starts; `shorter` is what the shorter context gives its word.
+
+def chances(seen: tuple[np.ndarray, np.ndarray, np.ndarray], counts: np.ndarray, own: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's chance by its own frequency, and after the two words before it.
+
+    `seen` says how often the word, pair and triple that end at the token occur in the training texts. Where `own` is 1,
+    the token itself is one of these occurrences, and what follows its context is counted without it.
     """
-    total = np.maximum(seen, np.bincount(context, times, len(seen)))
-    chance = (times - DISCOUNT) / total[context]
-    left = 1 - np.bincount(context, chance, len(seen))
-    rest = 1 - np.bincount(context, shorter, len(seen))
-    return chance, np.maximum(left, 1e-9) / np.maximum(rest, 1e-9)
-
-
-def build(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_times: np.ndarray, triples: np.ndarray, triple_times: np.ndarray, total: int, distinct: int) -> Automaton:
-    """The automaton of sorted words and of n-grams over their places, from `total` tokens of `distinct` kinds."""
-    size = len(words)
-    own = (counts + 1) / (total + distinct + 1)
-    first, last = np.divmod(pairs, max(size, 1))
-    pair_chance, word_failure = _weights(first, pair_times, counts.astype(float), own[last])
-    start, word = np.divmod(triples, max(size, 1))
-    short = _find(pairs, last[start] * size + word) if len(triples) else triples
-    lower = np.where(short >= 0, pair_chance[short], word_failure[last[start]] * own[word]) if len(triples) else np.zeros(0)
-    chance, pair_failure = _weights(start, triple_times, pair_times.astype(float), lower)
-    return Automaton(
-        words, counts, pairs, np.log10(pair_chance / own[last]), np.log10(word_failure), triples, np.log10(chance / own[word]), np.log10(pair_failure)
-    )
-
-
-def _sorted(table: DataFrame, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.toPandas()
-    codes, times = rows["code"].to_numpy(np.int64).astype(kind), rows["times"].to_numpy(np.int64)
-    order = np.argsort(codes)
-    return codes[order], times[order]
-
-
-def _train(texts: DataFrame) -> tuple[DataFrame, int, int, Automaton]:
-    """The table of all token counts, its total and number of rows, and the automaton."""
-    table = _sums(texts, lambda found, _: found.view(np.int64), 0).checkpoint()
-    total, distinct = (x or 0 for x in table.agg(F.sum("times"), F.count("*")).first())
-    words, counts = _sorted(table.where(F.col("times") >= max(WORD_SHARE * total, 1)))
-    size = len(words)
-    often = max(NGRAM_SHARE * total, 2)
-
-    def pair_keys(found: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        places = _find(words, found.view(np.int64))
-        one, _ = _contexts(places, lengths)
-        return (one * size + places)[(one >= 0) & (places >= 0)]
-
-    pairs, pair_times = _sorted(_sums(texts, pair_keys, NGRAM_SHARE / 4).where(F.col("times") >= often))
-
-    def triple_keys(found: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        places = _find(words, found.view(np.int64))
-        one, two = _contexts(places, lengths)
-        state = np.where((one >= 0) & (two >= 0), _find(pairs, two * size + one), -1)
-        return (state * size + places)[(state >= 0) & (places >= 0)]
-
-    triples, triple_times = _sorted(_sums(texts, triple_keys, NGRAM_SHARE / 4).where(F.col("times") >= often))
-    return table, total, distinct, build(words, counts, pairs, pair_times, triples, triple_times, total, distinct)
+    word, pair, triple = seen
+    place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
+    alone = (word + 1) / (total + distinct + 1)
+    after_one = np.where(place >= 1, (pair - own + PAIR_PRIOR * alone) / (np.roll(word, 1) - own + PAIR_PRIOR), alone)
+    return alone, np.where(place >= 2, (triple - own + TRIPLE_PRIOR * after_one) / (np.roll(pair, 1) - own + TRIPLE_PRIOR), after_one)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values, compressed with all their lowest bytes first, then all second ones and so on."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _distinct(codes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct 56-bit codes, and how many of each are learned."""
+    marked = np.sort(codes << np.uint64(1) | learned.astype(np.uint64))
+    codes = marked >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    return codes[first], np.add.reduceat(marked & np.uint64(1), first)
+
+
+def _held(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, words, number of tokens and whether to learn from them, of at least so many tokens at a time."""
+    held, size = [], 0
+
+    def joined() -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        ids, *rest = zip(*held)
+        return pa.concat_arrays(ids), *map(np.concatenate, rest)
+
+    for batch in slices(batches, 1):
+        words, counts = tokens(batch.column(1))
+        held.append((batch.column(0), words, counts, batch.column(2).to_numpy(zero_copy_only=False).astype(bool)))
+        size += len(words)
+        if size >= least:
+            yield joined()
+            held, size = [], 0
+    if held:
+        yield joined()
+
+
+def _sizes(texts: DataFrame) -> tuple[int, int, int]:
+    """The number of all tokens, of those to learn from, and of different ones among these."""
+    held = HELD_TOKENS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, counts, learns in _held(batches, held):
+            codes, times = _distinct(words, np.repeat(learns, counts))
+            every = np.zeros(len(codes), np.int64)
+            every[0] = len(words)
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (codes, times, every)], ["code", "times", "every"])
+
+    table = texts.mapInArrow(run, "code long, times long, every long").groupBy("code").agg(F.sum("times").alias("times"), F.sum("every").alias("every"))
+    return tuple(x or 0 for x in table.agg(F.sum("every"), F.sum("times"), F.count_if(F.col("times") > 0)).first())
 
 
 def score(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the rows of docs that meet `learns` and score all: id_col, `n_tokens`, `n_known` (tokens that occur in
-    training texts), `train_tokens`, `base_score` (log10 by smoothed word frequencies) and `score` (log10 by the automaton).
+    training texts), `train_tokens`, `base_score` (log10 by smoothed word frequencies) and `score` (log10 by the model).
 
-    Null and empty texts consist of their end alone. Each row gives one row; rows with one id are told apart by their texts.
+    Null and empty texts consist of their end alone. Each row gives one row.
     """
-    texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    training = docs.where(learns).select(F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    table, total, distinct, model = _train(training)
+    texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
+    every, total, distinct = _sizes(texts)
+    held = HELD_TOKENS
+    bits = max(LEAST_PART_BITS, int(np.ceil(np.log2(max(every / PART_TOKENS, 1)))))
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(56 - bits)
     kind = texts.schema["id"].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in slices(batches, 1):
-            found, counts = tokens(batch.column(1))
-            row = np.repeat(np.arange(len(counts)), counts)
-            places = _find(model.words, found.view(np.int64))
-            held = places >= 0
-            sums = lambda values: np.bincount(row, values, len(counts))
-            own = np.where(held, np.log10(model.counts[places] + 1.0), 0.0) if len(model.counts) else np.zeros(len(found))
-            # A text's own row carries a number of its own as code, so that such rows spread over all tasks.
-            rare, order = found[~held].view(np.int64), row[~held]
-            which = np.concatenate([np.arange(len(counts)), order])
-            empty = np.zeros(len(rare))
-            columns = [
-                batch.column(0).take(pa.array(which)), batch.column(2).take(pa.array(which)), pa.array(np.concatenate([batch.column(2).to_numpy(), rare])),
-                pa.array(which * 0 + (np.arange(len(which)) < len(counts))), pa.array(np.concatenate([counts, empty]).astype(np.int64)),
-                pa.array(np.concatenate([sums(held), empty]).astype(np.int64)), pa.array(np.concatenate([sums(own), empty])),
-                pa.array(np.concatenate([sums(model.gain(places, counts)), empty])),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "code", "texts", "n_tokens", "n_known", "own", "gain"])
-
-    parts = texts.withColumn("mark", F.xxhash64("text", "id")).mapInArrow(
-        run, f"id {kind}, mark long, code long, texts long, n_tokens long, n_known long, own double, gain double"
-    )
-    rare = (F.col("texts") == 0) & F.col("times").isNotNull()
-    joined = parts.join(table, "code", "left").select(
-        "id", "mark", "texts", "n_tokens", "gain", (F.col("n_known") + F.when(rare, 1).otherwise(0)).alias("n_known"),
-        (F.col("own") + F.when(rare, F.log10(F.col("times") + F.lit(1.0))).otherwise(0.0)).alias("own"),
-    )
-    names = ["n_tokens", "n_known", "own", "gain"]
-    sums = joined.groupBy("id", "mark").agg(F.sum("texts").alias("texts"), *(F.sum(n).alias(n) for n in names))
-    # Equal rows were summed together; each gets its share back.
-    rows = sums.select("id", F.explode(F.sequence(F.lit(1), F.col("texts"))), *((F.col(n) / F.col("texts")).alias(n) for n in names))
-    base = F.col("own") - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))
-    return rows.select(
-        F.col("id").alias(id_col), F.col("n_tokens").cast("long").alias("n_tokens"), F.col("n_known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"),
-    )
+    # A batch's own row has a negative part; it goes along with the counts.
+    names = ["part", "batch", "codes", "times", "words", "ids", "lengths", "learns"]
+    schema = f"part long, batch long, codes binary, times binary, words binary, ids array<{kind}>, lengths array<long>, learns array<boolean>"
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (ids, words, counts, learned) in enumerate(_held(batches, held)):
+            batch = (TaskContext.get().partitionId() << 32) + number
+            vocabulary, which, uses = np.unique(words, return_inverse=True, return_counts=True)
+            rank = np.empty(len(uses), np.int64)
+            rank[np.argsort(-uses, kind="stable")] = np.arange(len(uses))
+            whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([-1 - batch]), pa.array([batch]), pa.array([_pack(np.diff(vocabulary, prepend=np.uint64(0)))]), pa.array([_pack(uses)]), pa.array([_pack(rank[which])]), whole(ids), whole(pa.array(counts)), whole(pa.array(learned))], names
+            )
+            codes, times = _distinct(np.concatenate(ngrams(words, counts)), np.tile(np.repeat(learned, counts), 3))
+            cuts = [0, *np.searchsorted(codes, edges).tolist(), len(codes)]
+            parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            nothing = [pa.nulls(len(parts), t) for t in (pa.binary(), pa.list_(ids.type), pa.list_(pa.int64()), pa.list_(pa.bool_()))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _, _ in parts]), pa.array([batch] * len(parts)), pa.array([_pack(np.diff(codes[a:b], prepend=np.uint64(0))) for _, a, b in parts]),
+                 pa.array([_pack(times[a:b]) for _, a, b in parts]), *nothing], names,
+            )
+
+    def answer(asked: pa.Table) -> pa.Table:
+        if asked["part"][0].as_py() < 0:
+            return asked
+        codes = [np.cumsum(_unpack(x.as_py()), dtype=np.uint64) for x in asked["codes"]]
+        _, which = np.unique(np.concatenate(codes), return_inverse=True)
+        times = np.bincount(which, np.concatenate([_unpack(x.as_py()) for x in asked["times"]]))[which].astype(np.uint64)
+        answers = [_pack(x) for x in np.split(times, np.cumsum([len(x) for x in codes])[:-1])]
+        return asked.set_column(2, "codes", pa.nulls(len(asked), pa.binary())).set_column(3, "times", pa.array(answers, pa.binary()))
+
+    def judge(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("part")
+        own, *answers = rows.select(["codes", "times", "words"]).to_pylist()
+        ids, counts, learned = (rows[n][0].values for n in ("ids", "lengths", "learns"))
+        counts, learned = counts.to_numpy(), learned.to_numpy(zero_copy_only=False).astype(bool)
+        frequent = np.argsort(-_unpack(own["times"]).astype(np.int64), kind="stable")
+        words = np.cumsum(_unpack(own["codes"]), dtype=np.uint64)[frequent][_unpack(own["words"])]
+        codes, which = np.unique(np.concatenate(ngrams(words, counts)), return_inverse=True)
+        times = np.concatenate([_unpack(x["times"]) for x in answers]).astype(float)
+        if len(times) != len(codes):
+            raise RuntimeError("the texts came in another order when a task was repeated; store them before they are scored")
+        seen = tuple(times[which].reshape(3, -1))
+        row = np.repeat(np.arange(len(counts)), counts)
+        alone, after = chances(seen, counts, np.repeat(learned, counts), total, distinct)
+        sums = lambda values: np.bincount(row, values, len(counts))
+        columns = [ids, pa.array(counts), pa.array(sums(seen[0] > 0).astype(np.int64)), pa.array(np.full(len(counts), total)), pa.array(sums(np.log10(alone))), pa.array(sums(np.log10(after)))]
+        return pa.table(columns, ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    answered = texts.mapInArrow(ask, schema).groupBy("part").applyInArrow(answer, schema)
+    scored = answered.groupBy("batch").applyInArrow(judge, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumnRenamed("id", id_col)
