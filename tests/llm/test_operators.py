@@ -118,6 +118,11 @@ def test_disguised_personal_data_is_found_in_place():
     assert personal_data.find("we met at noon and saw a dot. one two three") == ([], [])
 
 
+def test_numbers_spelled_with_small_digits_are_found():
+    for text, kind in (("four" + " one" * 15, "card"), ("one dot one dot one dot one", "ip"), ("plus four four 20 7946 0958", "phone")):
+        assert personal_data.find(text) == ([], [(kind, 0, len(text))])
+
+
 def test_plain_personal_data_equals_the_patterns():
     rng = random.Random(4)
     for _ in range(5000):

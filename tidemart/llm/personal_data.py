@@ -147,7 +147,7 @@ def undisguise(text: str) -> list[Rewritten]:
         now = steps[-1].text
     low = now.lower()
     changes = []
-    if any(word in low for word in DIGIT_WORDS[5:]) or "zero" in low:
+    if any(word in low for word in DIGIT_WORDS):
         for row in SPELLED.finditer(now):
             parts = [*_TOKEN.finditer(now, row.start(), row.end())]
             changes += [(m.start(), after, _VALUES.get(m[0].lower(), m[0])) for m, after in zip(parts, [*(p.start() for p in parts[1:]), row.end()])]
