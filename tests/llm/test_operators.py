@@ -123,6 +123,17 @@ def test_numbers_spelled_with_small_digits_are_found():
         assert personal_data.find(text) == ([], [(kind, 0, len(text))])
 
 
+def test_each_disguise_of_dots_is_found():
+    # Made-up addresses.
+    for part, kind in (
+        ("john@example[.]com", "email"), ("john@example dot com", "email"), ("john dot smith at example dot com", "email"), ("john dot smith@example.com", "email"),
+        ("john@mail.example dot com", "email"), ("jane [@] example.com", "email"), ("jane at example.com", "email"), ("192[.]168[.]0[.]1", "ip"), ("192 dot 168 dot 0 dot 1", "ip"),
+    ):
+        for text in (part, f"Write: {part}, or call."):
+            assert [(k, text[a:b]) for k, a, b in personal_data.find(text)[1]] == [(kind, part)]
+            assert personal_data.masked(text) == text.replace(part, f"<{kind.upper()}>")
+
+
 def test_plain_personal_data_equals_the_patterns():
     rng = random.Random(4)
     for _ in range(5000):

@@ -69,15 +69,18 @@ DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 LOOKALIKES = dict(zip("авеікмнорсстухѕјԁАВЕІКМНОРСТУХЅЈαορνιΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abeikmhopcctyxsjdABEIKMHOPCTYXSJaopviABEZHIKMNOPTYX"))
 INVISIBLE = "­​‌‍⁠﻿"
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_OPEN, _SHUT = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
+_OPEN, _SHUT = r"(?<!\s)\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 #: Spelled digits count only in a row of at least this many, so that prose keeps its words.
 LEAST_SPELLED = 4
 SPELLED = re.compile(rf"\b(?:plus[ ,-]+)?{_WORD}(?:[ ,-]+(?:{_WORD}\b|[0-9]+)|(?:\s+dot\s+|[ ]*\.[ ]*){_WORD}\b){{{LEAST_SPELLED - 1},}}", re.IGNORECASE)
 _LABEL = r"[^\W_](?:[\w-]*[^\W_])?"
-DISGUISED_EMAIL = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_SHUT}|\s+at\s+)(?={_LABEL}(?:(?:{_OPEN}(?:dot|\.){_SHUT}|\s+dot\s+|\.){_LABEL})+)", re.IGNORECASE
-)
-DOT = re.compile(rf"{_OPEN}(?:dot|\.){_SHUT}|\s+dot\s+", re.IGNORECASE)
+_DOT = rf"(?:{_OPEN}(?:dot|\.){_SHUT}|(?<!\s)\s+dot\s+)"
+DOT = re.compile(_DOT, re.IGNORECASE)
+DISGUISED_EMAIL = re.compile(rf"(?:{_OPEN}(?:at|@){_SHUT}|(?<!\s)\s+at\s+|@)(?={_LABEL}(?:(?:{_DOT}|\.){_LABEL})+)", re.IGNORECASE)
+#: What stands before an "at", where it has disguised dots; a local part has 64 characters at most.
+DOTTED_NAME = re.compile(rf"(?<![\w.%+-])(?:[\w.%+-]+{_DOT})+[\w.%+-]+\Z", re.IGNORECASE)
+LONGEST_NAME = 100
+DOTTED_NUMBERS = re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:{_DOT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])", re.IGNORECASE)
 _TOKEN = re.compile(rf"plus|{_WORD}|dot|[0-9]|\.", re.IGNORECASE)
 _VALUES = {"plus": "+", "dot": ".", ".": ".", **{w: str(i) for i, w in enumerate(DIGIT_WORDS)}}
 
@@ -151,19 +154,28 @@ def undisguise(text: str) -> list[Rewritten]:
         for row in SPELLED.finditer(now):
             parts = [*_TOKEN.finditer(now, row.start(), row.end())]
             changes += [(m.start(), after, _VALUES.get(m[0].lower(), m[0])) for m, after in zip(parts, [*(p.start() for p in parts[1:]), row.end()])]
-    if "dot" in low or "at" in low and re.search(r"[\[({<]\s*at\s*[\])}>]", low):
-        taken = [(a, b) for a, b, _ in changes]
-        found = [(m.start(), m.end(), "@") for m in DISGUISED_EMAIL.finditer(now)]
-        for at in found:
-            label = re.compile(_LABEL).match(now, at[1])
+    taken = [(a, b) for a, b, _ in changes]
+    dots = lambda start, end: [(m.start(), m.end(), ".") for m in DOT.finditer(now, start, end)]
+    found = []
+    if "at" in low or "@" in low:
+        for at in DISGUISED_EMAIL.finditer(now):
+            name = DOTTED_NAME.search(now, max(0, at.start() - LONGEST_NAME), at.start())
+            inner = dots(*name.span()) if name else []
+            label = re.compile(_LABEL).match(now, at.end())
             while label and (dot := DOT.match(now, label.end()) or re.compile(r"\.").match(now, label.end())):
                 if not (following := re.compile(_LABEL).match(now, dot.end())):
                     break
-                changes.append((dot.start(), dot.end(), "."))
+                if dot[0] != ".":
+                    inner.append((dot.start(), dot.end(), "."))
                 label = following
-        changes += found
-        changes = sorted(set(changes))
-        changes = [c for i, c in enumerate(changes) if (c[:2] in taken or not any(a < c[1] and c[0] < b for a, b in taken)) and (not i or changes[i - 1][1] <= c[0])]
+            if inner or at[0] != "@":
+                found += [*inner, (*at.span(), "@")]
+    for numbers in DOTTED_NUMBERS.finditer(now):
+        found += dots(*numbers.span())
+    if found:
+        free = [c for c in set(found) if not any(a < c[1] and c[0] < b for a, b in taken)]
+        changes = sorted([*changes, *free])
+        changes = [c for i, c in enumerate(changes) if not i or changes[i - 1][1] <= c[0]]
     if changes:
         steps.append(Rewritten(now).replace(changes))
     return steps
@@ -178,7 +190,9 @@ def find(text: str) -> tuple[list[Span], list[Span]]:
     for kind, start, end in plain(steps[-1].text):
         for step in reversed(steps):
             start, end = step.source(start, end)
-        if not any(k == kind and a < end and start < b for k, a, b in [*base, *more]):
+        # An address that goes on beyond a plain one, through disguised dots, is found as a whole too.
+        longer = [(k, a, b) for k, a, b in base if not (k == kind == "email" and start <= a and b <= end and b - a < end - start)]
+        if not any(k == kind and a < end and start < b for k, a, b in [*longer, *more]):
             more.append((kind, start, end))
     return base, more
 
@@ -199,9 +213,9 @@ def personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def masked(text: str) -> str:
-    """The text with each piece of personal data replaced by its kind, such as <EMAIL>; overlapping ones by the first."""
+    """The text with each piece of personal data replaced by its kind, such as <EMAIL>; overlapping ones by the first and longest."""
     out, at = [], 0
-    for start, end, kind in sorted((a, b, k) for spans in find(text) for k, a, b in spans):
+    for start, end, kind in sorted(((a, b, k) for spans in find(text) for k, a, b in spans), key=lambda s: (s[0], -s[1], s[2])):
         if start >= at:
             out += [text[at:start], f"<{kind.upper()}>"]
         at = max(at, end)
