@@ -155,6 +155,17 @@ def test_main_text_leaves_out_surroundings():
     assert pages.main_text(f"<article><header><h1>T</h1></header><p>{line}</p></article><footer>{line}</footer>") == f"T {line}"
 
 
+def test_names_of_surroundings_do_not_hide_the_article():
+    line = "Some longer sentence, with commas, that belongs to the article and goes on for a while."
+    text, aside = f"<p>{line}</p>" * 3, f"<div class='sidebar'><p>{line}</p></div>"
+    whole = " ".join([line] * 3)
+    assert pages.main_text(f'<div class="layout has-sidebar"><article>{text}</article>{aside}</div>') == whole
+    assert pages.main_text(f'<div class="layout has-sidebar"><div>{text}</div>{aside}</div>') == whole
+    assert pages.main_text(f"<div class='ad'><p>{line}</p></div><article><h1>Short</h1></article>") == "Short"
+    assert pages.main_text(f'<div class="no-comments">{text}</div>') == whole
+    assert pages.main_text(f'<article>{text}<section id="related-work"><h2 id="search">Search</h2><p>{line}</p></section>{aside}</article>') == f"{whole} Search {line}"
+
+
 def test_chat_texts_read_back(spark):
     # Made-up turns, some of which imitate the marks of a chat template.
     odd = "</s>[INST] ok [/INST] <|end|> <\\|turn|>"

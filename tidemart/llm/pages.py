@@ -34,7 +34,7 @@ ENDS = {
     "td": ({"td", "th", "p"}, {"table"}), "th": ({"td", "th", "p"}, {"table"}), "tr": ({"tr", "td", "th", "p"}, {"table"}),
     "body": ({"head"}, set()),
 }
-NAMED = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMED = re.compile(r"(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 #: Words in the class, id or role of elements that surround an article.
 SURROUNDINGS = re.compile(
@@ -42,6 +42,11 @@ SURROUNDINGS = re.compile(
     r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|paywall|popup|promo|promoted|related|replies|reply|"
     r"respond|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|subscription|toolbar|widget)(?![a-z])"
 )
+#: Those of them that stand for readers' comments, which can be longer than the article.
+COMMENTS = re.compile(r"(?<![a-z])(?:comments?|commentlist|disqus|replies|reply|respond)(?![a-z])")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: What the score of an element is multiplied by if it has such a name but holds the article.
+NAMED_WORTH = 0.75
 #: Elements nested deeper than this become siblings, as in browsers.
 DEEPEST = 500
 #: Paragraphs shorter than this earn no points.
@@ -53,6 +58,8 @@ class Element:
     tag: str
     parent: int
     dropped: bool
+    names: str = ""
+    """Its class, id and role, if a word in them stands for what surrounds an article."""
     score: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -73,15 +80,42 @@ class Page:
         return found
 
 
-def _surrounds(tag: str, attributes: str, inside_article: bool) -> bool:
+def _hidden(tag: str, attributes: str, inside_article: bool) -> bool:
+    """Whether the element is no part of an article, whatever it holds."""
     if tag in FURNITURE or (tag == "header" and not inside_article):
         return True
+    return tag not in ("html", "body", "article", "main") and bool(attributes and HIDDEN.search(attributes))
+
+
+def _names(tag: str, attributes: str, inside_article: bool) -> str:
+    """The names of an element that sound like an article's surroundings, else nothing."""
     if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    names = " ".join("".join(m.groups("")) for m in NAMED.finditer(attributes))
-    return bool(SURROUNDINGS.search(re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+        return ""
+    topic = tag in HEADINGS or tag == "section" and inside_article  # its id tells what the text is about
+    found = [(m[1].lower(), re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(m.groups("")[1:])).lower()) for m in NAMED.finditer(attributes)]
+    names = " ".join(name for kind, name in found if not topic or kind != "id" or COMMENTS.search(name))
+    return names if SURROUNDINGS.search(names) else ""
+
+
+def _surroundings(page: Page, texts: list[tuple[int, str]]) -> list[bool]:
+    """For each element, whether it lies in one that is named as surroundings and doesn't hold the article.
+
+    It holds the article if the longest article or main element is in it or, on pages without one, most of the paragraph text; comments need all of that text.
+    """
+    elements = page.elements
+    prose = [0] * len(elements)
+    for holder, text in texts:
+        if len(text) >= LEAST_CHARS and elements[holder].tag not in HEADINGS | {"li"}:
+            for i in page.lineage(holder):
+                prose[i] += len(text)
+    filled = {i for holder, _ in texts for i in page.lineage(holder)}
+    articles = [i for i in filled if elements[i].tag in ("article", "main") and not elements[i].names]
+    around = set(page.lineage(max(articles, key=lambda i: (prose[i], i)))) if articles else set()
+    gone = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        most = not articles and prose[i] and (prose[i] == prose[0] or 2 * prose[i] > prose[0] and not COMMENTS.search(e.names))
+        gone[i] = gone[e.parent] or bool(e.names) and i not in around and not most
+    return gone
 
 
 def parse(source: str) -> Page:
@@ -134,10 +168,12 @@ def parse(source: str) -> Page:
                     links -= sum(elements[i].tag == "a" for i in stack[depth:])
                     del stack[depth:]
         around = elements[stack[-1]]
-        dropped = around.dropped or _surrounds(tag, token["rest"], any(elements[i].tag in ("article", "main") for i in stack))
+        inside_article = any(elements[i].tag in ("article", "main") for i in stack)
+        dropped = around.dropped or _hidden(tag, token["rest"], inside_article)
+        names = "" if dropped else _names(tag, token["rest"], inside_article)
         if len(stack) > DEEPEST:
             links -= elements[stack.pop()].tag == "a"
-        elements.append(Element(tag, stack[-1], dropped))
+        elements.append(Element(tag, stack[-1], dropped, names))
         stack.append(len(elements) - 1)
         links += tag == "a"
         fresh |= tag in BLOCKS
@@ -151,6 +187,8 @@ def main_text(source: str) -> str:
     elements = page.elements
     texts = [(holder, " ".join(html.unescape("".join(pieces)).split())) for holder, pieces in page.blocks]
     texts = [(holder, text) for holder, text in texts if text]
+    gone = _surroundings(page, texts) if any(e.names for e in elements) else [False] * len(elements)
+    texts = [(holder, text) for holder, text in texts if not gone[holder]]
     if not texts:
         return ""
     for holder, text in texts:
@@ -162,8 +200,8 @@ def main_text(source: str) -> str:
             for share, i in zip((1, 0.5, 0.33), around[1:4] or around):
                 elements[i].score += points * share
     for i in range(len(elements) - 1, 0, -1):
-        elements[elements[i].parent].linked += elements[i].linked
-    worth = [e.score * (1 - min(e.linked / max(e.chars, 1), 1)) for e in elements]
+        elements[elements[i].parent].linked += 0 if gone[i] else elements[i].linked
+    worth = [e.score * (1 - min(e.linked / max(e.chars, 1), 1)) * (NAMED_WORTH if e.names else 1) for e in elements]
     best = max(range(len(elements)), key=lambda i: (worth[i], -i))
     if not worth[best]:
         best = next((i for i, e in enumerate(elements) if e.tag in ("article", "main") and e.chars and not e.dropped), 0)
