@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import jaccard, language_model, leaks, neighbours, pages, personal_data, pieces, quality, toxicity
+from tidemart.llm import (
+    jaccard,
+    language_model,
+    leaks,
+    neighbours,
+    pages,
+    periodic_runs,
+    personal_data,
+    pieces,
+    quality,
+    repeated_passages,
+    spelling,
+    toxicity,
+)
 
 
 def label_fold(parts: int) -> Column:
@@ -101,3 +114,31 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(label_fold(7) == 2, F.lit(False))
     found = language_model.score(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages that an earlier document has, and a digest of the others."""
+    found = repeated_passages.without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with the most periods, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    # Runs come by start, then period, so the first of equal ones stays.
+    most = F.reduce("runs", none, lambda best, r: F.when(best.isNull() | (r.length * best.period > best.length * r.period), r).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent word of the documents with the more frequent word of which it is likely a misspelling."""
+    return spelling.variants(docs).select("word", "form", "root", "n", "n_near", "form_n")

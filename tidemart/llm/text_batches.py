@@ -84,8 +84,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit codes of all texts' words (runs without ASCII white space, A-Z lower-cased), and how many words each text has.
+def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit codes of all texts' words (runs without ASCII white space), and how many words each text has.
+
+    With `lower`, A-Z count as a-z.
 
     Equal words always have equal codes; two different ones share a code with a chance of about 2**-63.
     """
@@ -106,7 +108,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     powers = np.ones(int(place.max()) + 1, dtype=np.uint64)
     powers[1:] = _BASE
     np.multiply.accumulate(powers, out=powers)
-    codes = _BYTE_CODES[_LOWER[data[letters]]] * powers[place]
+    used = data[letters]
+    codes = _BYTE_CODES[_LOWER[used] if lower else used] * powers[place]
     return mix(np.add.reduceat(codes, begins)), per_text
 
 
