@@ -31,8 +31,8 @@ def _key(row):
 def source(request, data_root):
     folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
-    for feed in FEEDS.values():
-        con.execute(f"CREATE VIEW {feed.table} AS SELECT * FROM read_parquet('{folder}/{feed.table}.parquet')")
+    for table in ("raw_exchange_rates", *(feed.table for feed in FEEDS.values())):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return folder, con
 
 

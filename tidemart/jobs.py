@@ -8,17 +8,20 @@ and return the stored table; marts are published as views computed on read.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators.currency import exchange_rates
-from tidemart.plans import audits, customers, estimates, history, incremental, models, pipeline
+from tidemart.plans import audits, customers, dated_rates, estimates, history, incremental, models, pipeline
 from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
-from tidemart.plans import reports
+from tidemart.plans import reports, timelines
 from tidemart.plans.silver import SILVER_BUILDERS
-from tidemart.sources.raw import LazyTables, read_raw_tables
+from tidemart.sources.raw import LazyTables, read_raw_rates, read_raw_tables
+from tidemart.sources.schemas import FEEDS
 from tidemart.sources.store import TableStore
 
 
@@ -35,16 +38,31 @@ def gold_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return LazyTables(lambda name: gold_plan.GOLD_BUILDERS[name](silver, rates, None))
 
 
-def mart_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Mart queries planned on first use over lazily planned gold tables."""
-    gold = gold_frames(spark, data_dir)
-    return LazyTables(lambda name: mart_plan.MART_BUILDERS[name](gold))
-
-
 def _store(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore.for_source(spark, data_dir)
 
 
+def stored_gold(spark: SparkSession, data_dir: str) -> TableStore:
+    """The source's warehouse, refreshed if raw rows have arrived since its gold tables were built.
+
+    Raw tables only grow, so their row counts and last load times tell whether they changed.
+    """
+    raw, store = read_raw_tables(spark, data_dir), _store(spark, data_dir)
+    seen = functools.reduce(DataFrame.unionAll, (
+        raw[name].agg(F.lit(name).alias("feed"), F.count(F.lit(1)).alias("row_count"), F.max("ingestion_ts").alias("last_load")) for name in FEEDS
+    )).collect()
+    if not store.exists("audit", "gold_source") or set(seen) != set(store.read("audit", "gold_source").collect()):
+        pipeline.full_refresh(spark, raw, store)
+        store.replace("audit", "gold_source", spark.createDataFrame(seen, "feed string, row_count long, last_load timestamp"))
+    return store
+
+
+def mart_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The report views over the stored gold tables."""
+    store = stored_gold(spark, data_dir)
+    return LazyTables(lambda name: pipeline.publish_mart(store, name))
+
+
 def _silver_job(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return _store(spark, data_dir).replace("silver", name, silver_frames(spark, data_dir)[name])
@@ -82,7 +100,7 @@ fact_shipments = _gold_job("fact_shipments")
 
 def _mart_job(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _store(spark, data_dir).publish_view(name, mart_frames(spark, data_dir)[name])
+        return mart_frames(spark, data_dir)[name]
 
     job.__name__ = name
     job.__doc__ = f"Publish the {name} reporting view over the gold tables."
@@ -113,7 +131,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_frames(spark, data_dir)
     rates = exchange_rates(spark)
     gold = LazyTables(lambda name: gold_plan.GOLD_BUILDERS[name](silver, rates, None))
-    marts = LazyTables(lambda name: mart_plan.MART_BUILDERS[name](gold))
+    marts = LazyTables(lambda name: mart_plan.build_mart(name, gold))
     return quality_plan.row_counts(silver, gold, marts)
 
 
@@ -390,3 +408,31 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_attempt_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts and failures before each order's first successful payment."""
     return reports.payment_attempt_sequences(silver_frames(spark, data_dir)["payments"])
+
+
+def exchange_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's USD amounts at the rates valid on its date; the dated rates are stored as a silver table."""
+    rates = _store(spark, data_dir).replace("silver", "exchange_rate_history", dated_rates.clean_rates(read_raw_rates(spark, data_dir)))
+    s = silver_frames(spark, data_dir)
+    return dated_rates.orders_at_dated_rates(s["orders"], s["order_items"], s["products"], s["payments"], rates)
+
+
+def open_shipments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments under way per carrier and day."""
+    return timelines.open_shipments_by_day(gold_frames(spark, data_dir)["fact_shipments"])
+
+
+def revenue_by_any_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue for every combination of country, product category and month, with all subtotals."""
+    g = gold_frames(spark, data_dir)
+    return mart_plan.revenue_by_any_grouping(g["fact_order_items"], g["dim_customer"])
+
+
+def customer_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's runs of orders without a pause of 30 days."""
+    return timelines.customer_order_sessions(gold_frames(spark, data_dir)["fact_orders"])
+
+
+def delivery_time_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each carrier's shipments that arrives within so many days, counting those still under way."""
+    return timelines.delivery_time_curves(gold_frames(spark, data_dir)["fact_shipments"], read_raw_tables(spark, data_dir)["shipments"])

@@ -634,6 +634,81 @@ SELECT d.order_id, min(d.payment_date) AS first_attempt_at, s.first_success_at,
 FROM d JOIN s USING (order_id) GROUP BY d.order_id, s.first_success_at, s.success_method""",
 )
 
+EXCHANGE_RATE_HISTORY_SQL = _with(
+    GOLD_CTES + ",",
+    """h AS (SELECT c AS currency, d AS rate_date, arg_max(r, (ingestion_ts, r)) AS usd_rate
+      FROM (SELECT upper(trim(currency)) AS c, ingestion_ts,
+                   CASE WHEN regexp_full_match(rate_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(rate_date AS DATE) END AS d,
+                   CASE WHEN regexp_full_match(usd_rate, '[0-9]{1,6}([.][0-9]{1,6})?') THEN CAST(usd_rate AS DECIMAL(12,6)) END AS r
+            FROM raw_exchange_rates)
+      WHERE c <> '' AND c <> 'USD' AND d IS NOT NULL AND r > 0 GROUP BY c, d),
+at_day AS (SELECT o.day, h.currency, max(h.rate_date) AS rate_date
+           FROM (SELECT DISTINCT order_date_key AS day FROM s_orders) o JOIN h ON h.rate_date <= o.day GROUP BY o.day, h.currency),
+rate_on AS (SELECT day, currency, rate_date, usd_rate FROM at_day JOIN h USING (currency, rate_date)
+            UNION ALL SELECT DISTINCT order_date_key, 'USD', CAST(NULL AS DATE), CAST(1 AS DECIMAL(12,6)) FROM s_orders),
+lines AS (SELECT i.order_id, sum(CAST(p.price * i.quantity * r.usd_rate AS DECIMAL(38,8))) AS listed,
+                 sum(CAST((p.price - i.unit_price) * i.quantity * r.usd_rate AS DECIMAL(38,8))) AS discount
+          FROM s_order_items i JOIN s_orders o USING (order_id) JOIN s_products p ON p.product_id = i.product_id
+          JOIN rate_on r ON r.currency = p.currency AND r.day IS NOT DISTINCT FROM o.order_date_key GROUP BY i.order_id),
+pays AS (SELECT p.order_id, sum(CAST(p.amount * r.usd_rate AS DECIMAL(38,8))) AS paid
+         FROM s_payments p JOIN s_orders o USING (order_id)
+         JOIN rate_on r ON r.currency = p.currency AND r.day IS NOT DISTINCT FROM o.order_date_key GROUP BY p.order_id)
+SELECT f.order_id, f.order_date_key, f.original_currency, r.usd_rate, r.rate_date,
+       CAST(f.order_total_original * r.usd_rate AS DECIMAL(38,8)) AS order_total_usd,
+       CAST(CAST(i.lt AS DECIMAL(24,2)) * r.usd_rate AS DECIMAL(38,8)) AS order_revenue_usd,
+       l.listed AS list_price_total_usd, l.discount AS total_discount_usd, coalesce(p.paid, 0) AS payment_amount_usd
+FROM g_fact_orders f LEFT JOIN rate_on r ON r.currency = f.original_currency AND r.day IS NOT DISTINCT FROM f.order_date_key
+LEFT JOIN items_by_order i USING (order_id) LEFT JOIN lines l USING (order_id) LEFT JOIN pays p USING (order_id)""",
+)
+
+OPEN_SHIPMENTS_BY_DAY_SQL = _with(
+    GOLD_CTES + ",",
+    """c AS (SELECT carrier, shipment_date_key AS s, delivery_date_key AS e FROM g_fact_shipments
+      WHERE shipment_date_key IS NOT NULL
+        AND (delivery_date_key >= shipment_date_key OR delivery_date_key IS NULL AND shipment_status IN ('IN_TRANSIT', 'PENDING'))),
+d AS (SELECT CAST(unnest(generate_series(min(s), max(greatest(s, coalesce(e, s))), INTERVAL 1 DAY)) AS DATE) AS day FROM c HAVING count(*) > 0)
+SELECT carrier, day AS date_key, count(*) FILTER (WHERE s = day) AS started, count(*) FILTER (WHERE e = day) AS ended,
+       count(*) FILTER (WHERE s <= day AND (e IS NULL OR e > day)) AS under_way
+FROM c, d GROUP BY carrier, day""",
+)
+
+CUSTOMER_ORDER_SESSIONS_SQL = _with(
+    GOLD_CTES + ",",
+    """o AS (SELECT *, lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS before
+      FROM g_fact_orders WHERE order_date IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR order_date >= before + INTERVAL 30 DAY THEN 1 ELSE 0 END)
+                OVER (PARTITION BY customer_id ORDER BY order_date) AS session FROM o)
+SELECT customer_id, CAST(session AS INTEGER) AS session, min(order_date) AS started_at, max(order_date) AS ended_at,
+       count(*) AS orders, CAST(sum(order_revenue_usd) AS DECIMAL(38,6)) AS revenue_usd
+FROM s GROUP BY customer_id, session""",
+)
+
+DELIVERY_TIME_CURVES_SQL = _with(
+    GOLD_CTES + ",",
+    """t AS (SELECT carrier, shipment_status = 'DELIVERED' AS arrived,
+             CASE WHEN shipment_status = 'DELIVERED' THEN delivery_days
+                  WHEN shipment_status IN ('IN_TRANSIT', 'PENDING')
+                  THEN date_diff('day', shipment_date_key, (SELECT CAST(max(ingestion_ts) AT TIME ZONE 'UTC' AS DATE) FROM raw_shipments)) END AS days
+      FROM g_fact_shipments WHERE shipment_date IS NOT NULL),
+a AS (SELECT x.carrier, x.days, x.delivered, count(*) AS at_risk
+      FROM (SELECT carrier, days, count(*) AS delivered FROM t WHERE arrived AND days >= 0 GROUP BY carrier, days) x
+      JOIN t ON t.carrier IS NOT DISTINCT FROM x.carrier AND t.days >= x.days GROUP BY x.carrier, x.days, x.delivered)
+SELECT b.carrier, CAST(b.days AS INTEGER) AS days, b.at_risk, b.delivered, 1 - product(1 - a.delivered / a.at_risk) AS share_delivered
+FROM a b JOIN a ON a.carrier IS NOT DISTINCT FROM b.carrier AND a.days <= b.days GROUP BY b.carrier, b.days, b.at_risk, b.delivered""",
+)
+
+REVENUE_BY_ANY_GROUPING_SQL = _with(
+    GOLD_CTES + ",",
+    """l AS (SELECT c.country, f.product_category, CAST(date_trunc('month', f.order_date_key) AS DATE) AS order_month,
+             f.order_id, f.customer_id, f.quantity, f.revenue_usd
+      FROM g_fact_order_items f LEFT JOIN g_dim_customer c ON c.customer_id = f.customer_id)
+SELECT concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END, CASE WHEN grouping(product_category) = 0 THEN 'product_category' END,
+                 CASE WHEN grouping(order_month) = 0 THEN 'order_month' END) AS grouped_by,
+       country, product_category, order_month, count(DISTINCT order_id) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
+       CAST(sum(revenue_usd) AS DECIMAL(38,6)) AS total_revenue_usd, count(DISTINCT customer_id) AS unique_customers
+FROM l GROUP BY CUBE (country, product_category, order_month) HAVING count(*) > 0""",
+)
+
 # Every statement above, keyed by the job it restates.
 BY_QUERY: dict[str, str] = {
     name[: -len("_SQL")].lower(): value

@@ -7,11 +7,15 @@ exact decimals; means are exact sums divided by counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import itertools
+import string
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.dates import week_start
-from tidemart.functions.measures import count_true, mean, percent, ratio_percent
+from tidemart.functions.measures import percent
 
 MONEY_SUM = "decimal(38,6)"
 
@@ -44,170 +48,140 @@ def _finish_order_measures() -> list[Column]:
     ]
 
 
-def daily_revenue(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Revenue, orders, items, discounts and order states per calendar day with orders.
-
-    fact_orders is keyed by order_id, so counting rows counts distinct orders.
-    """
-    per_day = fact_orders.where(F.col("order_date_key").isNotNull()).groupBy("order_date_key").agg(*_order_measures())
-    cal = dim_date.select("date_key", "year", "month", "month_name", "day", "day_name")
-    j = per_day.join(cal, per_day["order_date_key"] == cal["date_key"], "inner")
-    return j.select("date_key", "year", "month", "month_name", "day", "day_name", *_finish_order_measures()).orderBy(
-        F.col("date_key").desc()
-    )
+def _percent_sql(part: str, whole: str) -> str:
+    """round(100 * part / whole, 2) with halves away from zero; NULL if whole is 0."""
+    return f"CAST(round(CAST({part} AS decimal(20,0)) * 100 / nullif(CAST({whole} AS decimal(20,0)), 0), 2) AS decimal(10,2))"
+
+
+def _ratio_percent_sql(part: str, whole: str) -> str:
+    """The same for two sums of money, rounded once: wide decimals lose places when divided."""
+    p, w = f"CAST({part} AS decimal(28,6))", f"nullif(abs(CAST({whole} AS decimal(28,6))), 0)"
+    units = f"CAST((abs({p}) * 20000 + {w}) div ({w} * 2) AS decimal(19,0))"
+    return f"CAST(round(CASE WHEN ({part} < 0) <> ({whole} < 0) THEN -{units} ELSE {units} END / 100, 2) AS decimal(10,2))"
+
+
+def _mean_sql(column: str) -> str:
+    """Mean of the non-NULL values: an exact sum divided by their number."""
+    return f"CAST(sum({column}) AS double) / nullif(count({column}), 0)"
+
+
+_ORDER_SUMS = f"""count(*) AS total_orders,
+    CAST(sum(order_revenue_usd) AS {MONEY_SUM}) AS total_revenue_usd,
+    {_mean_sql("order_revenue_usd")} AS avg_order_value_usd,
+    sum(total_quantity) AS total_items_sold,
+    CAST(sum(total_discount_usd) AS {MONEY_SUM}) AS total_discounts_usd"""
+
+_LINE_SUMS = f"""count(DISTINCT order_id) AS orders,
+    sum(quantity) AS units,
+    CAST(sum(revenue_usd) AS {MONEY_SUM}) AS total_revenue_usd,
+    CAST(sum(total_discount_usd) AS {MONEY_SUM}) AS discounts_usd,
+    {_mean_sql("discount_percentage")} AS avg_discount_percentage,
+    count(DISTINCT customer_id) AS unique_customers"""
+
+# The seven reports as queries over gold tables, whose names stand in braces.  The same text
+# defines the reports' views in the catalog and runs over DataFrames.  Facts are summed before
+# they meet a dimension, and each has one row per key, so counting rows counts orders.
+
+DAILY_REVENUE = f"""
+SELECT date_key, year, month, month_name, day, day_name, total_orders, total_revenue_usd, avg_order_value_usd,
+  total_items_sold, total_discounts_usd, paid_orders, delivered_orders, fulfilled_orders
+FROM (
+  SELECT order_date_key, {_ORDER_SUMS},
+    sum(is_paid) AS paid_orders, sum(is_delivered) AS delivered_orders, sum(is_fulfilled) AS fulfilled_orders
+  FROM {{fact_orders}} WHERE order_date_key IS NOT NULL GROUP BY order_date_key)
+JOIN {{dim_date}} ON date_key = order_date_key
+ORDER BY date_key DESC"""
+
+MONTHLY_REVENUE = f"""
+SELECT year, month, month_name, total_orders, total_revenue_usd, avg_order_value_usd, total_items_sold, total_discounts_usd,
+  {_ratio_percent_sql("discounts", "listed")} AS avg_discount_percentage,
+  unique_customers,
+  {_percent_sql("paid", "total_orders")} AS payment_success_rate,
+  {_percent_sql("delivered", "total_orders")} AS delivery_rate,
+  avg_delivery_days
+FROM (
+  SELECT year, month, month_name, {_ORDER_SUMS},
+    sum(total_discount_usd) AS discounts, sum(list_price_total_usd) AS listed,
+    count(DISTINCT customer_id) AS unique_customers,
+    sum(is_paid) AS paid, sum(is_delivered) AS delivered, {_mean_sql("delivery_days")} AS avg_delivery_days
+  FROM {{fact_orders}} JOIN {{dim_date}} ON date_key = order_date_key
+  GROUP BY year, month, month_name)
+ORDER BY year DESC, month DESC"""
+
+CUSTOMER_LIFETIME_VALUE = f"""
+SELECT c.customer_id, full_name, email, country, is_active, total_orders, total_revenue_usd AS lifetime_revenue_usd,
+  avg_order_value_usd, total_items_sold AS total_items_purchased, total_discounts_usd AS total_discounts_received_usd,
+  first_order_date, last_order_date,
+  datediff(to_date(last_order_date), to_date(first_order_date)) AS customer_lifetime_days,
+  {_percent_sql("paid", "total_orders")} AS payment_success_rate
+FROM {{dim_customer}} c
+JOIN (
+  SELECT customer_id, {_ORDER_SUMS},
+    min(order_date) AS first_order_date, max(order_date) AS last_order_date, sum(is_paid) AS paid
+  FROM {{fact_orders}} GROUP BY customer_id) o ON o.customer_id = c.customer_id
+ORDER BY lifetime_revenue_usd DESC NULLS LAST, c.customer_id"""
+
+PRODUCT_PERFORMANCE = f"""
+SELECT p.product_id, product_name, category, price AS list_price, currency, is_active, orders AS times_ordered,
+  units AS total_quantity_sold, total_revenue_usd, avg_selling_price_usd, discounts_usd AS total_discounts_given_usd,
+  avg_discount_percentage, unique_customers
+FROM {{dim_product}} p
+JOIN (
+  SELECT product_id, {_LINE_SUMS}, {_mean_sql("actual_price_usd")} AS avg_selling_price_usd
+  FROM {{fact_order_items}} GROUP BY product_id) i ON i.product_id = p.product_id
+ORDER BY total_revenue_usd DESC NULLS LAST, p.product_id"""
+
+CATEGORY_PERFORMANCE = f"""
+SELECT product_category, orders AS total_orders, units AS total_quantity_sold, total_revenue_usd, avg_line_value_usd,
+  discounts_usd AS total_discounts_usd, avg_discount_percentage, unique_customers, unique_products
+FROM (
+  SELECT product_category, {_LINE_SUMS}, {_mean_sql("revenue_usd")} AS avg_line_value_usd,
+    count(DISTINCT product_id) AS unique_products
+  FROM {{fact_order_items}} GROUP BY product_category)
+ORDER BY total_revenue_usd DESC NULLS LAST, product_category"""
+
+PAYMENT_ANALYSIS = f"""
+SELECT *, {_percent_sql("successful_payments", "total_transactions")} AS success_rate
+FROM (
+  SELECT payment_method, payment_status, original_currency, count(*) AS total_transactions,
+    CAST(sum(payment_amount_usd) AS {MONEY_SUM}) AS total_amount_usd,
+    {_mean_sql("payment_amount_usd")} AS avg_transaction_amount_usd,
+    count_if(is_payment_successful) AS successful_payments
+  FROM {{fact_payments}} GROUP BY payment_method, payment_status, original_currency)
+ORDER BY total_amount_usd DESC NULLS LAST"""
+
+SHIPMENT_PERFORMANCE = f"""
+SELECT carrier, shipment_status, total_shipments, delivered_shipments,
+  {_percent_sql("delivered_shipments", "total_shipments")} AS delivery_rate,
+  avg_delivery_days, min_delivery_days, max_delivery_days, avg_days_to_ship, avg_days_to_deliver
+FROM (
+  SELECT carrier, shipment_status, count(*) AS total_shipments, count_if(is_delivered) AS delivered_shipments,
+    {_mean_sql("delivery_days")} AS avg_delivery_days,
+    min(delivery_days) AS min_delivery_days, max(delivery_days) AS max_delivery_days,
+    {_mean_sql("days_to_ship")} AS avg_days_to_ship, {_mean_sql("days_to_deliver")} AS avg_days_to_deliver
+  FROM {{fact_shipments}} GROUP BY carrier, shipment_status)
+ORDER BY total_shipments DESC"""
+
+MARTS = {
+    "daily_revenue": DAILY_REVENUE,
+    "monthly_revenue": MONTHLY_REVENUE,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE,
+    "product_performance": PRODUCT_PERFORMANCE,
+    "category_performance": CATEGORY_PERFORMANCE,
+    "payment_analysis": PAYMENT_ANALYSIS,
+    "shipment_performance": SHIPMENT_PERFORMANCE,
+}
 
 
-def monthly_revenue(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Monthly revenue trend with discount share, unique customers and payment and delivery rates."""
-    cal = dim_date.select("date_key", "year", "month", "month_name")
-    f = fact_orders.join(cal, fact_orders["order_date_key"] == cal["date_key"], "inner")
-    g = f.groupBy("year", "month", "month_name").agg(
-        *_order_measures(),
-        F.sum("list_price_total_usd").alias("_list_sum"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("delivery_days").alias("_dd_sum"),
-        F.count("delivery_days").alias("_dd_n"),
-    )
-    return g.select(
-        "year",
-        "month",
-        "month_name",
-        *_finish_order_measures()[:5],
-        ratio_percent(F.col("total_discounts_usd"), F.col("_list_sum")).cast("decimal(10,2)").alias("avg_discount_percentage"),
-        "unique_customers",
-        percent(F.col("paid_orders"), F.col("total_orders")).cast("decimal(10,2)").alias("payment_success_rate"),
-        percent(F.col("delivered_orders"), F.col("total_orders")).cast("decimal(10,2)").alias("delivery_rate"),
-        (F.col("_dd_sum").cast("double") / F.nullif(F.col("_dd_n"), F.lit(0))).alias("avg_delivery_days"),
-    ).orderBy(F.col("year").desc(), F.col("month").desc())
-
-
-def customer_lifetime_value(dim_customer: DataFrame, fact_orders: DataFrame) -> DataFrame:
-    """Lifetime orders, USD revenue, items, discounts, first and last order per customer."""
-    rev = F.col("order_revenue_usd")
-    per_customer = fact_orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum(rev).alias("_rev_sum"),
-        F.count(rev).alias("_rev_n"),
-        F.sum("total_quantity").cast("bigint").alias("total_items_purchased"),
-        F.sum("total_discount_usd").alias("_disc"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.sum("is_paid").alias("_paid"),
-    )
-    c = dim_customer.select("customer_id", "full_name", "email", "country", "is_active")
-    j = c.join(per_customer, "customer_id", "inner")
-    return j.select(
-        "customer_id",
-        "full_name",
-        "email",
-        "country",
-        "is_active",
-        "total_orders",
-        F.col("_rev_sum").cast(MONEY_SUM).alias("lifetime_revenue_usd"),
-        (F.col("_rev_sum").cast("double") / F.nullif(F.col("_rev_n"), F.lit(0))).alias("avg_order_value_usd"),
-        "total_items_purchased",
-        F.col("_disc").cast(MONEY_SUM).alias("total_discounts_received_usd"),
-        "first_order_date",
-        "last_order_date",
-        F.datediff(F.to_date("last_order_date"), F.to_date("first_order_date")).alias("customer_lifetime_days"),
-        percent(F.col("_paid"), F.col("total_orders")).cast("decimal(10,2)").alias("payment_success_rate"),
-    ).orderBy(F.col("lifetime_revenue_usd").desc_nulls_last(), F.col("customer_id"))
+def gold_tables_of(name: str) -> list[str]:
+    """The gold tables that a report reads."""
+    return sorted({table for _, table, _, _ in string.Formatter().parse(MARTS[name]) if table})
 
 
-def _line_measures() -> list[Column]:
-    return [
-        F.count_distinct("order_id").alias("_orders"),
-        F.sum("quantity").cast("bigint").alias("_qty"),
-        F.sum("revenue_usd").cast(MONEY_SUM).alias("total_revenue_usd"),
-        F.sum("total_discount_usd").cast(MONEY_SUM).alias("_disc"),
-        mean("discount_percentage").alias("avg_discount_percentage"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    ]
-
-
-def product_performance(dim_product: DataFrame, fact_order_items: DataFrame) -> DataFrame:
-    """Orders, quantity, USD revenue, selling price and discounts per product sold."""
-    per_product = fact_order_items.groupBy("product_id").agg(
-        *_line_measures(), mean("actual_price_usd").alias("avg_selling_price_usd")
-    )
-    p = dim_product.select(
-        "product_id", "product_name", "category", F.col("price").alias("list_price"), "currency", "is_active"
-    )
-    j = p.join(per_product, "product_id", "inner")
-    return j.select(
-        "product_id",
-        "product_name",
-        "category",
-        "list_price",
-        "currency",
-        "is_active",
-        F.col("_orders").alias("times_ordered"),
-        F.col("_qty").alias("total_quantity_sold"),
-        "total_revenue_usd",
-        "avg_selling_price_usd",
-        F.col("_disc").alias("total_discounts_given_usd"),
-        "avg_discount_percentage",
-        "unique_customers",
-    ).orderBy(F.col("total_revenue_usd").desc_nulls_last(), F.col("product_id"))
-
-
-def category_performance(fact_order_items: DataFrame) -> DataFrame:
-    """Orders, quantity, USD revenue, discounts, customers and products per category."""
-    g = fact_order_items.groupBy("product_category").agg(
-        *_line_measures(),
-        mean("revenue_usd").alias("avg_line_value_usd"),
-        F.count_distinct("product_id").alias("unique_products"),
-    )
-    return g.select(
-        "product_category",
-        F.col("_orders").alias("total_orders"),
-        F.col("_qty").alias("total_quantity_sold"),
-        "total_revenue_usd",
-        "avg_line_value_usd",
-        F.col("_disc").alias("total_discounts_usd"),
-        "avg_discount_percentage",
-        "unique_customers",
-        "unique_products",
-    ).orderBy(F.col("total_revenue_usd").desc_nulls_last(), F.col("product_category"))
-
-
-def payment_analysis(fact_payments: DataFrame) -> DataFrame:
-    """Counts, USD amounts and success rate per payment method, status and currency."""
-    g = fact_payments.groupBy("payment_method", "payment_status", "original_currency").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("payment_amount_usd").cast(MONEY_SUM).alias("total_amount_usd"),
-        mean("payment_amount_usd").alias("avg_transaction_amount_usd"),
-        count_true("is_payment_successful").alias("successful_payments"),
-    )
-    return g.select(
-        "*",
-        percent(F.col("successful_payments"), F.col("total_transactions")).cast("decimal(10,2)").alias("success_rate"),
-    ).orderBy(F.col("total_amount_usd").desc_nulls_last())
-
-
-def shipment_performance(fact_shipments: DataFrame) -> DataFrame:
-    """Counts, delivery rate and delivery and shipping times per carrier and status."""
-    g = fact_shipments.groupBy("carrier", "shipment_status").agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        count_true("is_delivered").alias("delivered_shipments"),
-        mean("delivery_days").alias("avg_delivery_days"),
-        F.min("delivery_days").alias("min_delivery_days"),
-        F.max("delivery_days").alias("max_delivery_days"),
-        mean("days_to_ship").alias("avg_days_to_ship"),
-        mean("days_to_deliver").alias("avg_days_to_deliver"),
-    )
-    return g.select(
-        "carrier",
-        "shipment_status",
-        "total_shipments",
-        "delivered_shipments",
-        percent(F.col("delivered_shipments"), F.col("total_shipments")).cast("decimal(10,2)").alias("delivery_rate"),
-        "avg_delivery_days",
-        "min_delivery_days",
-        "max_delivery_days",
-        "avg_days_to_ship",
-        "avg_days_to_deliver",
-    ).orderBy(F.col("total_shipments").desc())
+def build_mart(name: str, gold: Mapping[str, DataFrame]) -> DataFrame:
+    """One of the seven reports over the gold tables."""
+    tables = {table: gold[table] for table in gold_tables_of(name)}
+    return next(iter(tables.values())).sparkSession.sql(MARTS[name], **tables)
 
 
 def weekly_revenue(fact_orders: DataFrame) -> DataFrame:
@@ -235,40 +209,9 @@ def on_time_delivery(fact_shipments: DataFrame, sla_days: int = 5) -> DataFrame:
     )
 
 
-MARTS = (
-    "daily_revenue",
-    "monthly_revenue",
-    "customer_lifetime_value",
-    "product_performance",
-    "category_performance",
-    "payment_analysis",
-    "shipment_performance",
-)
-
-
-MART_BUILDERS = {
-    "daily_revenue": lambda g: daily_revenue(g["fact_orders"], g["dim_date"]),
-    "monthly_revenue": lambda g: monthly_revenue(g["fact_orders"], g["dim_date"]),
-    "customer_lifetime_value": lambda g: customer_lifetime_value(g["dim_customer"], g["fact_orders"]),
-    "product_performance": lambda g: product_performance(g["dim_product"], g["fact_order_items"]),
-    "category_performance": lambda g: category_performance(g["fact_order_items"]),
-    "payment_analysis": lambda g: payment_analysis(g["fact_payments"]),
-    "shipment_performance": lambda g: shipment_performance(g["fact_shipments"]),
-}
-
-
-def build_marts(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The seven reporting marts as lazy DataFrames over the gold tables."""
-    g = gold
-    return {
-        "daily_revenue": daily_revenue(g["fact_orders"], g["dim_date"]),
-        "monthly_revenue": monthly_revenue(g["fact_orders"], g["dim_date"]),
-        "customer_lifetime_value": customer_lifetime_value(g["dim_customer"], g["fact_orders"]),
-        "product_performance": product_performance(g["dim_product"], g["fact_order_items"]),
-        "category_performance": category_performance(g["fact_order_items"]),
-        "payment_analysis": payment_analysis(g["fact_payments"]),
-        "shipment_performance": shipment_performance(g["fact_shipments"]),
-    }
+def build_marts(gold: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The seven reports over the gold tables (lazy plans)."""
+    return {name: build_mart(name, gold) for name in MARTS}
 
 
 def customer_cohort_retention(fact_orders: DataFrame) -> DataFrame:
@@ -299,3 +242,35 @@ def customer_cohort_retention(fact_orders: DataFrame) -> DataFrame:
         "active_customers",
         percent(F.col("active_customers"), F.col("cohort_customers")).cast("decimal(10,2)").alias("retention_rate"),
     )
+
+
+GROUPINGS = ("country", "product_category", "order_month")
+
+
+def revenue_by_any_grouping(fact_order_items: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Revenue, orders, units and customers for every subset of country, category and month, with all subtotals.
+
+    Lines are reduced to orders and then to customers before they are repeated for the eight
+    subsets.  An order belongs to one customer and month but to several categories: where the
+    category isn't grouped by, only the order's first one counts it.
+    """
+    lines = fact_order_items.withColumn("order_month", F.trunc("order_date_key", "month"))
+    orders = lines.groupBy("order_id", "customer_id", "order_month", "product_category").agg(
+        F.sum("quantity").alias("units"), F.sum("revenue_usd").alias("revenue")
+    )
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("product_category")) == 1
+    customers = orders.withColumn("first", first).groupBy("customer_id", "order_month", "product_category").agg(
+        F.count(F.lit(1)).alias("in_category"), F.count_if("first").alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    ).join(dim_customer.select("customer_id", "country"), "customer_id", "left")
+    subsets = [[c for c, used in zip(GROUPINGS, bits) if used] for bits in itertools.product((0, 1), repeat=3)]
+    level = [F.grouping(c).alias(f"_all_{c}") for c in GROUPINGS]
+    once = customers.groupingSets([[*(F.col(c) for c in names), F.col("customer_id")] for names in subsets], *GROUPINGS, "customer_id").agg(
+        *level, F.sum("in_category").alias("in_category"), F.sum("orders").alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    named = F.concat_ws(",", *(F.when(F.col(f"_all_{c}") == 0, F.lit(c)) for c in GROUPINGS))
+    return once.groupBy(named.alias("grouped_by"), *GROUPINGS).agg(
+        F.sum(F.when(F.col("_all_product_category") == 0, F.col("in_category")).otherwise(F.col("orders"))).alias("total_orders"),
+        F.sum("units").alias("total_quantity_sold"),
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue_usd"),
+        F.count("customer_id").alias("unique_customers"),
+    )

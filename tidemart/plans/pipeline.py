@@ -19,6 +19,8 @@ from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
 from tidemart.plans import silver as silver_plan
+from tidemart.sources.csv_ingest import bronze_load, reset_raw_tables
+from tidemart.sources.schemas import FEEDS
 from tidemart.sources.store import TableStore
 
 SILVER_OUTPUTS = ("customers", "products", "orders", "order_items", "payments", "shipments", "exchange_rates")
@@ -67,28 +69,24 @@ def gold_refresh(store: TableStore, load_ts=None) -> DataFrame:
     silver = read_silver(store)
     built = gold_plan.build_gold(silver, silver["exchange_rates"], ts)
     out = {name: store.replace("gold", name, built[name]) for name in quality_plan.GOLD_TABLES}
-    store.refresh_views()
     return _counts(out)
 
 
-def publish_marts(store: TableStore) -> dict[str, DataFrame]:
-    """Publish the seven mart views over the stored gold tables (computed on read).
+def publish_mart(store: TableStore, name: str) -> DataFrame:
+    """Define a report as a catalog view over the stored gold tables.
 
-    The views are registered with the store, so every later gold refresh defines
-    them again over the new gold files.
+    It is computed when read, in whichever session, from what gold holds then.
     """
-    views = {}
-    for name in mart_plan.MARTS:
-        def build(name=name):
-            return mart_plan.MART_BUILDERS[name](read_gold(store))
-
-        views[name] = store.publish_view(name, build)
-    return views
+    tables = mart_plan.gold_tables_of(name)
+    for table in tables:
+        store.read("gold", table)
+    query = mart_plan.MARTS[name].format(**{table: store.table_name("gold", table) for table in tables})
+    return store.spark.table(store.define_view(name, query))
 
 
 def mart_publish(store: TableStore) -> DataFrame:
     """Publish the mart views and count the rows each returns now."""
-    return _counts(publish_marts(store), "view_name")
+    return _counts({name: publish_mart(store, name) for name in mart_plan.MARTS}, "view_name")
 
 
 LAYERS = ("silver", "gold", "mart")
@@ -117,3 +115,17 @@ def full_refresh(
     for r in results[1:]:
         out = out.unionByName(r)
     return out.select("layer", "table_name", "row_count")
+
+
+def build_from_csv(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """The whole warehouse from one folder of CSV files: raw, silver and gold tables and the report views.
+
+    The raw tables are created anew and each file is loaded once, so building again from the
+    same folder leaves the same contents.  Any failure stops the run before the next layer.
+    Returns one row per table and view with its rows.
+    """
+    reset_raw_tables(spark, store)
+    bronze_load(spark, folder, store)
+    raw = {name: store.read("bronze", feed.table) for name, feed in FEEDS.items()}
+    loaded = _counts({FEEDS[name].table: rows for name, rows in raw.items()}).select(F.lit("bronze").alias("layer"), "table_name", "row_count")
+    return loaded.unionByName(full_refresh(spark, raw, store))

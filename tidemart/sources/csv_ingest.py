@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,10 +81,9 @@ def bronze_load(spark: SparkSession, folder: str, store: TableStore, feeds: list
         paths = list_feed_files(spark, folder, feed)
         load_ts = datetime.datetime.now(datetime.timezone.utc)
         rows = stamp_load(ingest_csv(spark, paths, feed), load_ts)
-        before = _stored_rows(store, feed)
-        store.append("bronze", feed.table, rows)
-        after = store.read("bronze", feed.table).count()
-        results.append((feed.name, len(paths), after - before))
+        seen = Observation()
+        store.append("bronze", feed.table, rows.observe(seen, F.count(F.lit(1)).alias("rows")) if paths else rows)
+        results.append((feed.name, len(paths), seen.get["rows"] if paths else 0))
     schema = "feed string, files_read int, rows_loaded bigint"
     return spark.createDataFrame(results, schema)
 
@@ -101,5 +100,7 @@ def ensure_raw_tables(spark: SparkSession, store: TableStore, feeds: list[str] |
     return created
 
 
-def _stored_rows(store: TableStore, feed: Feed) -> int:
-    return store.read("bronze", feed.table).count() if store.exists("bronze", feed.table) else 0
+def reset_raw_tables(spark: SparkSession, store: TableStore) -> None:
+    """Create every raw table anew, empty; what it held before stays readable to queries that already run."""
+    for feed in FEEDS.values():
+        store.replace("bronze", feed.table, spark.createDataFrame([], feed.raw_schema))

@@ -18,6 +18,12 @@ def read_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(FEEDS[feed].raw_schema).parquet(os.path.join(data_dir, FEEDS[feed].table + ".parquet"))
 
 
+def read_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the dated exchange rates, which aren't one of the shop's own feeds."""
+    layout = "currency string, rate_date string, usd_rate string, ingestion_ts timestamp"
+    return spark.read.schema(layout).parquet(os.path.join(data_dir, "raw_exchange_rates.parquet"))
+
+
 class LazyTables(dict):
     """A mapping that builds each table the first time it is asked for."""
 

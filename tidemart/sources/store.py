@@ -1,10 +1,10 @@
 """Where the warehouse keeps its tables.
 
-Layers are stored as Parquet folders under one root on shared storage and
-registered as catalog tables, so a view defined over them reads the current files
-after every refresh.  By default the root lives inside the folder the cluster
-names in ``spark.checkpoint.dir``: every executor can read what another wrote,
-and lineage is cut by writing a table and reading it back.
+Layers are stored as Parquet folders under one root on shared storage.  Every table is
+also a catalog view over its current folder, and reports are views over those, so any
+session queries them by name and sees each refresh.  By default the root lives inside
+the folder the cluster names in ``spark.checkpoint.dir``: every executor can read what
+another wrote, and lineage is cut by writing a table and reading it back.
 """
 
 from __future__ import annotations
@@ -13,15 +13,11 @@ import datetime
 import hashlib
 import os
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Folder layout version of stores under the shared root.
-STORE_LAYOUT = "v2"
-
-# View definitions per store root: name -> function building the view's DataFrame.
-_PUBLISHED: dict[str, dict[str, Callable[[], DataFrame]]] = {}
+STORE_LAYOUT = "v3"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,112 +30,112 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Spark itself reads them."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, the same from every working directory."""
+    if "://" not in path and not path.startswith("/"):
+        path = os.path.abspath(path)
+    jpath, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
 class TableStore:
-    """Parquet tables grouped by layer under ``root``, registered in database ``database``.
+    """Parquet tables grouped by layer under ``root``, with views in database ``database``.
 
     ``replace`` writes each new content of a table to its own version folder and then
-    points the catalog table at it, so a DataFrame read before a refresh keeps
-    reading the snapshot it started with while new readers see the new one.
-    ``append`` tables (raw loads, metrics history) grow in one folder instead.
+    defines the table's view over it, so a DataFrame read before a refresh keeps reading
+    the snapshot it started with while new readers see the new one, new columns included.
+    ``append`` adds files to the current version.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "tidemart"):
         self.spark = spark
         self.root = root
         self.database = database
+        self._written: dict[str, list[str]] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str = "warehouse") -> "TableStore":
         """A store in the shared folder, separate for each raw source folder."""
-        digest = hashlib.sha1(f"{name}:{os.path.abspath(source_dir)}".encode()).hexdigest()[:12]
+        digest = hashlib.sha1(f"{name}:{full_address(spark, source_dir)}".encode()).hexdigest()[:12]
         return cls(spark, os.path.join(shared_root(spark), "tidemart", STORE_LAYOUT, name, digest), f"tidemart_{digest}")
 
     def path(self, layer: str, table: str) -> str:
-        """The table's folder (version folders of replaced tables live inside it)."""
+        """The table's folder, which holds its version folders."""
         return os.path.join(self.root, layer, table)
 
     def table_name(self, layer: str, table: str) -> str:
+        """The name by which SQL finds the table."""
         return f"{self.database}.{layer}_{table}"
 
-    def _fs(self, path: str):
-        sc = self.spark.sparkContext
-        jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-        return jpath, jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    def versions(self, layer: str, table: str) -> list[str]:
+        """The folders of the table's complete versions, oldest first."""
+        base, fs = _hadoop_path(self.spark, self.path(layer, table))
+        if not fs.exists(base):
+            return []
+        names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory() and s.getPath().getName().startswith("v"))
+        folders = [os.path.join(self.path(layer, table), n) for n in names]
+        return [f for f in folders if self._complete(f)]
 
-    def _has_success(self, path: str) -> bool:
-        jpath, fs = self._fs(os.path.join(path, "_SUCCESS"))
+    def _complete(self, folder: str) -> bool:
+        jpath, fs = _hadoop_path(self.spark, os.path.join(folder, "_SUCCESS"))
         return fs.exists(jpath)
 
-    def _latest_version(self, layer: str, table: str) -> str | None:
-        base, fs = self._fs(self.path(layer, table))
-        if not fs.exists(base):
-            return None
-        names = sorted(
-            st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory() and st.getPath().getName().startswith("v")
-        )
-        complete = [n for n in names if self._has_success(os.path.join(self.path(layer, table), n))]
-        return os.path.join(self.path(layer, table), complete[-1]) if complete else None
-
-    def _point(self, layer: str, table: str, location: str) -> str:
+    def define_view(self, name: str, query: str) -> str:
+        """Give a query over the stored tables a name that every session can read; returns the full name."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{os.path.join(self.root, '_catalog')}'")
-        name = self.table_name(layer, table)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-        self.spark.catalog.refreshTable(name)
-        return name
-
-    def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
+        return f"{self.database}.{name}"
+
+    def replace(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's new version and return the stored rows."""
         stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         location = os.path.join(self.path(layer, table), f"v{stamp}_{uuid.uuid4().hex[:8]}")
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(location)
-        return self.spark.table(self._point(layer, table, location))
+        df.write.mode("errorifexists").parquet(location)
+        self._written.setdefault(self.path(layer, table), []).append(location)
+        self.define_view(f"{layer}_{table}", f"SELECT * FROM parquet.`{location}`")
+        return self.spark.read.parquet(location)
 
     def append(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Add ``df``'s rows to an append-only table, creating it if needed."""
-        df.write.mode("append").parquet(self.path(layer, table))
-        return self.spark.read.parquet(self.path(layer, table))
+        """Add ``df``'s rows to the table's current version, creating the table if needed."""
+        versions = self.versions(layer, table)
+        if not versions:
+            return self.replace(layer, table, df)
+        df.write.mode("append").parquet(versions[-1])
+        return self.spark.read.parquet(versions[-1])
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The table as it is now: the current version, or every appended row."""
-        if self._has_success(self.path(layer, table)):
-            return self.spark.read.parquet(self.path(layer, table))
-        name = self.table_name(layer, table)
-        if not self.spark.catalog.tableExists(name):
-            latest = self._latest_version(layer, table)
-            if latest is None:
-                raise FileNotFoundError(f"no stored table {layer}/{table} under {self.root}")
-            self._point(layer, table, latest)
-        return self.spark.table(name)
+        """The table as it is now."""
+        versions = self.versions(layer, table)
+        if not versions:
+            raise FileNotFoundError(f"no stored table {layer}/{table} under {self.root}")
+        if not self.spark.catalog.tableExists(self.table_name(layer, table)):
+            self.define_view(f"{layer}_{table}", f"SELECT * FROM parquet.`{versions[-1]}`")
+        return self.spark.read.parquet(versions[-1])
 
     def exists(self, layer: str, table: str) -> bool:
         """True when the table has been written completely at least once."""
-        return self._has_success(self.path(layer, table)) or self._latest_version(layer, table) is not None
+        return bool(self.versions(layer, table))
 
     def folder_exists(self, layer: str, table: str) -> bool:
         """True when the table's folder exists (it may have been written in parts)."""
-        jpath, fs = self._fs(self.path(layer, table))
+        jpath, fs = _hadoop_path(self.spark, self.path(layer, table))
         return fs.exists(jpath)
 
-    def publish_view(self, name: str, view: DataFrame | Callable[[], DataFrame]) -> DataFrame:
-        """Name a query without storing it; it is computed from the stored tables each time it is read.
-
-        ``view`` may be a function building the query from the store.  Such views are
-        defined again by ``refresh_views`` after a refresh rewrites their tables, so
-        readers see the new files without publishing anything themselves.
-        """
-        if callable(view):
-            _PUBLISHED.setdefault(self.root, {})[name] = view
-            view = view()
-        view.createOrReplaceTempView(name)
-        return self.spark.table(name)
-
-    def refresh_views(self) -> None:
-        """Define every function-built view of this store again over the current tables."""
-        for name, build in _PUBLISHED.get(self.root, {}).items():
-            build().createOrReplaceTempView(name)
+    def drop_old_versions(self, layer: str, table: str) -> list[str]:
+        """Delete the table's superseded versions that this object wrote itself; returns the folders of all others."""
+        mine = self._written.get(self.path(layer, table), [])
+        left = []
+        for folder in self.versions(layer, table)[:-1]:
+            if folder in mine:
+                jpath, fs = _hadoop_path(self.spark, folder)
+                fs.delete(jpath, True)
+            else:
+                left.append(folder)
+        return left
