@@ -367,23 +367,30 @@ def _load_cutoffs(spark: SparkSession, raw: DataFrame, runs: int) -> list:
     return [*(raw.agg(F.percentile_approx("ingestion_ts", probs, 10000)).first()[0] or []), None]
 
 
-def incremental_orders_merge(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+def incremental_orders_merge(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Merge raw order loads into stored silver orders in several incremental runs."""
     raw = read_raw_tables(spark, data_dir)
     store = TableStore.for_source(spark, data_dir, "incremental_orders")
-    result = None
     for until in _load_cutoffs(spark, raw["orders"], runs):
-        result = incremental.orders_merge(spark, raw["orders"], raw["customers"], store, until)
-    return result
+        orders = incremental.orders_merge(raw, store, until)
+    return orders.drop("silver_load_timestamp")
 
 
-def incremental_silver_refresh(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+def incremental_silver_refresh(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Refresh the six silver tables from new loads only, over several runs; row counts per table."""
     raw = read_raw_tables(spark, data_dir)
     store = TableStore.for_source(spark, data_dir, "incremental_silver")
-    tables = None
     for until in _load_cutoffs(spark, raw["orders"], runs):
-        tables = incremental.incremental_silver_refresh(spark, raw, store, until)
+        tables = incremental.incremental_silver_refresh(raw, store, until)
+    return quality_plan.table_counts(tables)
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Refresh the seven gold tables from new loads only, over several runs; row counts per table."""
+    raw = read_raw_tables(spark, data_dir)
+    store = TableStore.for_source(spark, data_dir, "incremental_gold")
+    for until in _load_cutoffs(spark, raw["orders"], runs):
+        tables = incremental.incremental_gold_refresh(raw, exchange_rates(spark), store, until)
     return quality_plan.table_counts(tables)
 
 

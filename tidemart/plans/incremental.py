@@ -1,28 +1,45 @@
-"""Incremental maintenance of silver tables and the partitioned line fact.
-
-Silver tables keep, per key, the winning raw row ("latest raw row" state).  Each
-run reads only raw loads after the stored high-water ingestion_ts (a filter that
-reaches the Parquet scan), merges them into the state by key and commits a new
-version.  The silver rows are the cleansing rules applied to that state, with
-orphan flags taken against the parents' current keys, so a late parent clears a
-child's flag and a re-send replaces the older row.
+"""Incremental maintenance of silver and gold tables, and the partitioned line fact.
+
+Each run reads only raw loads after the stored high-water ingestion_ts (a filter that
+reaches the Parquet scan) and keeps, per key, the winning raw row.  What then differs from
+the last run decides which keys of the silver tables are cleaned again, and what differs
+there decides which gold rows are built again: a late customer clears an order's orphan
+flag, a new product price reaches every line sold of it.
+
+Every table remembers which versions of its inputs it was built from.  A run that stops
+between two tables leaves the later ones behind, and the next run carries on from there.
 """
 
 from __future__ import annotations
 
+import datetime
+import functools
+import json
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.functions.dates import utc_date
 from tidemart.functions.parsing import parse_timestamp
-from tidemart.operators.state import VersionedState, upsert_latest
+from tidemart.operators.dedup import keep_latest
+from tidemart.operators.parted import PartedTable
+from tidemart.plans import gold as gold_plan
 from tidemart.plans import silver as silver_plan
+from tidemart.plans.quality import GOLD_TABLES
 from tidemart.sources.schemas import FEEDS
 from tidemart.sources.store import TableStore
 
-# Silver tables in refresh order: parents before children.
-SILVER_ORDER = ("customers", "products", "orders", "order_items", "payments", "shipments")
+#: Silver tables in refresh order, parents before children: (foreign key, parent, orphan flag).
+PARENTS: dict[str, list[tuple[str, str, str]]] = {
+    "customers": [],
+    "products": [],
+    "orders": [("customer_id", "customers", "is_customer_orphaned")],
+    "order_items": [("order_id", "orders", "is_order_orphaned"), ("product_id", "products", "is_product_orphaned")],
+    "payments": [("order_id", "orders", "is_order_orphaned")],
+    "shipments": [("order_id", "orders", "is_order_orphaned")],
+}
+SILVER_ORDER = tuple(PARENTS)
 
 
 def winner_order(feed_name: str) -> list[Column]:
@@ -35,58 +52,178 @@ def winner_order(feed_name: str) -> list[Column]:
     return order
 
 
-def raw_state(store: TableStore, feed_name: str) -> VersionedState:
-    feed = FEEDS[feed_name]
-    return VersionedState(store.spark, os.path.join(store.root, "state", feed.table), feed.raw_schema)
+def _table(store: TableStore, layer: str, name: str, key: str) -> PartedTable:
+    return PartedTable(store.spark, os.path.join(store.root, "parted", layer, name), key)
+
+
+def raw_state(store: TableStore, feed_name: str) -> PartedTable:
+    """The winning raw row of every key, by month of loading."""
+    return _table(store, "raw", feed_name, FEEDS[feed_name].key)
+
+
+def silver_table(store: TableStore, name: str) -> PartedTable:
+    """A silver table that is kept up to date key by key, by month of loading."""
+    return _table(store, "silver", name, FEEDS[name].key)
+
 
+def gold_table(store: TableStore, name: str) -> PartedTable:
+    """A gold table that is kept up to date key by key, facts by month of their date."""
+    return _table(store, "gold", name, GOLD_KEYS[name])
 
-def merge_new_loads(store: TableStore, raw: DataFrame, feed_name: str, until=None) -> DataFrame:
+
+def merge_new_loads(store: TableStore, raw: DataFrame, feed_name: str, until=None) -> None:
     """Merge raw loads after the state's high-water mark (up to ``until``) into its state.
 
-    Returns the current state rows.  A run that finds no new load commits nothing.
+    A run that finds no new load writes nothing, except the first, which leaves an empty state.
     """
-    feed = FEEDS[feed_name]
-    state = raw_state(store, feed_name)
-    last = state.last_commit()
-    new = raw.where(F.col(feed.key).isNotNull())
-    if last is not None and last["high_water"] is not None:
-        new = new.where(F.col("ingestion_ts") > F.lit(last["high_water"]))
+    feed, state = FEEDS[feed_name], raw_state(store, feed_name)
+    new, mark = raw.where(F.col(feed.key).isNotNull()), state.source()
+    loaded = F.unix_micros("ingestion_ts")
+    if mark is not None:
+        new = new.where(F.col("ingestion_ts") > F.timestamp_micros(F.lit(int(mark))))
     if until is not None:
         new = new.where(F.col("ingestion_ts") <= F.lit(until))
-    high = new.agg(F.max("ingestion_ts")).first()[0]
-    if high is None:
-        return state.current()
-    merged = upsert_latest(state.current(), new, feed.key, winner_order(feed_name))
-    return state.commit(merged, high_water=high)
+    high = new.agg(F.max(loaded)).first()[0]
+    if high is None and mark is not None:
+        return
+    arrived = keep_latest(new, feed.key, winner_order(feed_name)).checkpoint()
+    contenders = arrived.withColumn("_stored", F.lit(0))
+    if mark is not None:
+        stored = state.current().join(arrived.select(feed.key), feed.key, "left_semi")
+        contenders = contenders.unionByName(stored.withColumn("_stored", F.lit(1)))
+    changed = keep_latest(contenders, feed.key, winner_order(feed_name)).where("_stored = 0").drop("_stored")
+    state.update(changed, changed.select(feed.key), F.date_format(utc_date("ingestion_ts"), "yyyy-MM"), str(high or 0))
+
+
+def _versions(tables: dict[str, PartedTable]) -> str:
+    return json.dumps({name: table.version() for name, table in tables.items()}, sort_keys=True)
+
+
+def _seen(table: PartedTable) -> dict[str, int]:
+    """The versions of its inputs that the table was last built from."""
+    return json.loads(table.source() or "{}")
+
+
+def _either(frames: list[DataFrame], key: str) -> DataFrame:
+    """All keys in any of the frames, as a stored table."""
+    return functools.reduce(DataFrame.unionAll, [f.toDF(key) for f in frames]).where(F.col(key).isNotNull()).distinct().checkpoint()
+
+
+def refresh_silver_table(store: TableStore, name: str, load_ts: datetime.datetime) -> None:
+    """Clean the keys whose raw row changed, and orphans whose parent has arrived since."""
+    key, silver = FEEDS[name].key, silver_table(store, name)
+    states = {n: raw_state(store, n) for n in (name, *(parent for _, parent, _ in PARENTS[name]))}
+    seen = _seen(silver)
+    if _versions(states) == silver.source():
+        return
+    affected = [states[name].changes(seen.get(name)).select(key)]
+    for reference, parent, orphaned in PARENTS[name] if seen else ():
+        arrived = states[parent].changes(seen.get(parent)).where("before IS NULL").select(F.col(states[parent].key).alias(reference))
+        affected.append(silver.current().where(orphaned).join(arrived, reference, "left_semi").select(key))
+    keys = _either(affected, key)
+    raw = {n: state.current() for n, state in states.items()}
+    raw[name] = raw[name].join(keys, key, "left_semi")
+    loaded = raw[name].select(key, F.date_format(utc_date("ingestion_ts"), "yyyy-MM").alias("_month"))
+    rows = silver_plan.SILVER_BUILDERS[name](raw, load_ts).join(loaded, key)
+    silver.update(rows, keys, F.col("_month"), _versions(states))
+
+
+def incremental_silver_refresh(raw: dict[str, DataFrame], store: TableStore, until=None, tables: tuple[str, ...] = SILVER_ORDER) -> dict[str, DataFrame]:
+    """Bring the silver tables up to date with the raw loads up to ``until``; returns them.
+
+    Repeating a run, or running again after a stop, gives the same tables.
+    """
+    now = datetime.datetime.now(datetime.timezone.utc)
+    for name in tables:
+        merge_new_loads(store, raw[name], name, until)
+    for name in tables:
+        refresh_silver_table(store, name, now)
+    return {name: silver_table(store, name).current() for name in tables}
+
+
+GOLD_KEYS = {
+    "dim_date": "date_key",
+    "dim_customer": "customer_id",
+    "dim_product": "product_id",
+    "fact_orders": "order_id",
+    "fact_order_items": "order_item_id",
+    "fact_payments": "payment_id",
+    "fact_shipments": "shipment_id",
+}
+#: The date by whose month a fact's rows are stored; dimensions are one part.
+_DATES = {"fact_orders": "order_date_key", "fact_order_items": "order_date_key", "fact_payments": "payment_date_key", "fact_shipments": "shipment_date_key"}
+#: The silver tables that each gold table is built from, its own first.
+_INPUTS = {
+    "dim_customer": ("customers",),
+    "dim_product": ("products",),
+    "fact_orders": ("orders", "order_items", "products", "payments", "shipments"),
+    "fact_order_items": ("order_items", "orders", "products"),
+    "fact_payments": ("payments", "orders"),
+    "fact_shipments": ("shipments", "orders"),
+}
+
+
+def _values(changes: DataFrame, column: str) -> DataFrame:
+    """The column's values in changed rows, before and after."""
+    return changes.select(F.explode(F.array(f"before.{column}", f"after.{column}")))
+
+
+def _affected(name: str, silver: dict[str, DataFrame], changes: dict[str, DataFrame]) -> DataFrame:
+    """Keys of the gold rows that the changes reach."""
+    key, own = GOLD_KEYS[name], _INPUTS[name][0]
+    found = [changes[own].select(FEEDS[own].key)]
+    if name == "fact_orders":
+        found += [_values(changes[child], "order_id") for child in ("order_items", "payments", "shipments")]
+        found.append(silver["order_items"].join(changes["products"], "product_id", "left_semi").select("order_id"))
+    else:
+        found += [silver[own].join(changes[parent], FEEDS[parent].key, "left_semi").select(key) for parent in _INPUTS[name][1:]]
+    return _either(found, key)
+
+
+def refresh_gold_table(store: TableStore, name: str, rates: DataFrame, load_ts: datetime.datetime) -> None:
+    """Build the gold rows again that changed silver rows reach; rows that no longer qualify go."""
+    key, gold = GOLD_KEYS[name], gold_table(store, name)
+    inputs = {n: silver_table(store, n) for n in _INPUTS[name]}
+    if _versions(inputs) == gold.source():
+        return
+    seen, silver = _seen(gold), {n: table.current() for n, table in inputs.items()}
+    keys = _affected(name, silver, {n: table.changes(seen.get(n)) for n, table in inputs.items()})
+    part = {n: rows.join(keys, key, "left_semi") if key in rows.columns else rows for n, rows in silver.items()}
+    month = F.coalesce(F.date_format(_DATES[name], "yyyy-MM"), F.lit("undated")) if name in _DATES else F.lit("all")
+    gold.update(gold_plan.GOLD_BUILDERS[name](part, rates, load_ts), keys, month, _versions(inputs))
 
 
-def silver_from_states(states: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Silver tables from the latest-raw-row states (one row per key already)."""
-    return silver_plan.build_silver(states)
+def refresh_calendar(store: TableStore) -> None:
+    """Write the calendar again if the span of order dates has moved."""
+    gold, orders = gold_table(store, "dim_date"), silver_table(store, "orders")
+    span = orders.current().agg(F.min("order_date_key").cast("string"), F.max("order_date_key").cast("string")).first()
+    source = json.dumps(list(span))
+    if source != gold.source():
+        days = gold_plan.dim_date(orders.current())
+        keys = days.select("date_key")
+        gold.update(days, keys if gold.source() is None else _either([keys, gold.current().select("date_key")], "date_key"), F.lit("all"), source)
 
 
-def incremental_silver_refresh(
-    spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, until=None
-) -> dict[str, DataFrame]:
-    """Bring all six states up to date from new loads and store the silver tables.
+def incremental_gold_refresh(raw: dict[str, DataFrame], rates: DataFrame, store: TableStore, until=None) -> dict[str, DataFrame]:
+    """Bring silver and then gold up to date with the raw loads up to ``until``; returns the gold tables.
 
-    Returns the stored silver tables.  Repeating a run, or running again after a
-    stop, gives the same tables because merges are idempotent and each state
-    advances its own mark only after its version is written.
+    Every table then equals one built from all those loads, apart from load times.  Without
+    new loads nothing is written.
     """
-    states = {name: merge_new_loads(store, raw[name], name, until) for name in SILVER_ORDER}
-    built = silver_from_states(states)
-    return {name: store.replace("silver_incremental", name, built[name]) for name in SILVER_ORDER}
+    incremental_silver_refresh(raw, store, until)
+    now = datetime.datetime.now(datetime.timezone.utc)
+    refresh_calendar(store)
+    for name in _INPUTS:
+        refresh_gold_table(store, name, rates, now)
+    return {name: gold_table(store, name).current() for name in GOLD_TABLES}
 
 
-def orders_merge(spark: SparkSession, raw_orders: DataFrame, raw_customers: DataFrame, store: TableStore, until=None) -> DataFrame:
-    """Upsert new raw order loads into the stored order state; return clean orders.
+def orders_merge(raw: dict[str, DataFrame], store: TableStore, until=None) -> DataFrame:
+    """Upsert new raw order loads into the silver orders; returns them.
 
-    Orphan flags are taken against the customer keys as they are now.
+    Orphan flags are taken against the customers loaded by then.
     """
-    state = merge_new_loads(store, raw_orders, "orders", until)
-    orders = silver_plan.clean_orders(state, raw_customers).drop("silver_load_timestamp")
-    return store.replace("silver_incremental", "orders_merged", orders)
+    return incremental_silver_refresh(raw, store, until, ("customers", "orders"))["orders"]
 
 
 def changed_partitions(new: DataFrame, stored: DataFrame | None, part_col: str) -> list:

@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The path and its file system, as Spark itself reads them."""
     sc = spark.sparkContext
     jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,7 +41,7 @@ def full_address(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, the same from every working directory."""
     if "://" not in path and not path.startswith("/"):
         path = os.path.abspath(path)
-    jpath, fs = _hadoop_path(spark, path)
+    jpath, fs = hadoop_path(spark, path)
     return fs.makeQualified(jpath).toString()
 
 
@@ -76,7 +76,7 @@ class TableStore:
 
     def versions(self, layer: str, table: str) -> list[str]:
         """The folders of the table's complete versions, oldest first."""
-        base, fs = _hadoop_path(self.spark, self.path(layer, table))
+        base, fs = hadoop_path(self.spark, self.path(layer, table))
         if not fs.exists(base):
             return []
         names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory() and s.getPath().getName().startswith("v"))
@@ -84,7 +84,7 @@ class TableStore:
         return [f for f in folders if self._complete(f)]
 
     def _complete(self, folder: str) -> bool:
-        jpath, fs = _hadoop_path(self.spark, os.path.join(folder, "_SUCCESS"))
+        jpath, fs = hadoop_path(self.spark, os.path.join(folder, "_SUCCESS"))
         return fs.exists(jpath)
 
     def define_view(self, name: str, query: str) -> str:
@@ -125,7 +125,7 @@ class TableStore:
 
     def folder_exists(self, layer: str, table: str) -> bool:
         """True when the table's folder exists (it may have been written in parts)."""
-        jpath, fs = _hadoop_path(self.spark, self.path(layer, table))
+        jpath, fs = hadoop_path(self.spark, self.path(layer, table))
         return fs.exists(jpath)
 
     def drop_old_versions(self, layer: str, table: str) -> list[str]:
@@ -134,7 +134,7 @@ class TableStore:
         left = []
         for folder in self.versions(layer, table)[:-1]:
             if folder in mine:
-                jpath, fs = _hadoop_path(self.spark, folder)
+                jpath, fs = hadoop_path(self.spark, folder)
                 fs.delete(jpath, True)
             else:
                 left.append(folder)
