@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.text_batches import mix, slices, word_hashes
+from tidemart.llm.text_batches import mix, slices, with_last, word_hashes
 from tidemart.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -69,7 +69,7 @@ def _common(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, docs, size = [], 0, 0
-        for last, batch in _with_last(slices(batches, 1)):
+        for last, batch in with_last(slices(batches, 1)):
             sets = shingle_sets(batch.column(1)) if batch is not None else []
             held += sets
             docs, size = docs + len(sets), size + sum(map(len, sets))
@@ -85,12 +85,6 @@ def _common(texts: DataFrame) -> np.ndarray:
     return np.sort(rows["code"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch | None]]:
-    for batch in batches:
-        yield False, batch
-    yield True, None
-
-
 def _parities(codes: np.ndarray) -> bytes:
     """One bit for each of about as many classes as there are codes: whether an odd number of them falls into it."""
     bits = max(64, 1 << int(len(codes) - 1).bit_length())
@@ -211,9 +205,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = usable.groupBy("one", "two", "size").agg(F.min("id").alias("node"))
     shared = usable.select("id", F.explode("first").alias("shingle"))
     pivots = shared.groupBy("shingle").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last").drop("last")
-    regions = shared.join(pivots, "shingle").select("pivot", "id").distinct().join(classes.select(F.col("node").alias("id")), "id", "left_semi").checkpoint()
-    parts = regions.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("members")).where("members > 1").drop("members")
-    regions = regions.join(parts, "pivot")
+    # Each step is a bit: sizes on it differ by less than the largest factor between similar sets.
+    step = F.pow(F.lit(2.0), F.least(F.floor(F.log("size") / float(np.log(100 / SIMILAR))), F.lit(62))).cast("long")
+    regions = shared.join(pivots, "shingle").select("pivot", "id").distinct().join(classes.select(F.col("node").alias("id"), step.alias("step")), "id").checkpoint()
+    parts = regions.groupBy("pivot").agg(
+        F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("members"), F.bit_or("step").alias("some")
+    ).where("members > 1")
+    # Similar sets are at most a step of size apart. A member leaves if every step has one member only, and the next ones none.
+    near = F.shiftleft("step", 1).bitwiseOR(F.shiftrightunsigned("step", 1)).bitwiseAND(F.col("some")) != 0
+    regions = regions.join(parts, "pivot").where(near | (F.bit_count("some") < F.col("members"))).select("pivot", "id", "parts")
 
     def possible(group: pa.Table) -> pa.Table:
         keep = _possible(group["size"].to_numpy(), group["parities"].to_pylist())

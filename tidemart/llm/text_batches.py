@@ -32,6 +32,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: int = 0, size: int = SLICE
             start = stop
 
 
+def with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch | None]]:
+    """Each batch with False, and then True, when what is held back must be sent."""
+    for batch in batches:
+        yield False, batch
+    yield True, None
+
+
 Work = Callable[[list[str]], dict[str, object]]
 
 
