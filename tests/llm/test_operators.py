@@ -198,33 +198,40 @@ def test_nearest_equal_brute_force(spark, monkeypatch):
 
 
 def naive_scores(texts, learned):
-    """Scores by a model whose counts are kept in one place; a learned token doesn't count for itself."""
+    """Scores by a model whose counts are kept in one place."""
     split = [[*(t or "").lower().split(), None] for t in texts]
     times = Counter(tuple(s[i : i + n]) for s, x in zip(split, learned) if x for n in (1, 2, 3) for i in range(len(s) - n + 1))
     total, distinct = sum(v for k, v in times.items() if len(k) == 1), sum(len(k) == 1 for k in times)
 
-    def chance(words, own):
+    def chance(words):
         if len(words) == 1:
             return (times[words] + 1) / (total + distinct + 1)
         prior = (language_model.PAIR_PRIOR, language_model.TRIPLE_PRIOR)[len(words) - 2]
-        return (times[words] - own + prior * chance(words[1:], own)) / (times[words[:-1]] - own + prior)
+        return (times[words] + prior * chance(words[1:])) / (times[words[:-1]] + prior)
 
-    scores = [sum(math.log10(chance(tuple(s[max(0, i - 2) : i + 1]), x)) for i in range(len(s))) for s, x in zip(split, learned)]
+    scores = [sum(math.log10(chance(tuple(s[max(0, i - 2) : i + 1]))) for i in range(len(s))) for s in split]
     return scores, chance, {k[0] for k in times if len(k) == 1}
 
 
-@pytest.mark.parametrize("held", [1_000_000, 50])
-def test_language_model_keeps_every_ngram(documents, monkeypatch, held):
-    monkeypatch.setattr(language_model, "HELD_TOKENS", held)
+@pytest.mark.parametrize("size", [1 << 20, 700])
+def test_language_model_keeps_every_ngram(documents, monkeypatch, size):
+    for name in ("PART_BYTES", "RANGE_BYTES", "HELD_TOKENS"):
+        monkeypatch.setattr(language_model, name, size)
     rng = random.Random(6)
     texts = [None, "", "ka", *(" ".join(itertools.chain.from_iterable((w, w + "x") for w in rng.choices(WORDS, k=20))) for _ in range(80)), "rare pair seen", "rare pair seen"]
     learned = [i % 7 != 2 for i in range(len(texts) - 1)] + [False]
     expected, chance, words = naive_scores(texts, learned)
     rows = language_model.score(documents(texts), F.col("doc_id").isin([i for i, x in enumerate(learned) if x])).orderBy("doc_id").collect()
     assert [r.score for r in rows] == pytest.approx(expected)
-    assert rows[-1].score > rows[-1].base_score and sum(r.score - r.base_score for r in rows) > 0
+    assert rows[-1].score == rows[-2].score and rows[-1].score > rows[-1].base_score and sum(r.score - r.base_score for r in rows) > 0
     for context in (("kan", "kanx"), ("kanx", "los"), ("rare", "pair"), ("new", "words")):
-        assert sum(chance((*context, w), 0) for w in [*words, "unknown"]) == pytest.approx(1)
+        assert sum(chance((*context, w)) for w in [*words, "unknown"]) == pytest.approx(1)
+
+
+def test_language_model_of_no_rows(documents):
+    assert language_model.score(documents([]), F.lit(True)).count() == 0
+    row = language_model.score(documents(["a b"]), F.lit(None)).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0)
 
 
 def test_classifiers_on_held_out_rows():
