@@ -2,7 +2,7 @@
 
 Unrelated documents are all equally far from any pivot, so pivots are found where documents
 meet. Two documents can only be that similar if they share one of the first fifth of their
-shingles, in one order for the whole corpus that puts common shingles last. The smallest
+shingles, in one order for the whole corpus that puts frequent shingles last. The smallest
 document with such a shingle is its pivot, and the documents that share it form the pivot's
 region; those near several pivots belong to several regions.
 
@@ -30,8 +30,8 @@ from tidemart.operators.components import connected_components
 SHINGLE_WORDS = 5
 #: Two sets link when 100 times their intersection is at least this many times their union.
 SIMILAR = 80
-#: A shingle in more than one of so many documents is ordered last.
-COMMON_SHARE = 1000
+#: Shingles in more than one of so many documents are ordered by frequency, after all others.
+COMMON_SHARE = 5000
 #: Documents of a region that one task compares.
 BLOCK = 3000
 #: Members of a large region that all its blocks hold.
@@ -60,8 +60,8 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def _common(texts: DataFrame) -> np.ndarray:
-    """Shingles that occur in more than one of COMMON_SHARE documents.
+def _common(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that occur in more than one of COMMON_SHARE documents, and each one's rank by frequency.
 
     There are at most COMMON_SHARE times as many as a document has on average. Counts below
     the share within a task's rows aren't sent; any order keeps the result exact.
@@ -81,8 +81,10 @@ def _common(texts: DataFrame) -> np.ndarray:
 
     total = texts.count()
     often = texts.mapInArrow(count, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
-    rows = often.where(F.col("times") > total / COMMON_SHARE).select("code").toPandas()
-    return np.sort(rows["code"].to_numpy(dtype=np.int64).view(np.uint64))
+    rows = often.where(F.col("times") > total / COMMON_SHARE).toPandas().sort_values(["times", "code"])
+    codes = rows["code"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], order
 
 
 def _parities(codes: np.ndarray) -> bytes:
@@ -92,7 +94,16 @@ def _parities(codes: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _marks(texts: DataFrame, common: np.ndarray) -> DataFrame:
+def _by_rarity(codes: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The codes in the corpus's order: those that aren't common, then the others from the rarest to the most frequent."""
+    if not len(common):
+        return codes
+    place = np.minimum(np.searchsorted(common, codes), len(common) - 1)
+    usual = common[place] == codes
+    return np.concatenate([codes[~usual], codes[usual][np.argsort(ranks[place[usual]])]])
+
+
+def _marks(texts: DataFrame, common: np.ndarray, ranks: np.ndarray) -> DataFrame:
     """Per document: set size, two codes that stand for the whole set, the shingles of which a similar document has one, and parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,9 +111,8 @@ def _marks(texts: DataFrame, common: np.ndarray) -> DataFrame:
             sets = shingle_sets(batch.column(1))
             first = []
             for codes in sets:
-                usual = np.isin(codes, common, assume_unique=True, kind="sort") if len(common) else np.zeros(len(codes), bool)
                 needed = len(codes) - -(-SIMILAR * len(codes) // 100) + 1 if len(codes) else 0
-                first.append(np.concatenate([codes[~usual], codes[usual]])[:needed].view(np.int64))
+                first.append(_by_rarity(codes, common, ranks)[:needed].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in first])]).astype(np.int32)
             sums = [np.array([mix(s ^ np.uint64(salt)).sum() for s in sets], dtype=np.uint64).view(np.int64) for salt in (0, 0x5BD1E995)]
             yield pa.RecordBatch.from_arrays(
@@ -199,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows that repeat give as many rows. An id that stands for several texts joins what those texts are linked with.
     """
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    marks = _marks(texts, _common(texts)).checkpoint()
+    marks = _marks(texts, *_common(texts)).checkpoint()
     usable = marks.where("id is not null and size > 0")
     # One document stands for all with the same set.
     classes = usable.groupBy("one", "two", "size").agg(F.min("id").alias("node"))
