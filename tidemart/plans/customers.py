@@ -61,6 +61,8 @@ def rfm_kmeans_segments(clv: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     t = t.withColumn("_recency", F.col("recency_days").cast("double")).withColumn("_frequency", F.col("frequency").cast("double"))
     # k-means makes one pass per iteration; cut the lineage so each pass reads stored rows.
     t = t.checkpoint()
+    if t.isEmpty():
+        return t.select("customer_id", F.lit(0).alias("segment"), "recency_days", "frequency", "monetary")
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_recency", "_frequency", "_log_monetary"], outputCol="_raw"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NULL_LEVEL = "NULL"
+COEFFICIENTS = "feature string, coefficient double, rows bigint"
 
 
 def _levels(df: DataFrame, col: str) -> list[str | None]:
@@ -44,7 +45,7 @@ def _coefficients(
     counts = train.agg(F.count(F.lit(1)).alias("intercept"), *[F.count_if(F.col(c) != 0).alias(c) for c in cols]).first()
     rows = [("intercept", float(intercept), int(counts["intercept"]))]
     rows += [(n, float(b), int(counts[c])) for n, b, c in zip(names, coefs, cols)]
-    return spark.createDataFrame(rows, "feature string, coefficient double, rows bigint")
+    return spark.createDataFrame(rows, COEFFICIENTS)
 
 
 def payment_failure_model(fact_payments: DataFrame, model_path: str | None = None, l2: float = 0.0005) -> DataFrame:
@@ -52,7 +53,7 @@ def payment_failure_model(fact_payments: DataFrame, model_path: str | None = Non
 
     Minimises mean log-loss + ``l2`` x sum of squared coefficients (intercept free).
     Spark's penalty is regParam/2 x ||b||^2 on unstandardised features, so regParam
-    is 2 x ``l2``.
+    is 2 x ``l2``.  Without such payments there are no coefficients.
     """
     spark = fact_payments.sparkSession
     data = fact_payments.where(F.col("payment_status").isin("SUCCESS", "FAILED")).select(
@@ -61,6 +62,8 @@ def payment_failure_model(fact_payments: DataFrame, model_path: str | None = Non
         F.coalesce(F.log1p(F.col("payment_amount_usd").cast("double")), F.lit(0.0)).alias("log_amount"),
         (F.col("payment_status") == "FAILED").cast("double").alias("label"),
     ).checkpoint()
+    if data.isEmpty():
+        return spark.createDataFrame([], COEFFICIENTS)
     cols, names = [], []
     for prefix, col, base in (("method", "payment_method", "CARD"), ("currency", "original_currency", "USD")):
         for level in _levels(data, col):
@@ -90,6 +93,7 @@ def delivery_days_model(fact_shipments: DataFrame, model_path: str | None = None
 
     The base levels are the alphabetically first carrier and Monday; levels never
     present are left out.  Solved through the normal equations, an exact solution.
+    Without dated deliveries there are no coefficients.
     """
     spark = fact_shipments.sparkSession
     data = fact_shipments.where(F.col("delivery_days").isNotNull() & F.col("shipment_date").isNotNull()).select(
@@ -97,6 +101,8 @@ def delivery_days_model(fact_shipments: DataFrame, model_path: str | None = None
         F.date_format("shipment_date", "EEE").alias("weekday"),
         F.col("delivery_days").cast("double").alias("label"),
     ).checkpoint()
+    if data.isEmpty():
+        return spark.createDataFrame([], COEFFICIENTS)
     carriers = _levels(data, "carrier")
     named = [c for c in carriers if c is not None]
     base_carrier = named[0] if named else None
