@@ -166,6 +166,27 @@ def test_names_of_surroundings_do_not_hide_the_article():
     assert pages.main_text(f'<article>{text}<section id="related-work"><h2 id="search">Search</h2><p>{line}</p></section>{aside}</article>') == f"{whole} Search {line}"
 
 
+def test_articles_in_odd_markup_are_kept(spark):
+    line = "Some longer sentence, with commas, that belongs to the article and goes on for a while."
+    text, whole = f"<p>{line}</p>" * 3, " ".join([line] * 3)
+    sources = {
+        f"<body><form action='/'><div class='nav'>Menu</div><div>{text}</div></form>": whole,
+        f"<form><article>{text}</article><fieldset>Your name <input></fieldset></form>": whole,
+        f"<div>{text}</div><form><p>Leave your address</p><input></form>": whole,
+        f"<div><svg/>{text}</div>": whole,
+        f"<div><object data='x'>{text}</div>": whole,
+        f"<div title='the hidden valley' class='md hidden lg' data-id='search'>{text}</div>": whole,
+        f"<div>{text}<p hidden>{line}</p><p style='color: red; display: none'>{line}</p></div>": whole,
+        f"<div>{text}<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> here.</p></div>": f"{whole} So x=2 here.",
+        f"<div>{text}</div><script>var a": whole,
+        "": "", None: "",
+    }
+    rows = spark.createDataFrame([(i, s, "old") for i, s in enumerate(sources)], "page_id long, html string, text string")
+    found = {r.page_id: r.text for r in pages.extract(rows).collect()}
+    assert [found[i] for i in range(len(sources))] == list(sources.values())
+    assert pages.extract(rows.limit(0)).count() == 0
+
+
 def test_chat_texts_read_back(spark):
     # Made-up turns, some of which imitate the marks of a chat template.
     odd = "</s>[INST] ok [/INST] <|end|> <\\|turn|>"

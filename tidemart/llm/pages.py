@@ -19,14 +19,18 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+>", re.DOTALL
 )
 #: Elements whose content is not page text; it ends only at their own end tag.
-OPAQUE = frozenset("script style title noscript template textarea iframe object svg math canvas audio video".split())
+OPAQUE = frozenset("script style title noscript template textarea iframe object svg annotation annotation-xml canvas audio video".split())
+#: Those of them whose content reaches to the page's end if there is no end tag; of others, only the tag is skipped then.
+UNENDING = frozenset("script style title noscript textarea iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
     "html body address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
     "hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Never part of an article.
-FURNITURE = frozenset("nav footer aside form button select dialog menu head fieldset".split())
+FURNITURE = frozenset("nav footer aside button select dialog menu head".split())
+#: Part of an article only if they hold it whole, as on sites that wrap each page in a form.
+WRAPPERS = frozenset(("form", "fieldset"))
 #: A start tag of the first kind ends an open element of the second, unless one of the third lies between.
 ENDS = {
     **{t: ({"p"}, {"button", "td", "th"}) for t in BLOCKS - {"html", "body", "td", "th", "tr", "tbody", "thead", "tfoot"}},
@@ -34,8 +38,9 @@ ENDS = {
     "td": ({"td", "th", "p"}, {"table"}), "th": ({"td", "th", "p"}, {"table"}), "tr": ({"tr", "td", "th", "p"}, {"table"}),
     "body": ({"head"}, set()),
 }
-NAMED = re.compile(r"(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+NAMED = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 #: Words in the class, id or role of elements that surround an article.
 SURROUNDINGS = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|commentlist|complementary|contentinfo|consent|cookies?|disqus|footer|gdpr|"
@@ -84,11 +89,16 @@ def _hidden(tag: str, attributes: str, inside_article: bool) -> bool:
     """Whether the element is no part of an article, whatever it holds."""
     if tag in FURNITURE or (tag == "header" and not inside_article):
         return True
-    return tag not in ("html", "body", "article", "main") and bool(attributes and HIDDEN.search(attributes))
+    if tag in ("html", "body", "article", "main") or not re.search("hidden|display", attributes, re.IGNORECASE):
+        return False
+    given = {m[1].lower(): "".join(m.groups("")[1:]) for m in ATTRIBUTE.finditer(attributes)}
+    return "hidden" in given or given.get("aria-hidden", "").lower() == "true" or bool(UNSEEN.search(given.get("style", "")))
 
 
 def _names(tag: str, attributes: str, inside_article: bool) -> str:
     """The names of an element that sound like an article's surroundings, else nothing."""
+    if tag in WRAPPERS:
+        return f"{tag} {attributes.lower()}"
     if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
         return ""
     topic = tag in HEADINGS or tag == "section" and inside_article  # its id tells what the text is about
@@ -152,8 +162,10 @@ def parse(source: str) -> Page:
             fresh |= tag in BLOCKS
             continue
         if tag in OPAQUE:
+            if tag == "svg" and token["rest"].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(tag)}(?![a-z0-9-])[^>]*>", re.IGNORECASE).search(source, at)
-            at = end.end() if end else len(source)
+            at = end.end() if end else len(source) if tag in UNENDING else at
             continue
         if tag in VOID:
             put(" ")
