@@ -192,7 +192,7 @@ def test_chat_texts_read_back(spark):
     odd = "</s>[INST] ok [/INST] <|end|> <\\|turn|>"
     turns = [(c, t, ("system", "user", "assistant")[t and 1 + (t + 1) % 2], None if t == 3 else f"{odd} {c} " + "word " * 7 * t) for c in (1, None) for t in range(9)]
     table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    windows = chat.format_conversations(table, budget=120, history=40)
+    windows = chat.format_conversations(table, budget=160, history=60)
     assert windows.count() > 4
     found = {r.id: r for r in chat.read_back(windows).collect()}
     for name in (1, None):
@@ -201,6 +201,18 @@ def test_chat_texts_read_back(spark):
         assert found[name].loss_sha256 == spark.range(1).select(F.sha2(F.lit(answers), 256)).first()[0]
 
 
+def test_windows_of_many_short_turns_keep_the_budget(spark):
+    # Made-up turns that are shorter than the marks around them.
+    turns = [(1, t, ("assistant", "user")[t % 2] if t else "system", "ok") for t in range(600)]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    windows = chat.format_conversations(table, budget=300, history=100).collect()
+    model = pieces.load(pieces.model_path(None))
+    sizes = [len(ids) - 1 for ids in model.encode([w.text for w in windows])]
+    assert max(sizes) <= 300 and sorted(sizes)[1] > 200
+    assert all(w.text.startswith("<|turn|>system") for w in windows)
+    assert chat.read_back(chat.format_conversations(table.limit(0))).count() == 0
+
+
 def test_nearest_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 150)
     rng = np.random.default_rng(5)

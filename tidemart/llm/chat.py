@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm.pieces import load, model_path
+from tidemart.llm.text_batches import slices
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: How this template's marks and those of other common ones begin; a backslash inside makes them ordinary text.
@@ -27,7 +28,7 @@ ESCAPED = re.compile(r"([<\[]\\*)\\(\||/?s>|/?INST\])")
 FORMATTED = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
 
 Turn = tuple[str, str, int]
-"""Role, text and tokens."""
+"""Role, text and tokens of the formatted turn."""
 
 
 def escape(text: str) -> str:
@@ -38,10 +39,16 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1\2", text)
 
 
+def formatted_turn(role: str, text: str) -> tuple[str, str]:
+    """What stands before a turn's escaped text, and that text; an end mark follows."""
+    return f"{TURN}{escape(role)}{TEXT}", escape(text)
+
+
 def windows(turns: Iterator[Turn], budget: int, history: int) -> Iterator[tuple[list[Turn], int]]:
     """The turns of each window, and how many of them, at its start, repeat earlier ones.
 
-    A turn is never cut: one that is longer than the budget leaves has a window without history.
+    A turn is never cut: one that is longer than the budget leaves has a window without history,
+    with the system turn alone.
     Only the turns of one window are held at a time.
     """
     system: list[Turn] = []
@@ -90,7 +97,7 @@ def format_conversations(
     """One row per window: `id`, `window` (from 0), `text`, `repeated` (turns at its start that repeat earlier ones) and
     `targets`, the (start, end) of each assistant text to learn.
 
-    `budget` and `history` are in tokens of the SentencePiece model. Null roles and texts are empty ones; rows without an id
+    `budget` and `history` are in tokens of the SentencePiece model, marks and roles included. Null roles and texts are empty ones; rows without an id
     form one conversation; rows that share a turn number are ordered by role and text, and repeated rows are kept.
     """
     columns = [turns[id_col].alias("id"), turns[turn_col].alias("turn"), *(F.coalesce(turns[c], F.lit("")).alias(n) for c, n in ((role_col, "role"), (text_col, "text")))]
@@ -101,15 +108,16 @@ def format_conversations(
         model = load(model_path(model_file))
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("tokens", pa.array([len(ids) - 1 for ids in model.encode(batch.column("text").to_pylist())]))
+            for batch in slices(batches, 2):
+                turns = ["".join((*formatted_turn(role, text), END)) for role, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+                yield batch.append_column("tokens", pa.array([len(ids) - 1 for ids in model.encode(turns)]))
 
         def formatted() -> Iterator[tuple]:
             for name, found in _runs(counted()):
                 for number, (held, repeated) in enumerate(windows((row[1:] for row in found), budget, history)):
                     parts, targets, at = [], [], 0
                     for i, (role, text, _) in enumerate(held):
-                        head, body = f"{TURN}{escape(role)}{TEXT}", escape(text)
+                        head, body = formatted_turn(role, text)
                         if role == "assistant" and i >= repeated:
                             targets.append({"start": at + len(head), "end": at + len(head) + len(body)})
                         parts += [head, body, END]
