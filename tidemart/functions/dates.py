@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidemart.functions.columns import col_of
 
 MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
@@ -27,12 +26,6 @@ def utc_wall_clock(instant: Column | str) -> Column:
     return F.convert_timezone(None, F.lit("UTC"), col_of(instant))
 
 
-def utc_hour(instant: Column | str) -> Column:
-    """An instant truncated to the start of its UTC hour (still an instant)."""
-    micros = F.floor(F.unix_micros(col_of(instant)) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
-    return F.timestamp_micros(micros)
-
-
 def week_start(d: Column | str) -> Column:
     """The Monday on or before a date, so weeks spanning New Year stay whole."""
     return F.date_trunc("week", col_of(d)).cast("date")

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.columns import col_of
 
-RATE_TYPE = "decimal(10,2)"
-
 
 def count_true(c: Column | str) -> Column:
     """Rows where the boolean is true (NULL and false do not count)."""
@@ -27,11 +25,6 @@ def percent(part: Column, whole: Column, places: int = 2) -> Column:
     return F.round(num / den, places)
 
 
-def percent_of_rows(cond: Column | str) -> Column:
-    """Share of the group's rows meeting a condition, as decimal(10,2)."""
-    return percent(count_true(cond), F.count(F.lit(1))).cast(RATE_TYPE)
-
-
 def ratio_percent(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """round(100 * numerator / denominator, places) for decimal sums; NULL on 0 or NULL.
 
@@ -49,8 +42,3 @@ def mean(c: Column | str) -> Column:
     """Mean of the non-NULL values as a double: exact sum divided by count."""
     c = col_of(c)
     return F.sum(c).cast("double") / F.nullif(F.count(c), F.lit(0))
-
-
-def sum_of(c: Column | str, type_name: str) -> Column:
-    """Sum cast to a fixed result type; NULL when every value is NULL."""
-    return F.sum(col_of(c)).cast(type_name)

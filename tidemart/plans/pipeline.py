@@ -38,10 +38,6 @@ def read_silver(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read("silver", name) for name in SILVER_OUTPUTS}
 
 
-def read_gold(store: TableStore) -> dict[str, DataFrame]:
-    return {name: store.read("gold", name) for name in quality_plan.GOLD_TABLES}
-
-
 def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, load_ts=None) -> DataFrame:
     """Replace the seven silver tables, parents first, then store the silver quality report.
 
