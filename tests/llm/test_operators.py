@@ -134,12 +134,32 @@ def test_each_disguise_of_dots_is_found():
             assert personal_data.masked(text) == text.replace(part, f"<{kind.upper()}>")
 
 
+def test_long_names_and_other_fonts_are_found():
+    # Made-up addresses.
+    for part in (" dot ".join("abcdefghijklmnopqrstuvwxyz") + " at example dot com", "𝐣𝐚𝐧𝐞@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐜𝐨𝐦", "ⓙⓐⓝⓔ@example.com"):
+        assert personal_data.find(f"to {part} now") == ([], [("email", 3, 3 + len(part))])
+
+
+def naive_personal_data(text):
+    found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(n) <= 255 for n in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([ -]?[0-9])+", text):
+        digits = [int(c) for c in m[0] if c.isdigit()]
+        doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+        if 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0:
+            found.append(("card", m))
+    found += [("phone", m) for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
+    return [(kind, m.start(), m.end()) for kind, m in found]
+
+
 def test_plain_personal_data_equals_the_patterns():
-    rng = random.Random(4)
-    for _ in range(5000):
-        text = "".join(rng.choice("aB1.@@-_ +()02345678911é") for _ in range(rng.randrange(60)))
-        emails = [("email", m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
-        assert [s for s in personal_data.plain(text) if s[0] == "email"] == emails
+    rng, kinds = random.Random(4), set()
+    for i in range(20_000):
+        letters = ("aB1.@@-_ +()02345678911é", "1234567890 -", "12..0", "+12345 ().-")[i % 4]
+        text = "".join(rng.choice(letters) for _ in range(rng.randrange(60)))
+        assert personal_data.plain(text) == naive_personal_data(text)
+        kinds |= {kind for kind, _, _ in personal_data.plain(text)}
+    assert kinds == set(personal_data.KINDS)
 
 
 def test_masking_keeps_other_columns(documents):

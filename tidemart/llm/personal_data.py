@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,8 +65,10 @@ def plain(text: str) -> list[Span]:
 
 
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-#: Cyrillic and Greek letters drawn like these Latin ones.
-LOOKALIKES = dict(zip("авеікмнорсстухѕјԁАВЕІКМНОРСТУХЅЈαορνιΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abeikmhopcctyxsjdABEIKMHOPCTYXSJaopviABEZHIKMNOPTYX"))
+#: Cyrillic, Greek and further letters drawn like these Latin ones.
+LOOKALIKES = dict(zip("авеікмнорсстухѕјԁһԛԝАВЕІКМНОРСТУХЅЈαορνικτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧɡı", "abeikmhopcctyxsjdhqwABEIKMHOPCTYXSJaopviktuxABEZHIKMNOPTYXgi"))
+#: How Unicode names variants of a character that are drawn in another font, width or size.
+STYLES = ("<font>", "<wide>", "<small>")
 INVISIBLE = "­​‌‍⁠﻿"
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _OPEN, _SHUT = r"(?<!\s)\s*[\[({<]\s*", r"\s*[\])}>]\s*"
@@ -76,10 +78,11 @@ SPELLED = re.compile(rf"\b(?:plus[ ,-]+)?{_WORD}(?:[ ,-]+(?:{_WORD}\b|[0-9]+)|(?
 _LABEL = r"[^\W_](?:[\w-]*[^\W_])?"
 _DOT = rf"(?:{_OPEN}(?:dot|\.){_SHUT}|(?<!\s)\s+dot\s+)"
 DOT = re.compile(_DOT, re.IGNORECASE)
+#: Without this and the letters "dot" no text has a disguised dot; much faster to search than DOT.
+BRACKETED_DOT = re.compile(r"[\[({<]\s*\.")
 DISGUISED_EMAIL = re.compile(rf"(?:{_OPEN}(?:at|@){_SHUT}|(?<!\s)\s+at\s+|@)(?={_LABEL}(?:(?:{_DOT}|\.){_LABEL})+)", re.IGNORECASE)
-#: What stands before an "at", where it has disguised dots; a local part has 64 characters at most.
-DOTTED_NAME = re.compile(rf"(?<![\w.%+-])(?:[\w.%+-]+{_DOT})+[\w.%+-]+\Z", re.IGNORECASE)
-LONGEST_NAME = 100
+#: A name with disguised dots, as it may stand before an "at".
+DOTTED_NAME = re.compile(rf"(?<![\w.%+-])[\w.%+-]++(?:{_DOT}[\w.%+-]++)+", re.IGNORECASE)
 DOTTED_NUMBERS = re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:{_DOT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])", re.IGNORECASE)
 _TOKEN = re.compile(rf"plus|{_WORD}|dot|[0-9]|\.", re.IGNORECASE)
 _VALUES = {"plus": "+", "dot": ".", ".": ".", **{w: str(i) for i, w in enumerate(DIGIT_WORDS)}}
@@ -93,11 +96,13 @@ def _ascii_like(letter: str) -> str:
         return str(digit)
     if letter in LOOKALIKES:
         return LOOKALIKES[letter]
-    wide = unicodedata.normalize("NFKC", letter) if "！" <= letter <= "～" else letter
-    return wide
+    style = unicodedata.decomposition(letter).split(" ")[0]
+    usual = unicodedata.normalize("NFKC", letter)
+    drawn_otherwise = style in STYLES or style == "<circle>" and usual.isalpha()
+    return usual if drawn_otherwise and len(usual) == 1 and usual.isascii() else letter
 
 
-#: Characters that _ascii_like changes: digits of other scripts, full-width forms, lookalikes and invisible ones.
+#: Characters that _ascii_like changes: digits of other scripts, other fonts and widths, lookalikes and invisible ones.
 FOREIGN = {c for c in map(chr, range(0x80, 0x1FBFA)) if _ascii_like(c) != c}
 
 
@@ -142,6 +147,18 @@ class Rewritten:
         return first, self.old[b] + (end - self.new[b]) if whole else self.ends[b]
 
 
+class Spread:
+    """Places in a text that come in order and don't overlap."""
+
+    def __init__(self, places: list[tuple[int, int]]) -> None:
+        self.places = places
+        self.starts, self.ends = [a for a, _ in places], [b for _, b in places]
+
+    def touching(self, start: int, end: int) -> list[tuple[int, int]]:
+        """Those that share a character with the text from start to end."""
+        return self.places[bisect_right(self.ends, start) : bisect_left(self.starts, end)]
+
+
 def undisguise(text: str) -> list[Rewritten]:
     """The steps from `text` to a text without disguises; none where there is no disguise."""
     steps, now = [], text
@@ -154,13 +171,14 @@ def undisguise(text: str) -> list[Rewritten]:
         for row in SPELLED.finditer(now):
             parts = [*_TOKEN.finditer(now, row.start(), row.end())]
             changes += [(m.start(), after, _VALUES.get(m[0].lower(), m[0])) for m, after in zip(parts, [*(p.start() for p in parts[1:]), row.end()])]
-    taken = [(a, b) for a, b, _ in changes]
+    taken = Spread([(a, b) for a, b, _ in changes])
     dots = lambda start, end: [(m.start(), m.end(), ".") for m in DOT.finditer(now, start, end)]
     found = []
+    dotted = "dot" in low or BRACKETED_DOT.search(now)
     if "at" in low or "@" in low:
+        names = {name.end(): name.span() for name in DOTTED_NAME.finditer(now)} if dotted else {}
         for at in DISGUISED_EMAIL.finditer(now):
-            name = DOTTED_NAME.search(now, max(0, at.start() - LONGEST_NAME), at.start())
-            inner = dots(*name.span()) if name else []
+            inner = dots(*names[at.start()]) if at.start() in names else []
             label = re.compile(_LABEL).match(now, at.end())
             while label and (dot := DOT.match(now, label.end()) or re.compile(r"\.").match(now, label.end())):
                 if not (following := re.compile(_LABEL).match(now, dot.end())):
@@ -170,10 +188,11 @@ def undisguise(text: str) -> list[Rewritten]:
                 label = following
             if inner or at[0] != "@":
                 found += [*inner, (*at.span(), "@")]
-    for numbers in DOTTED_NUMBERS.finditer(now):
-        found += dots(*numbers.span())
+    if dotted:
+        for numbers in DOTTED_NUMBERS.finditer(now):
+            found += dots(*numbers.span())
     if found:
-        free = [c for c in set(found) if not any(a < c[1] and c[0] < b for a, b in taken)]
+        free = [c for c in set(found) if not taken.touching(c[0], c[1])]
         changes = sorted([*changes, *free])
         changes = [c for i, c in enumerate(changes) if not i or changes[i - 1][1] <= c[0]]
     if changes:
@@ -186,14 +205,16 @@ def find(text: str) -> tuple[list[Span], list[Span]]:
     base = plain(text)
     if not (steps := undisguise(text)):
         return base, []
-    more = []
+    known = {kind: Spread([(a, b) for k, a, b in base if k == kind]) for kind in KINDS}
+    more, done = [], dict.fromkeys(KINDS, 0)
     for kind, start, end in plain(steps[-1].text):
         for step in reversed(steps):
             start, end = step.source(start, end)
         # An address that goes on beyond a plain one, through disguised dots, is found as a whole too.
-        longer = [(k, a, b) for k, a, b in base if not (k == kind == "email" and start <= a and b <= end and b - a < end - start)]
-        if not any(k == kind and a < end and start < b for k, a, b in [*longer, *more]):
+        within = lambda a, b: kind == "email" and start <= a and b <= end and b - a < end - start
+        if start >= done[kind] and all(within(a, b) for a, b in known[kind].touching(start, end)):
             more.append((kind, start, end))
+            done[kind] = end
     return base, more
 
 
