@@ -23,9 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, and all that belong to no group."""
-    groups = jaccard.near_duplicates(docs)
-    return docs.join(groups.where("component != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id, and all that belong to no group.
+
+    Rows with the same id and text are one document, of which one row stays. Documents that share an id, or have none,
+    are told apart by their texts; one without an id stays only if its whole group has none.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    groups = jaccard.near_duplicates(rows.select("key", "row.text"), "key").select("key", "component").distinct()
+    ids = rows.select("key", "row.doc_id").distinct()
+    smallest = F.min(F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "key"))
+    first = groups.join(ids, "key").groupBy("component").agg(smallest.alias("first")).select("first.key")
+    return rows.dropDuplicates(["key"]).join(first, "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +42,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
-    return personal_data.mask(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with personal data replaced by its kind; a column n_chars, where there is one, counts the new text."""
+    masked = personal_data.mask(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
