@@ -27,8 +27,9 @@ from tidemart.llm.text_batches import add_columns
 WINDOW = re.compile(rb"\S.{0,39}\S*", re.DOTALL)
 EDGES = b".,;:!?()\"'|"
 LEVEL = 6
+#: Further words would push the toxic ones, which stand before them, out of cheap reach: zstandard spends more bits on a
+#: match farther back. All toxic words that the labelled rows teach are kept.
 ORDINARY_WORDS = 4000
-TOXIC_WORDS = 100
 #: Lengths in bytes at which beginnings of words are counted too, as endings vary.
 STEMS = (4, 5, 6, 7)
 #: How many times rarer a toxic word is in ordinary text.
@@ -72,7 +73,7 @@ def _dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     # A beginning adds nothing to a longer one that is nearly as frequent, and otherwise stands for all that start with it.
     marked -= {w[:n] for w in marked for n in range(len(w)) if bad.get(w[:n], 0) <= 1.2 * bad[w]}
     marked = {w for w in marked if not any(w[:n] in marked for n in range(len(w)))}
-    marked = sorted(marked, key=lambda w: (bad[w], w))[-TOXIC_WORDS:]
+    marked = sorted(marked, key=lambda w: (bad[w], w))
     usual = {w: n for w, n in _contexts(ordinary).items() if n >= 3 and w not in bad}
     usual |= {w: good[w] for w in bad if good.get(w, 0) >= 3}
     # The end of a dictionary is the cheapest to refer to, so the commonest words come last.
