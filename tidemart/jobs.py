@@ -18,7 +18,7 @@ from tidemart.plans import audits, customers, dated_rates, estimates, history, i
 from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
-from tidemart.plans import reports, timelines
+from tidemart.plans import reports, restatements, sequences, timelines
 from tidemart.plans.silver import SILVER_BUILDERS
 from tidemart.sources.raw import LazyTables, read_raw_rates, read_raw_tables
 from tidemart.sources.schemas import FEEDS
@@ -443,3 +443,20 @@ def customer_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_time_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each carrier's shipments that arrives within so many days, counting those still under way."""
     return timelines.delivery_time_curves(gold_frames(spark, data_dir)["fact_shipments"], read_raw_tables(spark, data_dir)["shipments"])
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories that at least a tenth of all customers buy one after another."""
+    return sequences.purchase_sequences(gold_frames(spark, data_dir)["fact_order_items"])
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as reported at the start of every later month."""
+    return restatements.revenue_restatements(read_raw_tables(spark, data_dir), exchange_rates(spark))
+
+
+def raw_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which every raw column is written, and when each arrived."""
+    raw = read_raw_tables(spark, data_dir)
+    tables = {feed.table: raw[name] for name, feed in FEEDS.items()}
+    return audits.raw_format_profile(tables | {"raw_exchange_rates": read_raw_rates(spark, data_dir)})

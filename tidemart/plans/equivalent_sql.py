@@ -9,6 +9,8 @@ divided by counts.
 
 from __future__ import annotations
 
+from tidemart.sources.schemas import FEEDS
+
 
 def _ts(col: str) -> str:
     """Strict 'yyyy-MM-dd HH:mm:ss' parse; NULL for anything else."""
@@ -709,6 +711,14 @@ SELECT concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END, CASE W
 FROM l GROUP BY CUBE (country, product_category, order_month) HAVING count(*) > 0""",
 )
 
+RAW_FORMAT_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS feed, '{column}' AS column_name,
+       regexp_replace(regexp_replace({column}, '[0-9]', '9', 'g'), '[\\p{{L}}\\p{{M}}]+', 'A', 'g') AS format, count(*) AS row_count,
+       min(ingestion_ts) AS first_loaded, max(ingestion_ts) AS last_loaded FROM {table} GROUP BY ALL"""
+    for table, columns in [*((f.table, f.columns) for f in FEEDS.values()), ("raw_exchange_rates", ("currency", "rate_date", "usd_rate"))]
+    for column in columns
+)
+
 # Every statement above, keyed by the job it restates.
 BY_QUERY: dict[str, str] = {
     name[: -len("_SQL")].lower(): value
