@@ -9,20 +9,33 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Up to so many sequences are sent to every task, a few megabytes; more are joined by a shuffle.
+BROADCAST_SEQUENCES = 50_000
+
 
 def _next_purchases(reached: DataFrame, days: DataFrame, bought: DataFrame) -> DataFrame:
-    """Every sequence that a customer has followed until ``at``, with each category bought later and the first time of that.
+    """(customer_id, sequence, category, at): when a customer who had followed the sequence first bought each of its ``more`` categories.
 
     A customer's days are compared first, as the calendar bounds their number.  Single purchases are looked at only
     where the day on which a sequence ends also holds the next purchase.
     """
-    later = reached.join(days, "customer_id").where("last > at").groupBy("customer_id", "categories", "at", "category").agg(
-        F.min(F.struct("day", "first")).alias("next")
-    ).select("customer_id", "categories", "at", "category", "next.day", "next.first")
-    step = F.concat("categories", F.array("category")).alias("categories")
-    other_day = later.where("first > at").select("customer_id", step, F.col("first").alias("at"))
-    same_day = later.where("first <= at").join(bought, ["customer_id", "category", "day"]).where("order_date > at")
-    return other_day.unionByName(same_day.groupBy("customer_id", step).agg(F.min("order_date").alias("at")))
+    keys = ["customer_id", "sequence", "category"]
+    open_days = reached.join(days, "customer_id").where("last > at AND array_contains(more, category)")
+    later = open_days.groupBy(*keys, "at").agg(F.min("first").alias("first"))
+    other_day = later.where("first > at").select(*keys, F.col("first").alias("at"))
+    same_day = later.where("first <= at").withColumn("day", F.to_date("first")).join(bought, ["customer_id", "category", "day"])
+    return other_day.unionByName(same_day.where("order_date > at").groupBy(*keys).agg(F.min("order_date").alias("at")))
+
+
+def _numbered(frequent: DataFrame) -> DataFrame:
+    """Frequent sequences of one length with a number each, and the categories by which they may grow.
+
+    Without its first element, a frequent sequence is frequent too, so only ends of such sequences can follow.
+    """
+    numbered = frequent.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    ends = numbered.select(F.expr("slice(categories, 1, size(categories) - 1)").alias("rest"), F.element_at("categories", -1).alias("end"))
+    more = ends.groupBy("rest").agg(F.collect_set("end").alias("more"))
+    return numbered.withColumn("rest", F.expr("slice(categories, 2, size(categories))")).join(more, "rest", "left").drop("rest").checkpoint()
 
 
 def purchase_sequences(fact_order_items: DataFrame, min_support: float = 0.1) -> DataFrame:
@@ -38,18 +51,22 @@ def purchase_sequences(fact_order_items: DataFrame, min_support: float = 0.1) ->
     bought = fact_order_items.where("customer_id IS NOT NULL AND order_date IS NOT NULL").select(
         "customer_id", F.col("product_category").alias("category"), "order_date", F.to_date("order_date").alias("day")
     ).distinct().checkpoint()
-    days = bought.groupBy("customer_id", "category", "day").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    days = bought.groupBy("customer_id", "category", "day").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).checkpoint()
     buyers = bought.select("customer_id").distinct().count()
     needed = math.ceil(Decimal(str(min_support)) * buyers)
-    reached = days.groupBy("customer_id", F.array("category").alias("categories")).agg(F.min("first").alias("at")).checkpoint()
+    sequences = fact_order_items.sparkSession.createDataFrame([(0, [])], "sequence long, categories array<string>")
+    reached = days.groupBy("customer_id", F.lit(0).cast("long").alias("sequence"), "category").agg(F.min("first").alias("at")).checkpoint()
     found = []
     while True:
-        frequent = reached.groupBy("categories").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= needed).checkpoint()
-        found.append(frequent)
-        if frequent.isEmpty():
+        counts = reached.groupBy("sequence", "category").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= needed)
+        frequent = _numbered(counts.join(sequences.select("sequence", "categories"), "sequence").withColumn("categories", F.concat("categories", F.array("category"))))
+        found.append(frequent.select("categories", "customers"))
+        number = frequent.count()
+        if not number:
             break
-        if len(found) == 1:
-            days = days.join(frequent.select(F.col("categories")[0].alias("category")), "category", "left_semi").checkpoint()
-        reached = _next_purchases(reached.join(frequent, "categories", "left_semi"), days, bought).checkpoint()
+        grown = frequent.select("sequence", "category", "number", "more")
+        kept = reached.join(F.broadcast(grown) if number <= BROADCAST_SEQUENCES else grown, ["sequence", "category"])
+        reached = _next_purchases(kept.select("customer_id", F.col("number").alias("sequence"), "at", "more"), days, bought).checkpoint()
+        sequences = frequent.select(F.col("number").alias("sequence"), "categories")
     longer = functools.reduce(DataFrame.unionAll, found[1:] or found)
     return longer.withColumn("support", F.col("customers") / F.lit(buyers))
