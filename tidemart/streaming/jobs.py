@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemart.functions.dates import utc_wall_clock
-from tidemart.functions.parsing import null_below, parse_money, parse_timestamp
+from tidemart.functions.parsing import null_below, parse_money, parse_timestamp, status_flag
+from tidemart.functions.text import code
 from tidemart.operators.currency import exchange_rates, with_rate
 from tidemart.operators.state import VersionedState, upsert_latest
 from tidemart.plans import silver as silver_plan
+from tidemart.plans.gold import latest_shipment
 from tidemart.plans.incremental import winner_order
 from tidemart.sources.csv_ingest import csv_reader_options, feed_glob, stamp_load
 from tidemart.sources.schemas import FEEDS
@@ -194,6 +196,35 @@ def stream_shipment_overdue_alerts(
     )
 
 
+NOT_TO_SHIP = ("CANCELLED", "RETURNED")
+
+
+def stream_unshipped_orders(streams: dict[str, DataFrame], store: TableStore, checkpoint: str, wait_days: int = 5) -> DataFrame:
+    """Orders paid more than ``wait_days`` days before the latest load seen that still have no shipment.
+
+    ``streams`` holds raw orders, payments and shipments, which may arrive in any order.  The latest row of each key is
+    kept in state, so a later shipment, cancellation or failed payment withdraws the alert.
+    """
+    latest, loads = {}, []
+    for name in ("orders", "payments", "shipments"):
+        state = _state(store, f"unshipped_{name}_latest", FEEDS[name].raw_schema)
+        run_available(streams[name].writeStream.foreachBatch(_latest_rows_sink(state, name)), os.path.join(checkpoint, name))
+        latest[name], last = state.current(), state.last_commit()
+        loads += [last["high_water"]] if last and last["high_water"] else []
+    now = utc_wall_clock(F.lit(max(loads, default=None)).cast("timestamp"))
+    payments = silver_plan.clean_payments(latest["payments"], latest["orders"])
+    paid = payments.where("is_payment_successful").groupBy("order_id").agg(F.min("payment_date").alias("paid_at"))
+    shipments = latest_shipment(silver_plan.clean_shipments(latest["shipments"], latest["orders"])).select("order_id", "shipment_status")
+    orders = latest["orders"].select("order_id", "customer_id", code("order_status").alias("order_status"))
+    waiting = orders.where(~status_flag(F.col("order_status"), NOT_TO_SHIP)).join(
+        paid.where(F.col("paid_at") < now - F.make_dt_interval(F.lit(wait_days))), "order_id"
+    )
+    unshipped = F.coalesce("shipment_status", F.lit("NOT_SHIPPED")) == "NOT_SHIPPED"
+    return waiting.join(shipments, "order_id", "left").where(unshipped).select(
+        "order_id", "customer_id", "order_status", "paid_at", F.datediff(F.to_date(now), F.to_date("paid_at")).alias("days_waiting")
+    )
+
+
 MONITOR_SCHEMA = T.StructType(
     [
         T.StructField("feed", T.StringType()),
