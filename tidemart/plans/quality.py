@@ -7,10 +7,13 @@ results are then combined with cross joins of single rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.measures import count_true
+from tidemart.functions.measures import count_true, percent
 
 SILVER_TABLES = ("customers", "products", "orders", "order_items", "payments", "shipments")
 GOLD_TABLES = (
@@ -23,6 +26,8 @@ GOLD_TABLES = (
     "fact_shipments",
 )
 COUNTED_MARTS = ("daily_revenue", "customer_lifetime_value", "product_performance")
+ORPHANS = ("orphaned_orders", "orphaned_items", "orphaned_payments", "orphaned_shipments")
+SCORED_ISSUES = ("missing_emails", "invalid_prices", "invalid_quantities", "illogical_delivery_dates", *ORPHANS)
 
 
 def table_counts(tables: dict[str, DataFrame], name_col: str = "table_name") -> DataFrame:
@@ -57,44 +62,83 @@ def row_counts(silver: dict[str, DataFrame], gold: dict[str, DataFrame], marts:
     return out
 
 
+def _counters() -> dict[str, dict[str, Column]]:
+    """What is counted in each silver table, in one pass."""
+    return {
+        "customers": {"missing_emails": count_true("is_email_missing")},
+        "products": {"invalid_prices": count_true("is_price_invalid")},
+        "orders": {"orphaned_orders": count_true("is_customer_orphaned")},
+        "order_items": {
+            "invalid_quantities": count_true("is_quantity_invalid"),
+            "orphaned_items": F.count_if(F.col("is_order_orphaned") | F.col("is_product_orphaned")),
+        },
+        "payments": {
+            "orphaned_payments": count_true("is_order_orphaned"),
+            "failed_payments": F.count_if(F.coalesce(F.col("payment_status") == "FAILED", F.lit(False))),
+        },
+        "shipments": {
+            "missing_delivery_dates": count_true("is_delivery_date_missing"),
+            "illogical_delivery_dates": count_true("is_delivery_date_illogical"),
+            "orphaned_shipments": count_true("is_order_orphaned"),
+            "delivery_days_total": F.sum("delivery_days"),
+            "timed_deliveries": F.count("delivery_days"),
+        },
+    }
+
+
+def _figures(silver: dict[str, DataFrame], names: tuple[str, ...] = SILVER_TABLES) -> DataFrame:
+    """One row with every counter of the named tables and their numbers of rows (``rows_<table>``)."""
+    rows = (
+        silver[name].agg(F.count(F.lit(1)).alias(f"rows_{name}"), *(c.cast("bigint").alias(n) for n, c in _counters()[name].items()))
+        for name in names
+    )
+    return functools.reduce(DataFrame.crossJoin, rows)
+
+
+def _sum(columns: Iterable[str]) -> Column:
+    return functools.reduce(Column.__add__, map(F.col, columns))
+
+
+def _one_place(part: Column, whole: Column) -> Column:
+    """part / whole to one decimal place; NULL if ``whole`` is 0."""
+    exact = "decimal(20,0)"
+    return F.round(part.cast(exact) / F.nullif(whole.cast(exact), F.lit(0)), 1).cast("double")
+
+
+def _percentage(part: Column, whole: Column) -> Column:
+    """100 x part / whole to one decimal place; 0 if ``whole`` is 0."""
+    return F.coalesce(percent(part, whole, 1).cast("double"), F.lit(0.0))
+
+
+def _verdict() -> Column:
+    return F.when(_sum(ORPHANS) == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
+
+
+def _score() -> list[Column]:
+    records = _sum(f"rows_{name}" for name in SILVER_TABLES)
+    issues = _sum(SCORED_ISSUES)
+    return [records.alias("total_records"), issues.alias("total_issues"), _percentage(records - issues, records).alias("quality_score")]
+
+
+def _business() -> list[Column]:
+    return [
+        _percentage(F.col("rows_payments") - F.col("failed_payments"), F.col("rows_payments")).alias("payment_success_rate"),
+        _one_place(F.col("delivery_days_total"), F.col("timed_deliveries")).alias("avg_delivery_days"),
+    ]
+
+
 def integrity_report(silver: dict[str, DataFrame]) -> DataFrame:
     """Orphaned rows per child table and a PASS/FAIL verdict (reported, not raised)."""
-    o = silver["orders"].agg(count_true("is_customer_orphaned").alias("orphaned_orders"))
-    i = silver["order_items"].agg(
-        F.count_if(F.col("is_order_orphaned") | F.col("is_product_orphaned")).alias("orphaned_items")
-    )
-    p = silver["payments"].agg(count_true("is_order_orphaned").alias("orphaned_payments"))
-    s = silver["shipments"].agg(count_true("is_order_orphaned").alias("orphaned_shipments"))
-    j = o.crossJoin(i).crossJoin(p).crossJoin(s)
-    total = F.col("orphaned_orders") + F.col("orphaned_items") + F.col("orphaned_payments") + F.col("orphaned_shipments")
-    return j.select(
-        *[F.col(c).cast("bigint").alias(c) for c in ("orphaned_orders", "orphaned_items", "orphaned_payments", "orphaned_shipments")],
-        total.cast("bigint").alias("total_orphaned"),
-        F.when(total == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
+    return _figures(silver, ("orders", "order_items", "payments", "shipments")).select(
+        *ORPHANS, _sum(ORPHANS).alias("total_orphaned"), _verdict().alias("status")
     )
 
 
 def issue_counts(silver: dict[str, DataFrame]) -> DataFrame:
     """Counts of flagged issues in the silver tables."""
-    c = silver["customers"].agg(count_true("is_email_missing").alias("missing_emails"))
-    p = silver["products"].agg(count_true("is_price_invalid").alias("invalid_prices"))
-    i = silver["order_items"].agg(count_true("is_quantity_invalid").alias("invalid_quantities"))
-    s = silver["shipments"].agg(
-        count_true("is_delivery_date_missing").alias("missing_delivery_dates"),
-        count_true("is_delivery_date_illogical").alias("illogical_delivery_dates"),
+    return _figures(silver, ("customers", "products", "order_items", "shipments")).select(
+        "missing_emails", "invalid_prices", "invalid_quantities", "missing_delivery_dates", "illogical_delivery_dates"
     )
-    j = c.crossJoin(p).crossJoin(i).crossJoin(s)
-    return j.select(*[F.col(c).cast("bigint").alias(c) for c in j.columns])
-
-
-def _total_records(silver: dict[str, DataFrame]) -> DataFrame:
-    total = None
-    out = None
-    for name in SILVER_TABLES:
-        part = silver[name].agg(F.count(F.lit(1)).alias(f"_n_{name}"))
-        out = part if out is None else out.crossJoin(part)
-        total = F.col(f"_n_{name}") if total is None else total + F.col(f"_n_{name}")
-    return out.select(total.cast("bigint").alias("total_records"))
 
 
 def quality_score(silver: dict[str, DataFrame]) -> DataFrame:
@@ -103,51 +147,19 @@ def quality_score(silver: dict[str, DataFrame]) -> DataFrame:
     Issues are counted, not rows, so one row can count several times and the score
     can go negative.  Missing delivery dates are not scored.
     """
-    j = _total_records(silver).crossJoin(issue_counts(silver)).crossJoin(integrity_report(silver))
-    issues = (
-        F.col("missing_emails")
-        + F.col("invalid_prices")
-        + F.col("invalid_quantities")
-        + F.col("total_orphaned")
-        + F.col("illogical_delivery_dates")
-    )
-    total = F.col("total_records")
-    score = F.round(
-        (total - F.col("total_issues")).cast("decimal(20,0)") * F.lit(100) / F.nullif(total.cast("decimal(20,0)"), F.lit(0)),
-        1,
-    )
-    return (
-        j.select("total_records", issues.cast("bigint").alias("total_issues"))
-        .select("total_records", "total_issues", F.coalesce(score.cast("double"), F.lit(0.0)).alias("quality_score"))
-    )
+    return _figures(silver).select(*_score())
 
 
 def business_metrics(silver: dict[str, DataFrame]) -> DataFrame:
     """Payment success (payments not FAILED) and mean delivery days, to one decimal place."""
-    p = silver["payments"].agg(
-        F.count(F.lit(1)).alias("_payments"),
-        F.count_if(F.coalesce(F.col("payment_status") == "FAILED", F.lit(False))).alias("_failed"),
-    )
-    s = silver["shipments"].agg(F.sum("delivery_days").alias("_dd_sum"), F.count("delivery_days").alias("_dd_n"))
-    j = p.crossJoin(s)
-    rate = F.round(
-        (F.col("_payments") - F.col("_failed")).cast("decimal(20,0)") * F.lit(100)
-        / F.nullif(F.col("_payments").cast("decimal(20,0)"), F.lit(0)),
-        1,
-    )
-    avg = F.round(F.col("_dd_sum").cast("decimal(20,0)") / F.nullif(F.col("_dd_n").cast("decimal(20,0)"), F.lit(0)), 1)
-    return j.select(
-        F.coalesce(rate.cast("double"), F.lit(0.0)).alias("payment_success_rate"),
-        avg.cast("double").alias("avg_delivery_days"),
-    )
+    return _figures(silver, ("payments", "shipments")).select(*_business())
 
 
 def quality_figures(silver: dict[str, DataFrame]) -> DataFrame:
     """Every silver quality figure in one row (score, integrity, missing dates, business metrics)."""
-    score = quality_score(silver)
-    integ = integrity_report(silver).select("total_orphaned", F.col("status").alias("integrity_status"))
-    issues = issue_counts(silver).select("missing_delivery_dates")
-    return score.crossJoin(integ).crossJoin(issues).crossJoin(business_metrics(silver))
+    return _figures(silver).select(
+        *_score(), _sum(ORPHANS).alias("total_orphaned"), _verdict().alias("integrity_status"), "missing_delivery_dates", *_business()
+    )
 
 
 def append_quality_metrics(silver: dict[str, DataFrame], store, run_ts=None) -> DataFrame:
