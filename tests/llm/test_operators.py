@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -106,6 +107,25 @@ def test_near_duplicates_without_ids_or_rows(documents):
     assert jaccard.near_duplicates(documents([])).count() == 0
 
 
+def test_regions_hold_only_documents_of_fitting_size(spark):
+    # Shingle 7 is each document's first common one. With 100 shingles each, 11 before it leave room for a similar partner, 12 don't.
+    rows = [(i, size, [1000 * i + k for k in range(place)] + [shingle]) for i, size, place, shingle in (
+        (1, 100, 11, 7), (2, 100, 11, 7), (3, 100, 12, 8), (4, 100, 12, 8), (5, 100, 0, 9), (6, 125, 0, 9), (7, 100, 0, 10), (8, 126, 0, 10))]
+    found = jaccard._regions(spark.createDataFrame(rows, "id long, size long, first array<long>")).collect()
+    assert sorted((r.pivot, r.id) for r in found) == [(1, 1), (1, 2), (5, 5), (5, 6)]
+
+
+def test_repeated_codes_are_counted_without_copies_of_all():
+    codes = np.random.default_rng(4).integers(0, 2**63, 400_000, dtype=np.uint64)
+    codes[::1000], codes[1::200_000] = 5, 6
+    tracemalloc.start()
+    found, times = jaccard._repeated(codes, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found.tolist(), times.tolist()) == ([5], [400])
+    assert peak < codes.nbytes
+
+
 def test_disguised_personal_data_is_found_in_place():
     for text, kind, part in (
         ("mail bob [at] example [dot] com now", "email", "bob [at] example [dot] com"),

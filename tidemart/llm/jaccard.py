@@ -2,9 +2,10 @@
 
 Unrelated documents are all equally far from any pivot, so pivots are found where documents
 meet. Two documents can only be that similar if they share one of the first fifth of their
-shingles, in one order for the whole corpus that puts frequent shingles last. The smallest
-document with such a shingle is its pivot, and the documents that share it form the pivot's
-region; those near several pivots belong to several regions.
+shingles, in one order for the whole corpus that puts frequent shingles last. What they
+share comes after the first such shingle in both, so its places bound the partner's size.
+The smallest document with such a shingle is its pivot, and the documents that share it and
+fit one another form the pivot's region; those near several pivots belong to several regions.
 
 Within a region the metric does the pruning. How many shingles of a document fall into each
 of many classes, even or odd, is a distance to fixed pivots, and by the triangle inequality
@@ -17,11 +18,12 @@ component are compared with all blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.llm.text_batches import mix, slices, with_last, word_hashes
@@ -60,6 +62,14 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
+def _repeated(codes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that occur at least `least` times, and how often; sorts `codes` in place, as a copy would double a worker's memory."""
+    codes.sort()
+    ends = codes[least - 1 :]
+    found, times = np.unique(ends[ends == codes[: len(ends)]], return_counts=True)
+    return found, times + (least - 1)
+
+
 def _common(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that occur in more than one of COMMON_SHARE documents, and each one's rank by frequency.
 
@@ -74,10 +84,11 @@ def _common(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             held += sets
             docs, size = docs + len(sets), size + sum(map(len, sets))
             if held and (last or size > 4_000_000):
-                codes, times = np.unique(np.concatenate(held), return_counts=True)
-                often = times >= max(3, docs / COMMON_SHARE)
-                yield pa.RecordBatch.from_arrays([pa.array(codes[often].view(np.int64)), pa.array(times[often].astype(np.int64))], ["code", "times"])
-                held, docs, size = [], 0, 0
+                codes = np.concatenate(held)
+                held = []
+                found, times = _repeated(codes, max(3, math.ceil(docs / COMMON_SHARE)))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))], ["code", "times"])
+                docs, size = 0, 0
 
     total = texts.count()
     often = texts.mapInArrow(count, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
@@ -202,6 +213,21 @@ def _block(parts: Column, salt: str = "") -> Column:
     return F.pmod(F.xxhash64("id", F.lit(salt)), parts)
 
 
+def _regions(usable: DataFrame) -> DataFrame:
+    """(pivot, id): the documents that share one of their first shingles with a document of fitting size.
+
+    What two similar documents share lies behind the first shingle that both have. With `place` shingles before it, a
+    document of `size` shingles has at most size - place in common with another, which bounds the other's size by `most`.
+    """
+    most = F.expr(f"((size - place) * {100 + SIMILAR} - size * {SIMILAR}) div {SIMILAR}")
+    shared = usable.select("id", "size", F.posexplode("first").alias("place", "shingle")).select("shingle", "id", "size", most.alias("most"))
+    by_size = Window.partitionBy("shingle").orderBy("size")
+    smaller = F.max("most").over(by_size.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("size")
+    larger = F.lead("size").over(by_size) <= F.col("most")
+    pivot = F.min("id").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return shared.select("id", pivot.alias("pivot"), (smaller | larger).alias("fits")).where("fits").select("pivot", "id").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id_col, `n_shingles` and `component` (the smallest id reachable by links, its own included) of every row.
 
@@ -213,11 +239,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     usable = marks.where("id is not null and size > 0")
     # One document stands for all with the same set.
     classes = usable.groupBy("one", "two", "size").agg(F.min("id").alias("node"))
-    shared = usable.select("id", F.explode("first").alias("shingle"))
-    pivots = shared.groupBy("shingle").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last").drop("last")
     # Each step is a bit: sizes on it differ by less than the largest factor between similar sets.
     step = F.pow(F.lit(2.0), F.least(F.floor(F.log("size") / float(np.log(100 / SIMILAR))), F.lit(62))).cast("long")
-    regions = shared.join(pivots, "shingle").select("pivot", "id").distinct().join(classes.select(F.col("node").alias("id"), step.alias("step")), "id").checkpoint()
+    regions = _regions(usable).join(classes.select(F.col("node").alias("id"), step.alias("step")), "id").checkpoint()
     parts = regions.groupBy("pivot").agg(
         F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("members"), F.bit_or("step").alias("some")
     ).where("members > 1")
