@@ -84,3 +84,14 @@ def test_an_update_rewrites_only_the_parts_it_touches(spark, tmp_path):
     changed = {r.id: (r.before and r.before.month, r.after and r.after.month) for r in table.changes(0).collect()}
     assert changed == {0: ("0", "1"), 3: ("0", None)}
     assert (table.version(), table.source()) == (1, "second")
+
+
+def test_an_update_leaves_no_copies_of_its_rows(spark, tmp_path):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = os.listdir(folder) if os.path.exists(folder) else []
+    table = PartedTable(spark, str(tmp_path / "t"), "id")
+    for name in ("first", "second"):
+        table.update(spark.range(4), None, F.lit("all"), name)
+    assert table.current().count() == 4
+    assert sorted(n.partition("_")[0] for n in os.listdir(table.root)) == ["", "v0", "v1"]
+    assert (os.listdir(folder) if os.path.exists(folder) else []) == before
