@@ -36,6 +36,16 @@ def test_pieces_equal_the_library():
         assert model.decode(ids) == library.decode(ids.tolist()) == text.replace("▁", " ")  # the format's own mark for a space
 
 
+def test_encoding_many_different_words_takes_little_memory():
+    model = pieces.PieceModel(pieces.model_path(None))
+    tracemalloc.start()
+    for start in range(0, 300_000, 10_000):
+        model.encode([" ".join(map(str, range(start, start + 10_000)))])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 25_000_000
+
+
 def test_encoding_keeps_every_row(documents):
     found = pieces.encode_decode(documents([None, "", "ka lo", "ka lo"], [None, 1, 2, 2])).collect()
     assert sorted((r.doc_id or 0, r.decoded) for r in found) == [(0, ""), (1, ""), (2, "ka lo"), (2, "ka lo")]

@@ -21,7 +21,7 @@ from tidemart.llm.text_batches import map_texts
 SPACE = "▁"
 NO_RANK = np.int64(2**40)
 #: Words whose ids a Python worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 
 class PieceModel:

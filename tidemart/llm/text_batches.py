@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Text handled at once by one Python worker; its arrays take a small multiple of this.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 SPACES = b" \t\n\x0b\x0c\r"
 
