@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,16 @@ def test_purchase_sequences_without_lines(spark):
     assert sequences.purchase_sequences(spark.createDataFrame([], LINES)).collect() == []
 
 
+def test_packs_hold_whole_customers_and_only_numbers_are_exchanged_for_their_sequences():
+    day = datetime.datetime(2024, 1, 1)
+    lines = [{"customer_id": f"c{c}", "category": "ab"[n % 2], "order_date": day + datetime.timedelta(n)} for c in range(5) for n in range(c + 1)]
+    batches = [pa.RecordBatch.from_pylist(lines[i : i + 2]) for i in range(0, len(lines), 2)]
+    packed = [row for batch in sequences.packs(iter(batches), 4) for row in batch.to_pylist()]
+    assert len(packed) > 1 and sum(p["buyers"] for p in packed) == 5
+    found = [dict((tuple(s), n) for s, n in sequences._customers_of(p, [{"categories": ["a"], "more": ["a", "b"]}])) for p in packed]
+    assert {s: sum(f.get(s, 0) for f in found) for s in [("a", "a"), ("a", "b")]} == {("a", "a"): 3, ("a", "b"): 4}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_restated_revenue_equals_reports_made_then(spark, data_root, folder):
     raw, rates = read_raw_tables(spark, os.path.join(data_root, folder)), exchange_rates(spark)
