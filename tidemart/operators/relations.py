@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 NULL_KEY_SALT_BUCKETS = 64
 
 
+# A catalogue of up to so many products, a few hundred megabytes, is sent to every task.
+BROADCAST_PRODUCTS = 3_000_000
+
+
+def catalogue(products: DataFrame) -> DataFrame:
+    """A stored table of products, marked so that order lines meet it without being shuffled if it is small."""
+    return F.broadcast(products) if products.count() <= BROADCAST_PRODUCTS else products
+
+
 def flag_orphans(
     child: DataFrame,
     parent: DataFrame,

@@ -80,10 +80,9 @@ def item_summary(items: DataFrame, products: DataFrame, rates: DataFrame) -> Dat
     pre-aggregated per order on the map side before the shuffle.
     """
     priced = items.select("order_id", "product_id", "quantity", "unit_price", "line_total").join(
-        with_rate(products.select("product_id", "price", "currency"), rates, "currency", "_rp").drop("currency"),
-        "product_id",
-        "left",
+        products.select("product_id", "price", "currency"), "product_id", "left"
     )
+    priced = with_rate(priced, rates, "currency", "_rp")
     q = F.col("quantity")
     return priced.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("order_item_count"),
@@ -197,18 +196,13 @@ def fact_order_items(
         items, ["is_order_orphaned", "is_product_orphaned", "is_quantity_invalid", "is_price_invalid"]
     ).select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "line_total")
     o = orders.select("order_id", "customer_id", "order_date", "order_date_key", "order_status")
-    p = with_rate(
-        products.select(
-            "product_id",
-            F.col("category").alias("product_category"),
-            F.col("currency").alias("original_currency"),
-            "price",
-        ),
-        rates,
-        "original_currency",
-        "_rp",
+    p = products.select(
+        "product_id",
+        F.col("category").alias("product_category"),
+        F.col("currency").alias("original_currency"),
+        "price",
     )
-    j = valid.join(o, "order_id", "inner").join(p, "product_id", "inner")
+    j = with_rate(valid.join(o, "order_id", "inner").join(p, "product_id", "inner"), rates, "original_currency", "_rp")
     rp, price, unit, q = F.col("_rp"), F.col("price"), F.col("unit_price"), F.col("quantity")
     per_unit = (price - unit) * rp
     pct = F.when(price > 0, F.round((price - unit) * F.lit(100) / price, 2)).otherwise(F.lit(0))

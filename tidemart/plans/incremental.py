@@ -29,7 +29,7 @@ from tidemart.plans import gold as gold_plan
 from tidemart.plans import silver as silver_plan
 from tidemart.plans.quality import GOLD_TABLES
 from tidemart.sources.schemas import FEEDS
-from tidemart.sources.store import TableStore, set_aside
+from tidemart.sources.store import COMPRESSION, TableStore, set_aside
 
 #: Silver tables in refresh order, parents before children: (foreign key, parent, orphan flag).
 PARENTS: dict[str, list[tuple[str, str, str]]] = {
@@ -264,10 +264,16 @@ def write_fact_by_month(fact_order_items: DataFrame, store: TableStore) -> DataF
     """Store the line fact partitioned by order month, rewriting only months that changed.
 
     Months are compared by fingerprint; changed months are written with dynamic
-    partition overwrite, which leaves every other month's files untouched.
+    partition overwrite, which leaves every other month's files untouched.  The fact
+    is read several times for that, so it is computed once and set aside.
     Returns rows and USD revenue per stored month.
     """
-    fact = fact_order_items.drop("gold_load_timestamp").withColumn("order_month", F.trunc("order_date_key", "month"))
+    dated = fact_order_items.drop("gold_load_timestamp").withColumn("order_month", F.trunc("order_date_key", "month"))
+    with set_aside(dated, store.root) as fact:
+        return _write_changed_months(fact, store)
+
+
+def _write_changed_months(fact: DataFrame, store: TableStore) -> DataFrame:
     path = store.path("gold", "fact_order_items_by_month")
     exists = store.folder_exists("gold", "fact_order_items_by_month")
     stored = store.spark.read.schema(fact.schema).parquet(path) if exists else None
@@ -283,6 +289,7 @@ def write_fact_by_month(fact_order_items: DataFrame, store: TableStore) -> DataF
             .repartition("order_month", F.pmod(F.xxhash64("order_item_id"), F.lit(FILES_PER_MONTH)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", COMPRESSION)
             .partitionBy("order_month")
             .parquet(path)
         )

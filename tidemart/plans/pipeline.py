@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators.currency import exchange_rates
+from tidemart.operators.relations import catalogue
 from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
@@ -35,7 +36,8 @@ def _counts(tables: dict[str, DataFrame], name_col: str = "table_name") -> DataF
 
 
 def read_silver(store: TableStore) -> dict[str, DataFrame]:
-    return {name: store.read("silver", name) for name in SILVER_OUTPUTS}
+    silver = {name: store.read("silver", name) for name in SILVER_OUTPUTS}
+    return silver | {"products": catalogue(silver["products"])}
 
 
 def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, load_ts=None) -> DataFrame:
@@ -46,7 +48,7 @@ def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableS
     ts = load_ts or _now()
     out: dict[str, DataFrame] = {}
     out["customers"] = store.replace("silver", "customers", silver_plan.clean_customers(raw["customers"], ts))
-    out["products"] = store.replace("silver", "products", silver_plan.clean_products(raw["products"], ts))
+    out["products"] = catalogue(store.replace("silver", "products", silver_plan.clean_products(raw["products"], ts)))
     out["orders"] = store.replace("silver", "orders", silver_plan.clean_orders(raw["orders"], out["customers"], ts))
     out["order_items"] = store.replace(
         "silver", "order_items", silver_plan.clean_order_items(raw["order_items"], out["orders"], out["products"], ts)

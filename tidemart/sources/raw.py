@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemart.operators.relations import catalogue
 from tidemart.sources.schemas import FEEDS
 
 
@@ -42,6 +43,7 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     def build(name: str) -> DataFrame:
         if name not in FEEDS:
             raise KeyError(name)
-        return read_raw(spark, data_dir, name)
+        table = read_raw(spark, data_dir, name)
+        return catalogue(table) if name == "products" else table
 
     return LazyTables(build)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Folder layout version of stores under the shared root.
 STORE_LAYOUT = "v3"
+# Tables are written once and read often; this takes less room than Spark's default.
+COMPRESSION = "zstd"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -55,7 +57,7 @@ def set_aside(df: DataFrame, root: str) -> Iterator[DataFrame]:
     """
     folder = os.path.join(root, f"_aside_{uuid.uuid4().hex}")
     try:
-        df.write.parquet(folder)
+        df.write.option("compression", COMPRESSION).parquet(folder)
         yield df.sparkSession.read.schema(df.schema).parquet(folder)
     finally:
         jpath, fs = hadoop_path(df.sparkSession, folder)
@@ -114,7 +116,7 @@ class TableStore:
         """Write ``df`` as the table's new version and return the stored rows."""
         stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         location = os.path.join(self.path(layer, table), f"v{stamp}_{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(location)
+        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(location)
         self._written.setdefault(self.path(layer, table), []).append(location)
         self.define_view(f"{layer}_{table}", f"SELECT * FROM parquet.`{location}`")
         return self.spark.read.parquet(location)
@@ -124,7 +126,7 @@ class TableStore:
         versions = self.versions(layer, table)
         if not versions:
             return self.replace(layer, table, df)
-        df.write.mode("append").parquet(versions[-1])
+        df.write.mode("append").option("compression", COMPRESSION).parquet(versions[-1])
         return self.spark.read.parquet(versions[-1])
 
     def read(self, layer: str, table: str) -> DataFrame:
