@@ -57,11 +57,24 @@ def list_feed_files(spark: SparkSession, folder: str, feed: Feed) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
 
 
+def has_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
+    """True unless every line of the files is a whole row, so that several tasks can read parts of a file.
+
+    A line isn't one for certain if a quote in it stays open or stands inside an unquoted field, if it holds a
+    carriage return or if it is blank.
+    """
+    line = F.col("value")
+    unsure = (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2 == 1
+    unsure = unsure | line.rlike('(^|,)[^",]+"') | line.contains("\r") | ((F.trim(line) == "") & (line != ""))
+    return bool(spark.read.option("lineSep", "\n").text(paths).select(F.max(unsure)).first()[0])
+
+
 def ingest_csv(spark: SparkSession, paths: list[str], feed: Feed, multi_line: bool = True) -> DataFrame:
     """Read CSV files of one feed as text columns bound by position."""
     if not paths:
         return spark.createDataFrame([], feed.file_schema)
-    return spark.read.schema(feed.file_schema).options(**csv_reader_options(multi_line)).csv(paths)
+    reader = spark.read.schema(feed.file_schema).options(**csv_reader_options(multi_line))
+    return (reader if multi_line else reader.option("lineSep", "\n")).csv(paths)
 
 
 def stamp_load(df: DataFrame, load_ts: datetime.datetime) -> DataFrame:
@@ -80,7 +93,8 @@ def bronze_load(spark: SparkSession, folder: str, store: TableStore, feeds: list
         feed = FEEDS[name]
         paths = list_feed_files(spark, folder, feed)
         load_ts = datetime.datetime.now(datetime.timezone.utc)
-        rows = stamp_load(ingest_csv(spark, paths, feed), load_ts)
+        multi_line = bool(paths) and has_line_breaks(spark, paths)
+        rows = stamp_load(ingest_csv(spark, paths, feed, multi_line), load_ts)
         seen = Observation()
         store.append("bronze", feed.table, rows.observe(seen, F.count(F.lit(1)).alias("rows")) if paths else rows)
         results.append((feed.name, len(paths), seen.get["rows"] if paths else 0))
