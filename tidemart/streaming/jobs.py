@@ -316,7 +316,7 @@ def stream_csv_to_bronze(spark: SparkSession, folder: str, store: TableStore, ch
 
         def sink(batch: DataFrame, batch_id: int, feed=feed, table_path=table_path, log_path=log_path) -> None:
             load_ts = datetime.datetime.now(datetime.timezone.utc)
-            rows = stamp_load(batch, load_ts).withColumn("load_batch", F.lit(f"{_stream_id(batch)}-{batch_id}")).cache()
+            rows = stamp_load(batch, load_ts).withColumn("load_batch", F.lit(f"{_stream_id(batch)}-{batch_id}"))
             rows.drop("_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "load_batch"
             ).parquet(table_path)
@@ -324,7 +324,6 @@ def stream_csv_to_bronze(spark: SparkSession, folder: str, store: TableStore, ch
                 F.lit(feed.name).alias("feed"), F.lit(f"{_stream_id(batch)}-{batch_id}").alias("batch_id"), "files", "rows"
             )
             stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path)
-            rows.unpersist()
 
         run_available(stream.writeStream.foreachBatch(sink), os.path.join(checkpoint_root, feed.name))
     results = []
