@@ -10,19 +10,27 @@ a failure give the same contents as one clean run.
 from __future__ import annotations
 
 import datetime
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators.currency import exchange_rates
-from tidemart.operators.relations import catalogue
+from tidemart.operators.dedup import repeated_keys
+from tidemart.operators.relations import BROADCAST_ROWS, catalogue, missing_parents
 from tidemart.plans import gold as gold_plan
 from tidemart.plans import marts as mart_plan
 from tidemart.plans import quality as quality_plan
 from tidemart.plans import silver as silver_plan
 from tidemart.sources.csv_ingest import bronze_load, reset_raw_tables
 from tidemart.sources.schemas import FEEDS
-from tidemart.sources.store import TableStore
+from tidemart.sources.store import TableStore, set_aside
+
+# Up to so many codes of repeated keys, some 300 megabytes, are sent to every task.
+BROADCAST_CODES = 10_000_000
+# From so many raw orders on, silver tables are clustered by order; smaller ones are shuffled faster than clustered.
+CLUSTERED_ORDERS = 500_000
 
 SILVER_OUTPUTS = ("customers", "products", "orders", "order_items", "payments", "shipments", "exchange_rates")
 
@@ -40,6 +48,27 @@ def read_silver(store: TableStore) -> dict[str, DataFrame]:
     return silver | {"products": catalogue(silver["products"])}
 
 
+def _store_orders(raw: DataFrame, customers: DataFrame, store: TableStore, ts, cluster_by: str | None) -> DataFrame:
+    """Replace the silver orders; clustered ones stay where their cleansing has dealt them unless many customers are missing."""
+    if cluster_by is None:
+        return store.replace("silver", "orders", silver_plan.clean_orders(raw, customers, ts))
+    with set_aside(missing_parents(raw, customers, "customer_id"), store.root) as missing:
+        if missing.count() <= BROADCAST_ROWS:
+            orders = silver_plan.clean_orders(raw, customers, ts, missing)
+        else:
+            orders = silver_plan.clean_orders(raw, customers, ts).repartition(cluster_by)
+        return store.replace("silver", "orders", orders, cluster_by)
+
+
+def _store_child(name: str, raw: DataFrame, clean: Callable[..., DataFrame], store: TableStore, cluster_by: str | None) -> DataFrame:
+    """Replace a silver table whose rows belong to orders; of large ones, only rows with repeated keys are shuffled to clean them."""
+    if cluster_by is None:
+        return store.replace("silver", name, clean())
+    with set_aside(repeated_keys(raw, FEEDS[name].key), store.root) as repeated:
+        few = repeated.count() <= BROADCAST_CODES
+        return store.replace("silver", name, clean(repeated if few else None), cluster_by)
+
+
 def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, load_ts=None) -> DataFrame:
     """Replace the seven silver tables, parents first, then store the silver quality report.
 
@@ -49,12 +78,15 @@ def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableS
     out: dict[str, DataFrame] = {}
     out["customers"] = store.replace("silver", "customers", silver_plan.clean_customers(raw["customers"], ts))
     out["products"] = catalogue(store.replace("silver", "products", silver_plan.clean_products(raw["products"], ts)))
-    out["orders"] = store.replace("silver", "orders", silver_plan.clean_orders(raw["orders"], out["customers"], ts))
-    out["order_items"] = store.replace(
-        "silver", "order_items", silver_plan.clean_order_items(raw["order_items"], out["orders"], out["products"], ts)
-    )
-    out["payments"] = store.replace("silver", "payments", silver_plan.clean_payments(raw["payments"], out["orders"], ts))
-    out["shipments"] = store.replace("silver", "shipments", silver_plan.clean_shipments(raw["shipments"], out["orders"], ts))
+    by = "order_id" if raw["orders"].count() >= CLUSTERED_ORDERS else None
+    out["orders"] = _store_orders(raw["orders"], out["customers"], store, ts, by)
+    children = {
+        "order_items": functools.partial(silver_plan.clean_order_items, raw["order_items"], out["orders"], out["products"], ts),
+        "payments": functools.partial(silver_plan.clean_payments, raw["payments"], out["orders"], ts),
+        "shipments": functools.partial(silver_plan.clean_shipments, raw["shipments"], out["orders"], ts),
+    }
+    for name, clean in children.items():
+        out[name] = _store_child(name, raw[name], clean, store, by)
     out["exchange_rates"] = store.replace("silver", "exchange_rates", exchange_rates(spark))
     report = quality_plan.quality_figures(out).withColumn("run_ts", F.lit(ts).cast("timestamp"))
     store.replace("audit", "silver_quality_report", report)

@@ -5,7 +5,8 @@ normalises the business columns and adds flags.  Flags read the raw values, so a
 bad value is both nulled in its column and visible in its flag.  Orphan flags are
 computed against the parent's keys: the cleaned parent table, or any frame with
 the same key column (such as the raw parent feed, whose non-NULL keys are exactly
-the cleaned parent's keys).
+the cleaned parent's keys).  Cleaners of feeds in which few keys repeat can be given
+those keys (``repeated``), as ``keep_latest`` describes.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tidemart.functions.parsing import (
 from tidemart.functions.text import code, default_if_blank, full_name, is_missing, lower_trim
 from tidemart.functions.dates import elapsed_days
 from tidemart.operators.dedup import drop_null_key, keep_latest
-from tidemart.operators.relations import flag_orphans
+from tidemart.operators.relations import flag_missing, flag_orphans
 from tidemart.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS
 
 # Shipment statuses under which a delivery date cannot be true yet.
@@ -39,14 +40,14 @@ def _audit(df: DataFrame, source_table: str, load_ts) -> DataFrame:
     return df.withColumns({"silver_load_timestamp": ts, "source_table": F.lit(source_table)})
 
 
-def _latest_by_business_time(raw: DataFrame, key: str, time_col: str) -> DataFrame:
+def _latest_by_business_time(raw: DataFrame, key: str, time_col: str, repeated: DataFrame | None = None) -> DataFrame:
     """Drop NULL keys, then keep the row with the latest parsed business time per key.
 
     Unreadable or NULL times rank lowest; ties go to the latest load, then to a
     fixed choice among the remaining columns.
     """
     parsed = drop_null_key(raw, key).withColumn("_t", parse_timestamp(time_col))
-    latest = keep_latest(parsed, key, [F.col("_t").desc_nulls_last(), F.col("ingestion_ts").desc_nulls_last()])
+    latest = keep_latest(parsed, key, [F.col("_t").desc_nulls_last(), F.col("ingestion_ts").desc_nulls_last()], repeated)
     return latest.drop("_t")
 
 
@@ -86,8 +87,11 @@ def clean_products(raw: DataFrame, load_ts=None) -> DataFrame:
     return _audit(out, PRODUCTS.source_table, load_ts)
 
 
-def clean_orders(raw: DataFrame, customers: DataFrame, load_ts=None) -> DataFrame:
-    """Silver orders: one row per order_id, flagged against clean customers."""
+def clean_orders(raw: DataFrame, customers: DataFrame, load_ts=None, missing_customers: DataFrame | None = None) -> DataFrame:
+    """Silver orders: one row per order_id, flagged against clean customers.
+
+    If the ids that ``customers`` lacks are few and given, orders needn't be shuffled by customer.
+    """
     o = _latest_by_business_time(raw, "order_id", "order_date").withColumn("_total", parse_money("total_amount"))
     o = o.select(
         "order_id",
@@ -100,13 +104,16 @@ def clean_orders(raw: DataFrame, customers: DataFrame, load_ts=None) -> DataFram
         F.col("customer_id").isNull().alias("is_customer_missing"),
         is_invalid(F.col("_total")).alias("is_amount_invalid"),
     )
-    o = flag_orphans(o, customers, "customer_id", "customer_id", "is_customer_orphaned", salt_by="order_id")
+    if missing_customers is None:
+        o = flag_orphans(o, customers, "customer_id", "customer_id", "is_customer_orphaned", salt_by="order_id")
+    else:
+        o = flag_missing(o, missing_customers, "customer_id", "is_customer_orphaned")
     return _audit(o, ORDERS.source_table, load_ts)
 
 
-def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame, load_ts=None) -> DataFrame:
+def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame, load_ts=None, repeated: DataFrame | None = None) -> DataFrame:
     """Silver order lines: one row per order_item_id (latest load wins)."""
-    i = keep_latest(drop_null_key(raw, "order_item_id"), "order_item_id", [F.col("ingestion_ts").desc_nulls_last()])
+    i = keep_latest(drop_null_key(raw, "order_item_id"), "order_item_id", [F.col("ingestion_ts").desc_nulls_last()], repeated)
     i = i.withColumn("_qty", parse_quantity("quantity")).withColumn("_price", parse_money("unit_price"))
     i = i.select(
         "order_item_id",
@@ -123,9 +130,9 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame, lo
     return _audit(i, ORDER_ITEMS.source_table, load_ts)
 
 
-def clean_payments(raw: DataFrame, orders: DataFrame, load_ts=None) -> DataFrame:
+def clean_payments(raw: DataFrame, orders: DataFrame, load_ts=None, repeated: DataFrame | None = None) -> DataFrame:
     """Silver payments: one row per payment_id, flagged against clean orders."""
-    p = _latest_by_business_time(raw, "payment_id", "payment_date").withColumn("_amount", parse_money("amount"))
+    p = _latest_by_business_time(raw, "payment_id", "payment_date", repeated).withColumn("_amount", parse_money("amount"))
     p = p.select(
         "payment_id",
         "order_id",
@@ -141,9 +148,9 @@ def clean_payments(raw: DataFrame, orders: DataFrame, load_ts=None) -> DataFrame
     return _audit(p, PAYMENTS.source_table, load_ts)
 
 
-def clean_shipments(raw: DataFrame, orders: DataFrame, load_ts=None) -> DataFrame:
+def clean_shipments(raw: DataFrame, orders: DataFrame, load_ts=None, repeated: DataFrame | None = None) -> DataFrame:
     """Silver shipments: delivery date made consistent with the status, plus date-logic flags."""
-    s = _latest_by_business_time(raw, "shipment_id", "shipment_date")
+    s = _latest_by_business_time(raw, "shipment_id", "shipment_date", repeated)
     s = s.select(
         "shipment_id",
         "order_id",

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Folder layout version of stores under the shared root.
 STORE_LAYOUT = "v3"
-# Tables are written once and read often; this takes less room than Spark's default.
+# Tables are written once and read often; these take less room than Spark's defaults.
 COMPRESSION = "zstd"
+PARQUET_OPTIONS = {"compression": COMPRESSION, "parquet.writer.version": "PARQUET_2_0"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,7 +58,7 @@ def set_aside(df: DataFrame, root: str) -> Iterator[DataFrame]:
     """
     folder = os.path.join(root, f"_aside_{uuid.uuid4().hex}")
     try:
-        df.write.option("compression", COMPRESSION).parquet(folder)
+        df.write.options(**PARQUET_OPTIONS).parquet(folder)
         yield df.sparkSession.read.schema(df.schema).parquet(folder)
     finally:
         jpath, fs = hadoop_path(df.sparkSession, folder)
@@ -71,6 +72,9 @@ class TableStore:
     defines the table's view over it, so a DataFrame read before a refresh keeps reading
     the snapshot it started with while new readers see the new one, new columns included.
     ``append`` adds files to the current version.
+
+    A table can be clustered by a column: its rows are stored as Spark would deal them out for
+    a join on it.  Clustered tables then join each other where they are, without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "tidemart"):
@@ -106,27 +110,48 @@ class TableStore:
         jpath, fs = hadoop_path(self.spark, os.path.join(folder, "_SUCCESS"))
         return fs.exists(jpath)
 
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{os.path.join(self.root, '_catalog')}'")
+
+    def _clustered_name(self, location: str) -> str:
+        """The catalog table that tells how a clustered version's files are dealt out."""
+        return f"{self.database}.{os.path.basename(location)}"
+
+    def _rows(self, location: str) -> DataFrame:
+        name = self._clustered_name(location)
+        return self.spark.table(name) if self.spark.catalog.tableExists(name) else self.spark.read.parquet(location)
+
     def define_view(self, name: str, query: str) -> str:
         """Give a query over the stored tables a name that every session can read; returns the full name."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{os.path.join(self.root, '_catalog')}'")
+        self._create_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
         return f"{self.database}.{name}"
 
-    def replace(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the table's new version and return the stored rows."""
+    def replace(self, layer: str, table: str, df: DataFrame, cluster_by: str | None = None) -> DataFrame:
+        """Write ``df`` as the table's new version and return the stored rows.
+
+        With ``cluster_by``, ``df`` should come from a join or window on that column, or every
+        task writes a file for each of the clusters.
+        """
         stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         location = os.path.join(self.path(layer, table), f"v{stamp}_{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(location)
+        writer = df.write.mode("errorifexists").options(**PARQUET_OPTIONS)
+        if cluster_by is None:
+            writer.parquet(location)
+        else:
+            self._create_database()
+            clusters = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer.format("parquet").bucketBy(clusters, cluster_by).option("path", location).saveAsTable(self._clustered_name(location))
         self._written.setdefault(self.path(layer, table), []).append(location)
         self.define_view(f"{layer}_{table}", f"SELECT * FROM parquet.`{location}`")
-        return self.spark.read.parquet(location)
+        return self._rows(location)
 
     def append(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Add ``df``'s rows to the table's current version, creating the table if needed."""
+        """Add ``df``'s rows to the table's current version, which isn't clustered, creating the table if needed."""
         versions = self.versions(layer, table)
         if not versions:
             return self.replace(layer, table, df)
-        df.write.mode("append").option("compression", COMPRESSION).parquet(versions[-1])
+        df.write.mode("append").options(**PARQUET_OPTIONS).parquet(versions[-1])
         return self.spark.read.parquet(versions[-1])
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -136,7 +161,7 @@ class TableStore:
             raise FileNotFoundError(f"no stored table {layer}/{table} under {self.root}")
         if not self.spark.catalog.tableExists(self.table_name(layer, table)):
             self.define_view(f"{layer}_{table}", f"SELECT * FROM parquet.`{versions[-1]}`")
-        return self.spark.read.parquet(versions[-1])
+        return self._rows(versions[-1])
 
     def exists(self, layer: str, table: str) -> bool:
         """True when the table has been written completely at least once."""
@@ -155,6 +180,7 @@ class TableStore:
             if folder in mine:
                 jpath, fs = hadoop_path(self.spark, folder)
                 fs.delete(jpath, True)
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._clustered_name(folder)}")
             else:
                 left.append(folder)
         return left
