@@ -72,6 +72,27 @@ def test_changes_of_parents_reach_facts(spark):
         check(loaded, spark, {name: incremental.silver_table(store, name).current() for name in loads}, gold)
 
 
+def test_silver_rows_are_cleaned_where_they_are_stored(spark, data_root, monkeypatch):
+    raw = read_raw_tables(spark, os.path.join(data_root, "sf0.001"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tidemart-in-place-"))
+    plans, update = {}, PartedTable.update
+
+    def noted(table, rows, *args, **kwargs):
+        plans[os.path.relpath(table.root, store.root)] = rows._jdf.queryExecution().executedPlan().toString()
+        update(table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(PartedTable, "update", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for until in (datetime.datetime(2024, 3, 1, tzinfo=datetime.timezone.utc), None):
+            incremental.incremental_silver_refresh(raw, store, until)
+            for name in incremental.SILVER_ORDER:
+                assert "hashpartitioning" not in plans.pop(f"parted/silver/{name}"), name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_an_update_rewrites_only_the_parts_it_touches(spark, tmp_path):
     table = PartedTable(spark, str(tmp_path / "t"), "id")
     rows = spark.range(6).withColumn("month", (F.col("id") % 3).cast("string"))
