@@ -74,3 +74,21 @@ def test_differences(spark):
     assert table_differences(old, old).isEmpty() and table_differences(old.limit(0), new).count() == 5
     wider = new.withColumn("c", new.a)
     assert {tuple(r.changed_columns) for r in table_differences(new, wider).collect()} == {("c",)}
+
+
+def test_differences_of_clustered_versions(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tidemart-differences-"), "tidemart_differences_test")
+    rows = [(f"I{i}", f"O{i % 20}", i) for i in range(60)]
+    changed = [("I0", "O7", 0), ("I1", "O1", -1), *rows[3:], ("I60", "O3", 60)]
+    old, new = (store.replace("gold", n, spark.createDataFrame(r, "k string, order_id string, a int").repartition("order_id"), "order_id") for n, r in (("old", rows), ("new", changed)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = table_differences(old, new, "order_id")
+        # Only changed orders and their rows are shuffled.
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
+        assert sorted((r.row_key, r.change, tuple(r.changed_columns)) for r in found.collect()) == [
+            ("I0", "changed", ("order_id",)), ("I1", "changed", ("a",)), ("I2", "removed", ()), ("I60", "added", ())
+        ]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
